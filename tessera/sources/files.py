@@ -15,7 +15,12 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True) -> DataFrame:
     """Header CSV. With ``schema`` nothing is inferred; without it types are inferred
     from the values (one extra pass over the data, so prefer a schema at scale)."""
-    reader = spark.read.option("header", header)
+    reader = (
+        spark.read.option("header", header)
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)

@@ -36,7 +36,13 @@ def check_disjoint(path: str, *inputs: DataFrame) -> None:
 def sink_csv(df: DataFrame, path: str, header: bool = False) -> str:
     """Replace the CSV folder at ``path`` with ``df``; no header unless asked."""
     check_disjoint(path, df)
-    df.write.mode("overwrite").option("header", header).csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", header)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 
