@@ -94,10 +94,15 @@ def facet_counts(df: DataFrame, scalar_facets: dict[str, Column], array_facets:
     array facet counts occurrences of elements across all arrays. Every row is
     turned into its tagged facet entries and counted in one aggregation, so the
     collection is scanned once and shuffled once."""
-    entry = lambda name, v: F.struct(F.lit(name).alias("facet"), v.cast("string").alias("value"))
+    def entry(name: str, v: Column) -> Column:
+        return F.struct(F.lit(name).alias("facet"), v.cast("string").alias("value"))
+
+    def tagger(name: str):
+        return lambda v: entry(name, v)
+
     parts = [F.array(entry(name, c)) for name, c in scalar_facets.items()]
     for name, arr in (array_facets or {}).items():
-        parts.append(F.transform(F.coalesce(arr, F.array()), lambda v, n=name: entry(n, v)))
+        parts.append(F.transform(F.coalesce(arr, F.array()), tagger(name)))
     entries = df.select(F.inline(F.concat(*parts) if len(parts) > 1 else parts[0]))
     return entries.groupBy("facet", "value").agg(F.count(F.lit(1)).alias("n"))
 

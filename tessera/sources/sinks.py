@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# ISO-8601 with microseconds and offset, so timestamps survive a JSON round trip.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def _normalize(path: str) -> str:
     parsed = urlparse(path)
     if parsed.scheme in ("", "file"):
@@ -79,13 +83,23 @@ def json_lines_export(df: DataFrame, path: str) -> str:
     """Export ``df`` as one JSON document per line (NULL fields are written as
     ``null`` so that absent and NULL read back the same)."""
     check_disjoint(path, df)
-    df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
+    (
+        df.write.mode("errorifexists")
+        .option("ignoreNullFields", False)
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        .json(path)
+    )
     return path
 
 
 def json_lines_import(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Import documents exported by ``json_lines_export`` under a declared schema."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return (
+        spark.read.schema(schema)
+        .option("mode", "FAILFAST")
+        .option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+        .json(path)
+    )
 
 
 def replace_collection(df: DataFrame, target: str, fmt: str = "parquet") -> int:
