@@ -135,3 +135,11 @@ def head_to_head(spark: SparkSession, root: str) -> DataFrame:
 
 def team_graph_components(spark: SparkSession, root: str) -> DataFrame:
     return plan.team_graph_components(_m(spark, root))
+
+
+def match_outcome_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted outcome and class probabilities for every match, from a model
+    trained on earlier years (see ``tessera.plans.prediction``)."""
+    from tessera.plans.prediction import predict_outcomes
+
+    return predict_outcomes(_m(spark, root))

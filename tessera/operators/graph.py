@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 
 def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
     """``vertex, component`` where ``component`` is the smallest vertex of the
     vertex's connected component. Raises if ``max_rounds`` is not enough."""
+    checkpoint_root(edges.sparkSession)
     pairs = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
     undirected = (
         pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))

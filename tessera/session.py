@@ -7,6 +7,7 @@ every executor can reach, so a lost executor never takes written state with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,7 +37,12 @@ def build_session(app_name: str = "tessera", master: str | None = None, conf: di
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the setting is unset and the session runs in local mode (a single
+    machine, as in tests), a fresh folder under the system temporary folder is
+    used instead and registered as the checkpoint folder. On a cluster an unset
+    setting is an error: executors need storage they can all reach."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
@@ -44,10 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables need a shared "
-            "folder reachable from every executor"
-        )
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: jobs that write tables need a shared "
+                "folder reachable from every executor"
+            )
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
