@@ -13,7 +13,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
@@ -30,31 +29,34 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: Struc
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [out for rec in batch.to_dict("records") for out in fn(rec)]
-            yield pd.DataFrame.from_records(rows, columns=names)
+            if rows:
+                yield pd.DataFrame.from_records(rows, columns=names)
 
     return df.mapInPandas(run, out_schema)
 
 
-def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable, schema: StructType | str) -> DataFrame:
+def reduce_by_key(
+    df: DataFrame, key: str, value: str, fn: Callable, schema: StructType | str, partitions: int | None = None
+) -> DataFrame:
     """Fold ``value`` per ``key`` with the associative ``fn(a, b)``: combine
-    within each task, shuffle the partials by key, then combine again."""
+    within each task, hash-partition the partial results by key, then fold
+    each partition in one pass. A hot key reaches the second step as at most
+    one partial value per input partition."""
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     key_name, value_name = out_schema.fieldNames()[:2]
 
-    def fold(frame: pd.DataFrame) -> pd.DataFrame:
-        folded = frame.groupby(key_name, sort=False, dropna=False)[value_name].agg(lambda s: functools.reduce(fn, s))
-        return folded.reset_index()
-
     def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        partial: dict = {}
+        acc: dict = {}
         for batch in batches:
-            for k, v in fold(batch).itertuples(index=False):
-                partial[k] = fn(partial[k], v) if k in partial else v
-        yield pd.DataFrame({key_name: list(partial.keys()), value_name: list(partial.values())})
+            for k, v in zip(batch[key_name].tolist(), batch[value_name].tolist()):
+                acc[k] = fn(acc[k], v) if k in acc else v
+        if acc:
+            yield pd.DataFrame({key_name: list(acc.keys()), value_name: list(acc.values())})
 
     pairs = df.select(F.col(key).alias(key_name), F.col(value).alias(value_name))
-    combined = pairs.mapInPandas(combine, out_schema)
-    return combined.groupBy(key_name).applyInPandas(fold, out_schema)
+    partial = pairs.mapInPandas(combine, out_schema)
+    by_key = partial.repartition(partitions, key_name) if partitions else partial.repartition(key_name)
+    return by_key.mapInPandas(combine, out_schema)
 
 
 def script_map_reduce(df: DataFrame, col: str, mapper: str, reducer: str) -> DataFrame:
