@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
@@ -59,18 +60,26 @@ def reduce_by_key(
     return by_key.mapInPandas(combine, out_schema)
 
 
+# Rows exchanged with the commands: tab-separated fields, one line per row.
+TAB_ROWS = "ROW FORMAT DELIMITED FIELDS TERMINATED BY '\\t' LINES TERMINATED BY '\\n'"
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def script_map_reduce(df: DataFrame, col: str, mapper: str, reducer: str) -> DataFrame:
     """Run ``mapper`` over the lines of ``col`` and ``reducer`` over the mapper's
     ``key<TAB>value`` output clustered by key. Returns ``key, value`` strings."""
     spark = df.sparkSession
-    view = f"__lines_{id(df)}"
-    df.select(F.col(col).alias("line")).createOrReplaceTempView(view)
-    mapped = spark.sql(
-        f"SELECT TRANSFORM(line) USING '{mapper}' AS (key STRING, value STRING) FROM {view}"
-    )
-    mview = f"__mapped_{id(df)}"
-    mapped.createOrReplaceTempView(mview)
+    tag = uuid.uuid4().hex
+    lines, mapped = f"script_lines_{tag}", f"script_mapped_{tag}"
+    df.select(F.col(col).alias("line")).createOrReplaceTempView(lines)
+    spark.sql(
+        f"SELECT TRANSFORM(line) {TAB_ROWS} USING {_sql_string(mapper)} AS (key STRING, value STRING) {TAB_ROWS} "
+        f"FROM {lines}"
+    ).createOrReplaceTempView(mapped)
     return spark.sql(
-        f"SELECT TRANSFORM(key, value) USING '{reducer}' AS (key STRING, value STRING) "
-        f"FROM (SELECT key, value FROM {mview} CLUSTER BY key)"
+        f"SELECT TRANSFORM(key, value) {TAB_ROWS} USING {_sql_string(reducer)} AS (key STRING, value STRING) {TAB_ROWS} "
+        f"FROM (SELECT key, value FROM {mapped} CLUSTER BY key)"
     )

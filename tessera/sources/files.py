@@ -79,3 +79,16 @@ def bytes_per_folder(inventory: DataFrame) -> DataFrame:
     return inventory.groupBy("folder").agg(
         F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("files")
     )
+
+
+def table_from_rows(spark: SparkSession, rows: list, schema: StructType | str) -> DataFrame:
+    """A small table from literal rows, such as a lookup dimension."""
+    return spark.createDataFrame(rows, schema)
+
+
+def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
+    """Register each DataFrame as a temporary view under its keyword and run
+    ``sql`` against them."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

@@ -54,22 +54,24 @@ def stream_upper_tokens(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(f"{base}/data")
 
 
+def batch_word_counts_to(lines: DataFrame, base: str, trigger: dict | None = None) -> DataFrame:
+    """Word counts within each 5-second arrival interval. Each micro-batch is
+    counted on its own (no state store) and saved as partial counts in a
+    folder per batch id; reading sums the partials of an interval that spans
+    two triggers."""
+    sinks.write_batch_partials(lines, tr.batch_word_counts, f"{base}/batches", f"{base}/checkpoint", trigger)
+    return sinks.merged_partials(lines.sparkSession, f"{base}/batches", ["batch_start", "word"], ["count"])
+
+
 def stream_batch_wordcount(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Word counts within each 5-second arrival interval. Each micro-batch
-    is counted on its own (no state store) and saved as partial counts per
-    batch id; reading sums partials of an interval that spans two triggers."""
-    base = _base(spark, "stream_batch_wordcount", out)
-    sinks.write_batch_partials(_lines(spark, root), tr.batch_word_counts, f"{base}/batches", f"{base}/checkpoint")
-    return sinks.merged_partials(spark, f"{base}/batches", ["batch_start", "word"], ["count"])
+    return batch_word_counts_to(_lines(spark, root), _base(spark, "stream_batch_wordcount", out))
 
 
 def stream_batches_to_folders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Save each non-empty micro-batch's word counts to its own folder, named by
     batch id (a replayed batch overwrites its folder); returns the union of
     the folders, merged per (batch_start, word)."""
-    base = _base(spark, "stream_batches_to_folders", out)
-    sinks.write_batch_partials(_lines(spark, root), tr.batch_word_counts, f"{base}/batches", f"{base}/checkpoint")
-    return sinks.merged_partials(spark, f"{base}/batches", ["batch_start", "word"], ["count"])
+    return batch_word_counts_to(_lines(spark, root), _base(spark, "stream_batches_to_folders", out))
 
 
 def stream_word_length_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -78,16 +80,20 @@ def stream_word_length_stats(spark: SparkSession, root: str, out: str | None = N
     return tr.length_stats_from_moments(spark.read.parquet(f"{base}/batches"))
 
 
-def _cumulative(spark: SparkSession, agg: DataFrame, keys: list[str], base: str, mode: str = "update") -> DataFrame:
-    sinks.write_changelog(agg, f"{base}/changes", f"{base}/checkpoint", mode)
+def _cumulative(spark: SparkSession, agg: DataFrame, keys: list[str], base: str, mode: str = "update", trigger: dict | None = None) -> DataFrame:
+    sinks.write_changelog(agg, f"{base}/changes", f"{base}/checkpoint", mode, trigger)
     return sinks.current_rows(spark, f"{base}/changes", keys)
 
 
-def stream_running_wordcount(spark: SparkSession, root: str, out: str | None = None, mode: str = "update") -> DataFrame:
+def running_word_counts_to(lines: DataFrame, base: str, mode: str = "update", trigger: dict | None = None) -> DataFrame:
     """Cumulative word counts; ``mode='complete'`` re-emits every word each
     batch, ``'update'`` only the changed ones; the final table is the same."""
-    base = _base(spark, "stream_running_wordcount", out)
-    return _cumulative(spark, tr.running_word_counts(tr.words(_lines(spark, root))), ["word"], base, mode)
+    agg = tr.running_word_counts(tr.words(lines))
+    return _cumulative(lines.sparkSession, agg, ["word"], base, mode, trigger)
+
+
+def stream_running_wordcount(spark: SparkSession, root: str, out: str | None = None, mode: str = "update") -> DataFrame:
+    return running_word_counts_to(_lines(spark, root), _base(spark, "stream_running_wordcount", out), mode)
 
 
 def stream_stopword_filtered_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -136,9 +142,12 @@ def stream_word_counts_with_timeout(spark: SparkSession, root: str, out: str | N
     (event-time session windows). Without a watermark every late row still
     joins its run, which needs ``complete`` mode; pass a watermark to
     ``transforms.word_sessions`` to bound state in a long-running service."""
-    base = _base(spark, "stream_word_counts_with_timeout", out)
-    sinks.write_snapshots(tr.word_sessions(_lines(spark, root)), f"{base}/snapshots", f"{base}/checkpoint")
-    return sinks.latest_snapshot(spark, f"{base}/snapshots")
+    return word_sessions_to(_lines(spark, root), _base(spark, "stream_word_counts_with_timeout", out))
+
+
+def word_sessions_to(lines: DataFrame, base: str, trigger: dict | None = None) -> DataFrame:
+    sinks.write_snapshots(tr.word_sessions(lines), f"{base}/snapshots", f"{base}/checkpoint", trigger)
+    return sinks.latest_snapshot(lines.sparkSession, f"{base}/snapshots")
 
 
 def stream_records_to_collection(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -188,11 +197,15 @@ def stream_relay(spark: SparkSession, root: str, out: str | None = None, topic:
     """Files to topic, then topic to files: two chained streams, each with its
     own checkpoint. The second reads the first's committed output only, so
     restarting either one neither loses nor repeats a line."""
-    base = _base(spark, "stream_relay", out)
-    records = sinks.as_records(_lines(spark, root), F.lit(None).cast("string"), "value", "arrived_at")
-    sinks.publish(records, topic, f"{base}/to_topic_checkpoint", folder=f"{base}/topic")
+    return relay_lines(_lines(spark, root), _base(spark, "stream_relay", out), topic)
+
+
+def relay_lines(lines: DataFrame, base: str, topic: str = "lines", trigger: dict | None = None) -> DataFrame:
+    spark = lines.sparkSession
+    records = sinks.as_records(lines, F.lit(None).cast("string"), "value", "arrived_at")
+    sinks.publish(records, topic, f"{base}/to_topic_checkpoint", folder=f"{base}/topic", trigger=trigger)
     relayed = stream_files(spark, f"{base}/topic", TOPIC_LOG).select(F.col("value").cast("string").alias("value"))
-    sinks.append_to_files(relayed, f"{base}/files", f"{base}/to_files_checkpoint")
+    sinks.append_to_files(relayed, f"{base}/files", f"{base}/to_files_checkpoint", trigger=trigger)
     return spark.read.parquet(f"{base}/files")
 
 
