@@ -169,7 +169,6 @@ def goal_difference(m: DataFrame) -> DataFrame:
         team_rows(m)
         .groupBy("team")
         .agg((F.sum(F.when(both, F.col("scored"))) - F.sum(F.when(both, F.col("conceded")))).alias("goal_average"))
-        .orderBy(F.col("goal_average").desc_nulls_last(), "team")
     )
 
 
@@ -184,7 +183,7 @@ def yearly_win_ranking(m: DataFrame, side: str = "home") -> DataFrame:
     else:
         raise ValueError("side must be 'home' or 'both'")
     counts = wins.groupBy("year", "team").agg(F.count(F.lit(1)).alias("wins"))
-    return rank_in_group(counts, "year", [F.col("wins").desc(), F.col("team").asc()]).orderBy("year", "rank")
+    return rank_in_group(counts, "year", [F.col("wins").desc(), F.col("team").asc()])
 
 
 def unbeaten_teams(m: DataFrame, year: int | None = None) -> DataFrame:
@@ -196,7 +195,6 @@ def unbeaten_teams(m: DataFrame, year: int | None = None) -> DataFrame:
         .agg(F.count_if(lost()).alias("__losses"))
         .where(F.col("__losses") == 0)
         .select("team", "year")
-        .orderBy("year", "team")
     )
 
 
@@ -205,9 +203,7 @@ def longest_win_streak(m: DataFrame) -> DataFrame:
     id (home side first within a match). Work is split by (team, date), so a
     team with a large share of all matches does not land in one task."""
     rows = team_rows(m).withColumn("__away", ~F.col("is_home"))
-    return longest_run(rows, "team", "date", ["match_id", "__away"], won(), "longest_win_streak").orderBy(
-        F.col("longest_win_streak").desc(), "team"
-    )
+    return longest_run(rows, "team", "date", ["match_id", "__away"], won(), "longest_win_streak")
 
 
 def tournament_top_team(m: DataFrame) -> DataFrame:
@@ -216,7 +212,7 @@ def tournament_top_team(m: DataFrame) -> DataFrame:
     a tournament with most of the rows still reduces map-side."""
     wins = team_rows(m).where(won()).groupBy("tournament", "team").agg(F.count(F.lit(1)).alias("wins"))
     best = wins.groupBy("tournament").agg(F.min(F.struct((-F.col("wins")).alias("neg"), F.col("team"))).alias("b"))
-    return best.select("tournament", F.col("b.team").alias("team"), (-F.col("b.neg")).alias("wins")).orderBy("tournament")
+    return best.select("tournament", F.col("b.team").alias("team"), (-F.col("b.neg")).alias("wins"))
 
 
 def home_away_wins(m: DataFrame) -> DataFrame:
@@ -227,7 +223,6 @@ def home_away_wins(m: DataFrame) -> DataFrame:
             F.count_if(F.col("is_home") & won()).alias("home_wins"),
             F.count_if(~F.col("is_home") & won()).alias("away_wins"),
         )
-        .orderBy("team")
     )
 
 
@@ -244,7 +239,6 @@ def team_yearly_standings(m: DataFrame) -> DataFrame:
             F.coalesce(F.sum(F.when(both, F.col("scored"))), F.lit(0)).cast("long").alias("goals_for"),
             F.coalesce(F.sum(F.when(both, F.col("conceded"))), F.lit(0)).cast("long").alias("goals_against"),
         )
-        .orderBy("year", "team")
     )
 
 
@@ -265,7 +259,6 @@ def head_to_head(m: DataFrame) -> DataFrame:
             F.count_if((F.col("__w") == F.col("team_b")) & (F.col("team_a") != F.col("team_b"))).alias("b_wins"),
             F.count_if(F.col("__d")).alias("draws"),
         )
-        .orderBy("team_a", "team_b")
     )
 
 
@@ -277,7 +270,7 @@ def team_graph_components(m: DataFrame) -> DataFrame:
     """Each team with the smallest team name of its connected group in the
     who-played-whom graph."""
     comps = connected_components(m, "home_team", "away_team")
-    return comps.select(F.col("vertex").alias("team"), "component").orderBy("team")
+    return comps.select(F.col("vertex").alias("team"), "component")
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names)

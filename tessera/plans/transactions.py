@@ -129,7 +129,6 @@ def daily_fraud_summary(t: DataFrame) -> DataFrame:
     return (
         t.groupBy(utc_day("ts").alias("day"))
         .agg(_n().alias("n"), F.count_if(flagged).alias("flagged"), F.sum(F.when(flagged, F.col("amount"))).alias("flagged_amount"))
-        .orderBy("day")
     )
 
 
