@@ -10,10 +10,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def decade(date_col: Column | str) -> Column:
-    """Calendar decade of a date: the year with its last digit set to 0 (1879 -> 1870)."""
+def decade(date_col: Column | str, years: int = 10) -> Column:
+    """Calendar decade of a date: the year with its last digit set to 0
+    (1879 -> 1870). ``years`` sets another bucket width; 1 groups by year."""
     year = F.year(_col(date_col))
-    return (year - F.pmod(year, F.lit(10))).cast("int")
+    return (year - F.pmod(year, F.lit(years))).cast("int")
 
 
 def lenient_long(text: Column | str) -> Column:

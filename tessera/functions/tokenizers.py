@@ -10,6 +10,7 @@ Each runs inside whole-stage code generation; none calls Python.
   with k spaces gives k + 1 tokens.
 * ``normalized_tokens``: lower-case, then maximal runs of ``[a-z0-9_]``; every
   other character, accented letters included, separates tokens.
+* ``normalized_unicode_tokens``: the same with Unicode letters and digits kept.
 """
 
 from __future__ import annotations
@@ -57,12 +58,19 @@ def normalized_tokens(c: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(c)), F.lit("[a-z0-9_]+"), 0)
 
 
+def normalized_unicode_tokens(c: Column | str) -> Column:
+    """Lower-case, then maximal runs of Unicode letters, digits and underscore,
+    so accented words stay whole ('café' stays 'café')."""
+    return F.regexp_extract_all(F.lower(_col(c)), F.lit("[\\p{L}\\p{Nd}_]+"), 0)
+
+
 TOKENIZERS = {
     "whitespace": whitespace_tokens,
     "unicode_space": unicode_space_tokens,
     "single_space": single_space_tokens,
     "single_space_nonempty": nonempty_single_space_tokens,
     "normalized": normalized_tokens,
+    "normalized_unicode": normalized_unicode_tokens,
 }
 
 

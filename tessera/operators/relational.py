@@ -39,6 +39,12 @@ def filter_equals(df: DataFrame, **values) -> DataFrame:
     return df.where(cond)
 
 
+def filter_compare(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows where a comparison (``>``, ``>=``, ``<``, ``!=``, against a constant
+    or another column) is true; a NULL operand never matches."""
+    return df.where(predicate)
+
+
 def filter_all(df: DataFrame, *predicates: Column) -> DataFrame:
     """Rows satisfying every predicate; a NULL predicate does not match."""
     cond = F.lit(True)

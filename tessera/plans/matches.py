@@ -102,12 +102,13 @@ def top_scoring_teams(m: DataFrame, k: int = 10) -> DataFrame:
     return totals.orderBy(F.col("total_goals").desc_nulls_last(), F.col("team").asc()).limit(k)
 
 
-def avg_goals_per_decade(m: DataFrame) -> DataFrame:
-    return m.groupBy(decade("date").alias("decade")).agg(F.avg(total_goals()).alias("avg_goals")).orderBy("decade")
+def avg_goals_per_decade(m: DataFrame, years: int = 10) -> DataFrame:
+    """Average goals per match per calendar decade (``years`` sets the bucket width)."""
+    return m.groupBy(decade("date", years).alias("decade")).agg(F.avg(total_goals()).alias("avg_goals")).orderBy("decade")
 
 
-def matches_per_decade(m: DataFrame) -> DataFrame:
-    return count_per(m, decade("date").alias("decade"), "nb_matches").orderBy("decade")
+def matches_per_decade(m: DataFrame, years: int = 10) -> DataFrame:
+    return count_per(m, decade("date", years).alias("decade"), "nb_matches").orderBy("decade")
 
 
 def matches_per_year(m: DataFrame) -> DataFrame:
