@@ -143,3 +143,10 @@ def match_outcome_prediction(spark: SparkSession, root: str) -> DataFrame:
     from tessera.plans.prediction import predict_outcomes
 
     return predict_outcomes(_m(spark, root))
+
+
+def team_form_table(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's record over all matches before each day it played."""
+    from tessera.plans.prediction import team_form
+
+    return team_form(_m(spark, root))

@@ -123,3 +123,11 @@ def apply_transfers(spark: SparkSession, root: str, out: str | None = None) -> D
     sink_parquet(rejected, f"{base}/rejected_transfers")
     sink_parquet(balances, f"{base}/balances")
     return spark.read.parquet(f"{base}/balances")
+
+
+def account_activity(spark: SparkSession, root: str) -> DataFrame:
+    return plan.account_activity(_t(spark, root), read_table(spark, root, "accounts"))
+
+
+def transaction_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    return plan.transaction_redeliveries(_t(spark, root))

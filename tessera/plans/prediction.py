@@ -37,7 +37,7 @@ def team_form(m: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(both, F.col("conceded"))), F.lit(0)).alias("goals_against"),
     )
     before = Window.partitionBy("team").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    return daily.select("team", "date", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in FORM])
+    return daily.select("team", "date", *[F.coalesce(F.sum(c).over(before), F.lit(0)).cast("long").alias(c) for c in FORM])
 
 
 def _rates(prefix: str) -> list:
@@ -121,3 +121,29 @@ def accuracy_by_split(predictions: DataFrame) -> DataFrame:
         F.avg(-F.log(F.greatest(p_actual, F.lit(1e-15)))).alias("log_loss"),
     )
     return acc.join(baseline, "split")
+
+
+TEAM_FORM_SQL = """
+WITH t AS (
+  SELECT home_team AS team, date, home_score AS scored, away_score AS conceded FROM matches
+  UNION ALL SELECT away_team, date, away_score, home_score FROM matches
+), d AS (
+  SELECT team, date,
+         count(*) FILTER (WHERE scored IS NOT NULL AND conceded IS NOT NULL) AS played,
+         count(*) FILTER (WHERE scored > conceded) AS wins,
+         count(*) FILTER (WHERE scored = conceded) AS draws,
+         count(*) FILTER (WHERE scored < conceded) AS losses,
+         coalesce(sum(scored) FILTER (WHERE scored IS NOT NULL AND conceded IS NOT NULL), 0) AS goals_for,
+         coalesce(sum(conceded) FILTER (WHERE scored IS NOT NULL AND conceded IS NOT NULL), 0) AS goals_against
+  FROM t GROUP BY team, date
+)
+SELECT team, date,
+  CAST(coalesce(sum(played) OVER w, 0) AS BIGINT) AS played,
+  CAST(coalesce(sum(wins) OVER w, 0) AS BIGINT) AS wins,
+  CAST(coalesce(sum(draws) OVER w, 0) AS BIGINT) AS draws,
+  CAST(coalesce(sum(losses) OVER w, 0) AS BIGINT) AS losses,
+  CAST(coalesce(sum(goals_for) OVER w, 0) AS BIGINT) AS goals_for,
+  CAST(coalesce(sum(goals_against) OVER w, 0) AS BIGINT) AS goals_against
+FROM d
+WINDOW w AS (PARTITION BY team ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""

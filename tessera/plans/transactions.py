@@ -280,6 +280,46 @@ def apply_transfers(accounts: DataFrame, t: DataFrame) -> tuple[DataFrame, DataF
     return balances, rejected
 
 
+def account_activity(t: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account: transactions sent and received, amounts out and in, and
+    first and last activity. Each transaction becomes a sending and a
+    receiving leg in one generator, so both directions are counted in one
+    partially aggregated group-by; accounts without activity show zeros."""
+    legs = t.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("sender_account_id").alias("account_id"), F.lit(1).alias("sent"), F.lit(0).alias("received"),
+                    F.col("amount").alias("out_amount"), F.lit(None).cast("double").alias("in_amount"), F.col("ts").alias("ts"),
+                ),
+                F.struct(
+                    F.col("receiver_account_id").alias("account_id"), F.lit(0).alias("sent"), F.lit(1).alias("received"),
+                    F.lit(None).cast("double").alias("out_amount"), F.col("amount").alias("in_amount"), F.col("ts").alias("ts"),
+                ),
+            )
+        )
+    ).where(F.col("account_id").isNotNull())
+    per_account = legs.groupBy("account_id").agg(
+        F.sum("sent").cast("long").alias("n_sent"),
+        F.sum("received").cast("long").alias("n_received"),
+        F.sum("out_amount").alias("amount_sent"),
+        F.sum("in_amount").alias("amount_received"),
+        F.min("ts").alias("first_activity"),
+        F.max("ts").alias("last_activity"),
+    )
+    return accounts.select("account_id", "holder_name").join(per_account, "account_id", "left").select(
+        "account_id", "holder_name",
+        F.coalesce(F.col("n_sent"), F.lit(0)).alias("n_sent"),
+        F.coalesce(F.col("n_received"), F.lit(0)).alias("n_received"),
+        "amount_sent", "amount_received", "first_activity", "last_activity",
+    )
+
+
+def transaction_redeliveries(t: DataFrame) -> DataFrame:
+    """Transaction ids delivered more than once, with their number of copies."""
+    return t.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+
+
 LISTING_SQL = "transaction_id, sender_account_id, receiver_account_id, amount, type, ts, status, fraud_flag"
 
 # Reference SQL (DuckDB dialect) stating what each analysis returns.
@@ -413,3 +453,23 @@ WITH tr AS (
 SELECT a.account_id, coalesce(a.balance, 0.0) + coalesce(CAST(d.delta AS DOUBLE), 0.0) AS balance
 FROM accounts a LEFT JOIN d ON a.account_id = d.account_id
 """
+
+ACCOUNT_ACTIVITY_SQL = """
+WITH legs AS (
+  SELECT sender_account_id AS account_id, 1 AS sent, 0 AS received, amount AS out_amount, NULL::DOUBLE AS in_amount, ts
+  FROM transactions WHERE sender_account_id IS NOT NULL
+  UNION ALL
+  SELECT receiver_account_id, 0, 1, NULL::DOUBLE, amount, ts FROM transactions WHERE receiver_account_id IS NOT NULL
+), p AS (
+  SELECT account_id, CAST(sum(sent) AS BIGINT) AS n_sent, CAST(sum(received) AS BIGINT) AS n_received,
+         sum(out_amount) AS amount_sent, sum(in_amount) AS amount_received, min(ts) AS first_activity, max(ts) AS last_activity
+  FROM legs GROUP BY account_id
+)
+SELECT a.account_id, a.holder_name, coalesce(p.n_sent, 0) AS n_sent, coalesce(p.n_received, 0) AS n_received,
+       p.amount_sent, p.amount_received, p.first_activity, p.last_activity
+FROM accounts a LEFT JOIN p ON a.account_id = p.account_id
+"""
+
+TRANSACTION_REDELIVERIES_SQL = """
+SELECT transaction_id, count(*) AS copies FROM transactions GROUP BY transaction_id HAVING count(*) > 1
+"""

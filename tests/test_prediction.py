@@ -3,8 +3,11 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from tessera.jobs.matches import match_outcome_prediction
-from tessera.plans.prediction import accuracy_by_split, team_form
+import pytest
+
+from tessera.jobs.matches import match_outcome_prediction, team_form_table
+from tessera.plans.prediction import TEAM_FORM_SQL, accuracy_by_split, team_form
+from tests.oracle import assert_same
 
 
 def test_team_form_counts_only_earlier_days(spark):
@@ -35,3 +38,9 @@ def test_prediction_on_held_out_years(spark, root_small):
     test = {r.split: r for r in accuracy_by_split(preds).collect()}["test"]
     assert test.accuracy >= test.baseline - 0.03
     assert test.log_loss < math.log(3)
+
+
+@pytest.mark.parametrize("scale", ["root_small", "root_odd"])
+def test_team_form_table_equals_sql(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    assert_same(team_form_table(spark, root), root, TEAM_FORM_SQL)

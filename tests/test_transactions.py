@@ -29,6 +29,8 @@ CASES = {
     "transactions_ingest": plan.TRANSACTIONS_INGEST_SQL,
     "expire_old_transactions": plan.EXPIRE_OLD_TRANSACTIONS_SQL,
     "apply_transfers": plan.APPLY_TRANSFERS_SQL,
+    "account_activity": plan.ACCOUNT_ACTIVITY_SQL,
+    "transaction_redeliveries": plan.TRANSACTION_REDELIVERIES_SQL,
 }
 
 
