@@ -14,7 +14,10 @@ from pyspark.sql import SparkSession
 
 # Settings every job here is written for: adaptive execution re-plans joins and
 # shuffle partition counts from runtime sizes and splits skewed join partitions;
-# session time zone UTC keeps date and timestamp arithmetic stable.
+# session time zone UTC keeps date and timestamp arithmetic stable; streaming
+# state lives in RocksDB (off the JVM heap, spilling to local disk) with
+# changelog checkpoints, so large keyed state neither exhausts executor memory
+# nor rewrites whole snapshots every batch.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -22,6 +25,10 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
