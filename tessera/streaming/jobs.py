@@ -150,6 +150,16 @@ def word_sessions_to(lines: DataFrame, base: str, trigger: dict | None = None) -
     return sinks.latest_snapshot(lines.sparkSession, f"{base}/snapshots")
 
 
+def word_runs_with_state_to(lines: DataFrame, base: str, trigger: dict | None = None) -> DataFrame:
+    """The same runs as ``word_sessions_to``, kept as user-defined keyed state
+    with an event-time timeout (see ``tessera.streaming.state``)."""
+    from tessera.streaming.state import keyed_running_counts
+
+    word_rows = tr.words(lines.where(F.col("event_time").isNotNull()), mode="single_space_nonempty", keep=["event_time"])
+    runs = keyed_running_counts(word_rows, "word", "event_time")
+    return _cumulative(lines.sparkSession, runs, ["word", "session_start"], base, "update", trigger)
+
+
 def stream_records_to_collection(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append audit-log records, decoded into documents, to a collection folder,
     one idempotent write per micro-batch."""

@@ -100,3 +100,10 @@ def test_csv_stream_under_declared_schema(spark, scratch_dir, root_odd):
     got = spark.read.parquet(data)
     assert got.count() == lines.count()
     assert got.schema == STREAM_LINES
+
+
+def test_keyed_state_runs_equal_sessions_in_one_batch(spark, root_odd, scratch_dir):
+    from tessera.streaming.sources import stream_table
+
+    result = jobs.word_runs_with_state_to(stream_table(spark, root_odd, "stream_lines"), scratch_dir + "/out")
+    assert_same(result, root_odd, jobs.STREAM_WORD_COUNTS_WITH_TIMEOUT_SQL)
