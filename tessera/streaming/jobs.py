@@ -179,7 +179,7 @@ def stream_fan_out(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def topic_consume_filtered(spark: SparkSession, root: str, out: str | None = None, needle: str = '"action":"delete"') -> DataFrame:
     base = _base(spark, "topic_consume_filtered", out)
-    kept = tr.decode_records(_topic(spark, root, "audit-log")).where(F.col("value").contains(needle))
+    kept = tr.consume(_topic(spark, root, "audit-log"), F.col("value").contains(needle))
     sinks.append_to_files(kept.select("partition", "offset", "key", "value"), f"{base}/data", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/data")
 

@@ -89,6 +89,28 @@ def long_words(word_rows: DataFrame, min_len: int = 3) -> DataFrame:
     return word_rows.where(F.char_length("word") >= min_len)
 
 
+def windowed_counts(
+    df: DataFrame,
+    ts: str,
+    keys: list[str],
+    size: str,
+    slide: str | None = None,
+    watermark: str | None = None,
+) -> DataFrame:
+    """Rows per event-time window and key: tumbling windows of ``size``, or
+    sliding ones every ``slide``, aligned to the epoch. Rows with NULL time fall
+    in no window. With a ``watermark`` the state of closed windows is dropped
+    and rows later than it are ignored; without one every late row counts."""
+    src = df.withWatermark(ts, watermark) if watermark else df
+    win = F.window(ts, size, slide) if slide else F.window(ts, size)
+    return (
+        src.where(F.col(ts).isNotNull())
+        .groupBy(win.alias("w"), *keys)
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "count")
+    )
+
+
 def windowed_word_counts(
     lines: DataFrame,
     size: str,
@@ -97,28 +119,29 @@ def windowed_word_counts(
     keep_empty: bool = True,
     watermark: str | None = None,
 ) -> DataFrame:
-    """Word counts per event-time window (tumbling, or sliding when ``slide`` is
-    given), aligned to the epoch; rows with NULL time fall in no window. With a
-    ``watermark`` the state of closed windows is dropped, and rows later than
-    it are ignored."""
+    """Word counts per event-time window (single-space tokens; empty tokens
+    counted as '' unless ``keep_empty`` is false)."""
     src = lines.withWatermark(ts, watermark) if watermark else lines
     mode = "single_space" if keep_empty else "single_space_nonempty"
     tok = words(src.where(F.col(ts).isNotNull()), mode=mode, keep=[ts])
-    win = F.window(ts, size, slide) if slide else F.window(ts, size)
-    return tok.groupBy(win.alias("w"), "word").agg(F.count(F.lit(1)).alias("count")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
-    )
+    return windowed_counts(tok, ts, ["word"], size, slide)
 
 
-def amount_stats_per_window(t: DataFrame, size: str = "1 second", ts: str = "ts", watermark: str | None = None) -> DataFrame:
-    src = t.withWatermark(ts, watermark) if watermark else t
+def window_value_stats(df: DataFrame, ts: str, value: str, size: str = "1 second", watermark: str | None = None) -> DataFrame:
+    """Per event-time window: rows, and total, average, maximum and minimum of
+    the non-NULL ``value``s."""
+    src = df.withWatermark(ts, watermark) if watermark else df
     return src.groupBy(F.window(ts, size).alias("w")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("amount").alias("total"),
-        F.avg("amount").alias("avg"),
-        F.max("amount").alias("max_amount"),
-        F.min("amount").alias("min_amount"),
-    ).select(F.col("w.start").alias("window_start"), "n", "total", "avg", "max_amount", "min_amount")
+        F.sum(value).alias("total"),
+        F.avg(value).alias("avg"),
+        F.max(value).alias(f"max_{value}"),
+        F.min(value).alias(f"min_{value}"),
+    ).select(F.col("w.start").alias("window_start"), "n", "total", "avg", f"max_{value}", f"min_{value}")
+
+
+def amount_stats_per_window(t: DataFrame, size: str = "1 second", ts: str = "ts", watermark: str | None = None) -> DataFrame:
+    return window_value_stats(t, ts, "amount", size, watermark)
 
 
 def word_sessions(lines: DataFrame, gap: str = "1 hour", ts: str = "event_time", watermark: str | None = None) -> DataFrame:
@@ -150,6 +173,13 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
+def consume(records: DataFrame, predicate: Column | None = None) -> DataFrame:
+    """Decoded records, optionally only those matching ``predicate`` (which may
+    refer to the decoded ``key`` and ``value``)."""
+    decoded = decode_records(records)
+    return decoded if predicate is None else decoded.where(predicate)
+
+
 def _typed_field(doc: Column, field: str, kind: str, cast: str) -> Column:
     part = F.variant_get(doc, f"$.{field}", "variant")
     return F.when(F.schema_of_variant(part) == F.lit(kind), F.try_variant_get(doc, f"$.{field}", cast))
