@@ -10,7 +10,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 
 def _cols(names: str | Iterable[str]) -> list[str]:
@@ -165,9 +164,3 @@ def join_id_array(
     exploded = left.select(*left_keep, F.posexplode(ids_col).alias("pos", "__id")).where(F.col("__id").isNotNull())
     return exploded.join(right, exploded["__id"] == right[key], "inner").drop("__id")
 
-
-def empty_array_of(df: DataFrame, col: str) -> Column:
-    dtype = df.schema[col].dataType
-    if not isinstance(dtype, ArrayType):
-        raise TypeError(f"{col} is not an array column")
-    return F.array().cast(dtype)

@@ -181,6 +181,7 @@ def consume(records: DataFrame, predicate: Column | None = None) -> DataFrame:
 
 
 def _typed_field(doc: Column, field: str, kind: str, cast: str) -> Column:
+    """Field ``field`` of a JSON object as ``cast``, only when its JSON type is ``kind``."""
     part = F.variant_get(doc, f"$.{field}", "variant")
     return F.when(F.schema_of_variant(part) == F.lit(kind), F.try_variant_get(doc, f"$.{field}", cast))
 
