@@ -215,7 +215,9 @@ def ingest_transactions_to(t: DataFrame, out: str) -> IngestReport:
     accepted, quarantine = ingest_transactions(t)
     spark = t.sparkSession
     accepted_path, quarantine_path = f"{out}/transactions", f"{out}/quarantine"
-    sink_parquet(accepted, accepted_path)
+    # De-duplication already hash-partitions by id; sorting inside each file
+    # gives Parquet row groups tight id ranges, so lookups by id skip the rest.
+    sink_parquet(accepted.sortWithinPartitions("transaction_id"), accepted_path)
     sink_parquet(quarantine, quarantine_path)
     return IngestReport(
         accepted_path,
