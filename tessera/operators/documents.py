@@ -17,14 +17,13 @@ from pyspark.sql.types import ArrayType
 
 def insert_docs(df: DataFrame, new: DataFrame) -> DataFrame:
     """Append documents whose fields may differ from each other and from the
-    collection: missing fields become NULL, and the collection's schema wins."""
+    collection: a field a document lacks is NULL; fields the collection has keep
+    its types; fields only new documents have are added at the end."""
     aligned = new.select(
-        *[
-            (F.col(f.name) if f.name in new.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in df.schema.fields
-        ]
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name in new.columns],
+        *[F.col(c) for c in new.columns if c not in df.columns],
     )
-    return df.unionByName(aligned)
+    return df.unionByName(aligned, allowMissingColumns=True)
 
 
 def first_match_id(df: DataFrame, predicate: Column, id_col: str = "_id") -> Column:

@@ -105,5 +105,6 @@ def json_lines_import(spark: SparkSession, path: str, schema: StructType) -> Dat
 def replace_collection(df: DataFrame, target: str, fmt: str = "parquet") -> int:
     """Empty the collection at ``target``, load ``df`` into it and return the
     number of documents it then holds (0 for empty input)."""
+    check_disjoint(target, df)
     df.write.mode("overwrite").format(fmt).save(target)
     return df.sparkSession.read.format(fmt).load(target).count()

@@ -101,3 +101,11 @@ def test_file_inventory_sums_sizes(spark, root_odd):
     assert "users.parquet" in names
     assert sum(r.size for r in inv) == sum(os.path.getsize(os.path.join(root_odd, f)) for f in os.listdir(root_odd))
     assert len({r.folder_bytes for r in inv}) == 1
+
+
+def test_insert_keeps_new_fields(spark, people):
+    new = spark.createDataFrame([("z", "gold")], "_id string, tier string")
+    out = docs.insert_docs(people, new)
+    assert out.columns == people.columns + ["tier"]
+    rows = {r._id: r for r in out.collect()}
+    assert rows["z"].tier == "gold" and rows["z"].age is None and rows["a"].tier is None
