@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, StringType
 
-from tessera.operators.custom import flat_map, reduce_by_key
+from tessera.operators.custom import flat_map, reduce_by_key, script_map_reduce
 from tessera.plans import text as plan
 from tessera.session import run_folder
 from tessera.sources.files import scan_csv
@@ -78,3 +78,44 @@ def custom_map_reduce(spark: SparkSession, root: str) -> DataFrame:
     reducer adds. The reducer also runs as a combiner inside every task."""
     pairs = flat_map(_lines(spark, root).select("value"), _split_words, "word string, one long")
     return reduce_by_key(pairs, "word", "one", _add, WORD_COUNT)
+
+
+# Mapper and reducer programs of the scripted word count, run as commands on
+# the executors. The mapper emits "word<TAB>1" for every whitespace-separated
+# token (Python's str.split rule); the reducer receives the mapper output
+# grouped and sorted by word and emits one "word<TAB>total" line per word.
+WORD_MAPPER = """{python} -c "
+import sys
+out = sys.stdout.buffer
+for raw in sys.stdin.buffer:
+    for word in raw.rstrip(b'\\n').decode('utf-8').split():
+        out.write((word + '\\t1\\n').encode('utf-8'))
+"
+"""
+
+SUM_REDUCER = """{python} -c "
+import sys
+out = sys.stdout.buffer
+current, total = None, 0
+for raw in sys.stdin.buffer:
+    key, _, value = raw.rstrip(b'\\n').decode('utf-8').partition('\\t')
+    if key != current:
+        if current is not None:
+            out.write((current + '\\t' + str(total) + '\\n').encode('utf-8'))
+        current, total = key, 0
+    total += int(value)
+if current is not None:
+    out.write((current + '\\t' + str(total) + '\\n').encode('utf-8'))
+"
+"""
+
+
+def script_word_count(spark: SparkSession, root: str, python: str = "python3") -> DataFrame:
+    """Word count run as a streaming map-reduce job: the lines go through a
+    mapper command, the mapper output is clustered by word, and a reducer
+    command sums each word's counts. ``python`` names the interpreter on the
+    executors."""
+    pairs = script_map_reduce(
+        _lines(spark, root), "value", WORD_MAPPER.format(python=python), SUM_REDUCER.format(python=python)
+    )
+    return pairs.select(F.col("key").alias("word"), F.col("value").cast("long").alias("count"))

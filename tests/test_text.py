@@ -14,6 +14,7 @@ CASES = {
     "sum_text_pairs": plan.SUM_TEXT_PAIRS_SQL,
     "term_index": plan.TERM_INDEX_SQL,
     "custom_map_reduce": plan.WORDCOUNT_UNICODE_SPACE_SQL,
+    "script_word_count": plan.WORDCOUNT_UNICODE_SPACE_SQL,
 }
 
 
