@@ -18,22 +18,27 @@ USER_FIELDS = ["_id", "name", "email", "age", "city", "status", "created_at", "h
 
 
 def count_adult_users(users: DataFrame, min_age: int = 25) -> DataFrame:
+    """Users aged ``min_age`` or more."""
     return count_where(users, F.col("age") >= min_age, "n")
 
 
 def top_cities_adults(users: DataFrame, min_age: int = 25, k: int = 10) -> DataFrame:
+    """The ``k`` cities with the most users aged ``min_age`` or more."""
     return top_groups(users, F.col("age") >= min_age, "city", k, "count")
 
 
 def find_first_user(users: DataFrame, older_than: int = 25) -> DataFrame:
+    """The user with the smallest id among those older than ``older_than``."""
     return find_one(users, F.col("age") > older_than, "_id").select(*USER_FIELDS)
 
 
 def users_email_regex(users: DataFrame, pattern: str = "@example") -> DataFrame:
+    """Users whose e-mail address contains ``pattern`` (case-sensitive)."""
     return users.where(F.col("email").contains(pattern)).select("_id", "name", "email")
 
 
 def oldest_users(users: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` oldest users, NULL ages last, ties by id."""
     return users.orderBy(F.col("age").desc_nulls_last(), F.col("_id").asc()).limit(k).select("_id", "name", "email", "age")
 
 
@@ -57,44 +62,54 @@ def users_insert_docs(users: DataFrame, new_docs: list[dict] | None = None) -> D
 
 
 def user_update_one(users: DataFrame) -> DataFrame:
+    """The collection with the first pending user's age set to 29."""
     return docs.update_one(users, F.col("status") == "pending", {"age": F.lit(29)})
 
 
 def users_update_many(users: DataFrame) -> DataFrame:
+    """The collection with every user under 25 marked 'young'."""
     return docs.update_many(users, F.col("age") < 25, {"status": F.lit("young")})
 
 
 def users_increment_age(users: DataFrame) -> DataFrame:
+    """The collection with the first inactive user one year older."""
     return docs.increment_field(users, F.col("status") == "inactive", "age", 1)
 
 
 def users_push_hobby(users: DataFrame) -> DataFrame:
+    """The collection with 'reading' appended to the first active user's hobbies."""
     return docs.push_value(users, F.col("status") == "active", "hobbies", "reading")
 
 
 def user_delete_one(users: DataFrame) -> DataFrame:
+    """The collection without its first inactive user."""
     return docs.delete_one(users, F.col("status") == "inactive")
 
 
 def users_delete_many(users: DataFrame) -> DataFrame:
+    """The collection without users under 18; users without an age stay."""
     return docs.delete_many(users, F.col("age") < 18)
 
 
 def users_unwind_addresses(users: DataFrame) -> DataFrame:
+    """One row per address of each user, with its position."""
     return docs.unwind(users, "addresses", ["_id", "name"], "pos", "a").select(
         "_id", "name", "pos", F.col("a.street").alias("street"), F.col("a.city").alias("city")
     )
 
 
 def user_facets(users: DataFrame) -> DataFrame:
+    """User counts by status and city and hobby occurrences, in one pass."""
     return docs.facet_counts(users, {"status": F.col("status"), "city": F.col("city")}, {"hobby": F.col("hobbies")})
 
 
 def duplicate_emails(users: DataFrame) -> DataFrame:
+    """Users that would break a unique index on e-mail, with the keeper's id."""
     return docs.unique_violations(users, "email", "_id")
 
 
 def user_wishlist_products(users: DataFrame, products: DataFrame) -> DataFrame:
+    """Each wishlist entry resolved to its product."""
     catalog = products.select(F.col("_id").alias("product_id"), F.col("name").alias("product_name"), "price")
     resolved = join_id_array(users, "wishlist", catalog, "product_id", left_keep=[F.col("_id").alias("user_id")])
     return resolved.select("user_id", "pos", "product_id", "product_name", "price")

@@ -14,10 +14,12 @@ from tessera.operators.relational import group_collect
 
 
 def category_product_names(products: DataFrame) -> DataFrame:
+    """Product names per category, ordered by product id."""
     return group_collect(products, "category", "name", "_id", "names")
 
 
 def category_price_stats(products: DataFrame) -> DataFrame:
+    """Sum, average, maximum, minimum and count of prices per category."""
     return products.groupBy("category").agg(
         F.sum("price").alias("total"),
         F.avg("price").alias("average"),
@@ -28,6 +30,7 @@ def category_price_stats(products: DataFrame) -> DataFrame:
 
 
 def inventory_value(products: DataFrame) -> DataFrame:
+    """Stock value and average price per category for products in stock."""
     return (
         products.where(F.col("stock") > 0)
         .groupBy("category")
@@ -37,10 +40,12 @@ def inventory_value(products: DataFrame) -> DataFrame:
 
 
 def sales_by_region(sales: DataFrame) -> DataFrame:
+    """Total sales amount per region."""
     return sales.groupBy("region").agg(F.sum("amount").cast("long").alias("total_sales"))
 
 
 def sales_by_product(sales: DataFrame) -> DataFrame:
+    """Total, average and number of sales per product name."""
     return sales.groupBy("product").agg(
         F.sum("amount").cast("long").alias("total"),
         F.avg("amount").alias("avg_price"),
@@ -49,11 +54,13 @@ def sales_by_product(sales: DataFrame) -> DataFrame:
 
 
 def best_sellers(sales: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the most sales, ties by name."""
     per_product = sales.groupBy("product").agg(F.count(F.lit(1)).alias("units"), F.sum("amount").cast("long").alias("total"))
     return per_product.orderBy(F.col("units").desc(), F.col("product").asc()).limit(k)
 
 
 def sales_by_category_region(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales totals and counts per product category and region."""
     per_product = sales.groupBy("product_id", "region").agg(
         F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n")
     )

@@ -40,52 +40,64 @@ def team_rows(m: DataFrame) -> DataFrame:
 
 
 def won() -> Column:
+    """A team row that is a win (NULL when a score is NULL)."""
     return F.col("scored") > F.col("conceded")
 
 
 def drew() -> Column:
+    """A team row that is a draw (NULL when a score is NULL)."""
     return F.col("scored") == F.col("conceded")
 
 
 def lost() -> Column:
+    """A team row that is a loss (NULL when a score is NULL)."""
     return F.col("scored") < F.col("conceded")
 
 
 def total_goals() -> Column:
+    """Goals in a match (NULL when a score is NULL)."""
     return F.col("home_score") + F.col("away_score")
 
 
 def match_count(m: DataFrame) -> DataFrame:
+    """Number of match rows, repeated rows included."""
     return m.agg(F.count(F.lit(1)).alias("total_matches"))
 
 
 def match_year_range(m: DataFrame) -> DataFrame:
+    """First and last calendar year with a match."""
     return m.agg(F.min(F.year("date")).alias("first_year"), F.max(F.year("date")).alias("last_year"))
 
 
 def count_per(m: DataFrame, key: Column | str, name: str) -> DataFrame:
+    """Rows per value of ``key``."""
     return m.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
 def top_tournaments(m: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` tournaments with the most matches, ties by name."""
     counts = count_per(m, "tournament", "nb_matches")
     return counts.orderBy(F.col("nb_matches").desc(), F.col("tournament").asc()).limit(k)
 
 
 def top_host_countries(m: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` host countries with the most matches, ties by name."""
     counts = count_per(m, "country", "nb_matches")
     return counts.orderBy(F.col("nb_matches").desc(), F.col("country").asc()).limit(k)
 
 
 def neutral_match_count(m: DataFrame) -> DataFrame:
+    """Matches played on neutral ground."""
     return m.agg(F.count_if(F.col("neutral")).alias("neutral_matches"))
 
 
 def draw_count(m: DataFrame) -> DataFrame:
+    """Matches with equal, non-NULL scores."""
     return m.agg(F.count_if(F.col("home_score") == F.col("away_score")).alias("draws"))
 
 
 def high_scoring_matches(m: DataFrame, over: int = 6) -> DataFrame:
+    """Matches with more than ``over`` goals, highest total first."""
     return (
         m.select(*MATCH_COLUMNS, total_goals().alias("total_goals"))
         .where(F.col("total_goals") > over)
@@ -94,10 +106,12 @@ def high_scoring_matches(m: DataFrame, over: int = 6) -> DataFrame:
 
 
 def matches_per_team(m: DataFrame) -> DataFrame:
+    """Matches per team, home and away together, most first."""
     return count_per(team_rows(m), "team", "total_matches").orderBy(F.col("total_matches").desc(), "team")
 
 
 def top_scoring_teams(m: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` teams with the most goals scored."""
     totals = team_rows(m).groupBy("team").agg(F.sum("scored").alias("total_goals"))
     return totals.orderBy(F.col("total_goals").desc_nulls_last(), F.col("team").asc()).limit(k)
 
@@ -108,14 +122,17 @@ def avg_goals_per_decade(m: DataFrame, years: int = 10) -> DataFrame:
 
 
 def matches_per_decade(m: DataFrame, years: int = 10) -> DataFrame:
+    """Matches per calendar decade (``years`` sets the bucket width)."""
     return count_per(m, decade("date", years).alias("decade"), "nb_matches").orderBy("decade")
 
 
 def matches_per_year(m: DataFrame) -> DataFrame:
+    """Matches per calendar year."""
     return count_per(m, F.year("date").alias("year"), "count").orderBy("year")
 
 
 def matches_per_tournament_year(m: DataFrame) -> DataFrame:
+    """Matches per tournament and calendar year."""
     return (
         m.groupBy("tournament", F.year("date").alias("year"))
         .agg(F.count(F.lit(1)).alias("nb_matches"))
@@ -135,6 +152,7 @@ def home_wins(m: DataFrame, k: int | None = None) -> DataFrame:
 
 
 def team_record(m: DataFrame) -> DataFrame:
+    """Wins, draws and losses per team, most wins first; NULL scores count as none."""
     return (
         team_rows(m)
         .groupBy("team")
@@ -144,10 +162,12 @@ def team_record(m: DataFrame) -> DataFrame:
 
 
 def avg_goals_by_venue(m: DataFrame) -> DataFrame:
+    """Average goals per match on neutral and non-neutral ground."""
     return m.groupBy("neutral").agg(F.avg(total_goals()).alias("avg_goals"))
 
 
 def avg_goals_per_tournament(m: DataFrame) -> DataFrame:
+    """Average goals per match in each tournament, highest first."""
     return (
         m.groupBy("tournament")
         .agg(F.avg(total_goals()).alias("avg_goals"))
@@ -156,6 +176,7 @@ def avg_goals_per_tournament(m: DataFrame) -> DataFrame:
 
 
 def biggest_margins(m: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` matches with the largest goal difference."""
     return (
         m.select(*MATCH_COLUMNS, F.abs(F.col("home_score") - F.col("away_score")).alias("goal_diff"))
         .where(F.col("goal_diff").isNotNull())
@@ -165,6 +186,7 @@ def biggest_margins(m: DataFrame, k: int = 5) -> DataFrame:
 
 
 def goal_difference(m: DataFrame) -> DataFrame:
+    """Goals scored minus goals conceded per team, over rows with both scores."""
     both = F.col("scored").isNotNull() & F.col("conceded").isNotNull()
     return (
         team_rows(m)
@@ -188,6 +210,7 @@ def yearly_win_ranking(m: DataFrame, side: str = "home") -> DataFrame:
 
 
 def unbeaten_teams(m: DataFrame, year: int | None = None) -> DataFrame:
+    """(team, year) pairs without a loss; ``year`` restricts to one year."""
     rows = team_rows(m).withColumn("year", F.year("date"))
     if year is not None:
         rows = rows.where(F.col("year") == year)
@@ -217,6 +240,7 @@ def tournament_top_team(m: DataFrame) -> DataFrame:
 
 
 def home_away_wins(m: DataFrame) -> DataFrame:
+    """Home wins and away wins per team, zeros kept."""
     return (
         team_rows(m)
         .groupBy("team")
@@ -228,6 +252,7 @@ def home_away_wins(m: DataFrame) -> DataFrame:
 
 
 def team_yearly_standings(m: DataFrame) -> DataFrame:
+    """Season table per year and team: matches, results and goals."""
     both = F.col("scored").isNotNull() & F.col("conceded").isNotNull()
     return (
         team_rows(m)
@@ -264,6 +289,7 @@ def head_to_head(m: DataFrame) -> DataFrame:
 
 
 def team_perspective_rows(m: DataFrame) -> DataFrame:
+    """Two rows per match, one from each team's side."""
     return team_rows(m)
 
 

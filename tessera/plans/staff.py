@@ -11,12 +11,14 @@ from tessera.operators.relational import join_inner, join_lookup
 
 
 def department_summary(staff: DataFrame) -> DataFrame:
+    """Average age and total salary per department name."""
     return staff.groupBy("department").agg(
         F.avg("age").alias("avg_age"), F.sum("salary").cast("long").alias("total_salary")
     )
 
 
 def salary_stats(employees: DataFrame) -> DataFrame:
+    """Average, count and total salary per department id, highest average first."""
     return (
         employees.groupBy("dept_id")
         .agg(
@@ -29,11 +31,13 @@ def salary_stats(employees: DataFrame) -> DataFrame:
 
 
 def employee_department_join(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Employees with their department's name and location."""
     joined = join_inner(employees, departments, "dept_id")
     return joined.select("dept_id", "emp_id", "name", "age", "salary", "department", "dept_name", "location")
 
 
 def departments_with_employees(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """Each department with its employees embedded as an array."""
     return join_lookup(departments, employees, "dept_id", "dept_id", "employees", ["emp_id", "name"], "emp_id").select(
         "dept_id", "dept_name", "location", "employees"
     )
@@ -48,6 +52,7 @@ def raise_first_salary(employees: DataFrame, pct: str = "1.05") -> DataFrame:
 
 
 def remove_department(departments: DataFrame, dept_id: int = 20) -> DataFrame:
+    """The departments without ``dept_id``."""
     return docs.delete_many(departments, F.col("dept_id") == dept_id)
 
 

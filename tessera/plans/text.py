@@ -9,30 +9,37 @@ from tessera.operators import text as ops
 
 
 def wordcount_whitespace(lines: DataFrame) -> DataFrame:
+    """Word count, tokens split on ASCII whitespace."""
     return ops.word_count(lines, "value", "whitespace")
 
 
 def wordcount_unicode_space(lines: DataFrame) -> DataFrame:
+    """Word count, tokens split on any Unicode whitespace."""
     return ops.word_count(lines, "value", "unicode_space")
 
 
 def wordcount_single_space(lines: DataFrame) -> DataFrame:
+    """Word count, lines cut at every single space (empty tokens kept)."""
     return ops.word_count(lines, "value", "single_space")
 
 
 def wordcount_normalized(lines: DataFrame) -> DataFrame:
+    """Word count of lower-cased runs of ``[a-z0-9_]``."""
     return ops.word_count(lines, "value", "normalized")
 
 
 def top_words(lines: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent non-empty single-space tokens."""
     return ops.top_words(lines, "value", k)
 
 
 def sum_text_pairs(pairs: DataFrame) -> DataFrame:
+    """Sum of valid ``word<TAB>count`` lines per word."""
     return ops.sum_text_pairs(pairs, "value")
 
 
 def term_index(lines: DataFrame) -> DataFrame:
+    """Term frequency of each normalized term in each line."""
     return ops.term_index(lines, "line_id", "value")
 
 

@@ -33,10 +33,12 @@ def _n() -> Column:
 
 
 def tx_above(t: DataFrame, amount: float = 1000) -> DataFrame:
+    """Transactions with an amount strictly above ``amount``."""
     return t.where(F.col("amount") > amount).select(*LISTING)
 
 
 def tx_largest(t: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` largest transactions, ties by id."""
     return t.where(F.col("amount").isNotNull()).orderBy(F.col("amount").desc(), "transaction_id").limit(k).select(*LISTING)
 
 
@@ -47,14 +49,17 @@ def tx_total_by_type(t: DataFrame, status: str | None = None) -> DataFrame:
 
 
 def tx_success_total_by_type(t: DataFrame) -> DataFrame:
+    """Total amount and count of successful transactions per type."""
     return t.where(F.col("status") == SUCCESS).groupBy("type").agg(F.sum("amount").alias("total_amount"), _n().alias("n"))
 
 
 def tx_avg_by_type(t: DataFrame) -> DataFrame:
+    """Average amount per type."""
     return t.groupBy("type").agg(F.avg("amount").alias("avg_amount"))
 
 
 def tx_summary_by_type(t: DataFrame) -> DataFrame:
+    """Total, count and average amount per type, largest total first."""
     return (
         t.groupBy("type")
         .agg(F.sum("amount").alias("total"), _n().alias("count"), F.avg("amount").alias("avg"))
@@ -63,27 +68,33 @@ def tx_summary_by_type(t: DataFrame) -> DataFrame:
 
 
 def tx_count_by_status(t: DataFrame) -> DataFrame:
+    """Transactions per status (NULL its own group)."""
     return t.groupBy("status").agg(_n().alias("total"))
 
 
 def tx_frequent_senders(t: DataFrame, over: int = 5) -> DataFrame:
+    """Senders with more than ``over`` transactions."""
     return t.groupBy("sender_account_id").agg(_n().alias("n_transactions")).where(F.col("n_transactions") > over)
 
 
 def tx_top_senders(t: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` senders that sent the most money."""
     totals = t.groupBy("sender_account_id").agg(F.sum("amount").alias("total_sent"))
     return totals.orderBy(F.col("total_sent").desc_nulls_last(), "sender_account_id").limit(k)
 
 
 def tx_latency_by_slice(t: DataFrame) -> DataFrame:
+    """Average network latency per network slice."""
     return t.groupBy("network_slice_id").agg(F.avg("latency_ms").alias("avg_latency"))
 
 
 def tx_failed(t: DataFrame) -> DataFrame:
+    """Failed transactions."""
     return t.where(F.col("status") == FAILED).select(*LISTING)
 
 
 def tx_failed_by_device(t: DataFrame) -> DataFrame:
+    """Failed transactions per device."""
     return t.where(F.col("status") == FAILED).groupBy("device").agg(_n().alias("total_failed"))
 
 
@@ -97,10 +108,12 @@ def tx_suspicious(t: DataFrame, over: float | None = 1000) -> DataFrame:
 
 
 def tx_count_between(t: DataFrame, lo: float = 100, hi: float = 200) -> DataFrame:
+    """Transactions with ``lo <= amount <= hi``."""
     return t.agg(F.count_if(F.col("amount").between(lo, hi)).alias("n"))
 
 
 def tx_kpis(t: DataFrame) -> DataFrame:
+    """One row: count, total amount, failure rate in percent and fraud count."""
     total = _n()
     return t.agg(
         total.alias("total_transactions"),
@@ -111,6 +124,7 @@ def tx_kpis(t: DataFrame) -> DataFrame:
 
 
 def sender_failure_rates(t: DataFrame) -> DataFrame:
+    """Per sender: transactions, failures and failure rate in percent."""
     return t.groupBy("sender_account_id").agg(
         _n().alias("n"),
         F.count_if(F.col("status") == FAILED).alias("failed"),
@@ -125,6 +139,7 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def daily_fraud_summary(t: DataFrame) -> DataFrame:
+    """Per UTC day: transactions, flagged transactions and flagged amount."""
     flagged = F.col("fraud_flag") == FRAUD
     return (
         t.groupBy(utc_day("ts").alias("day"))
@@ -133,10 +148,12 @@ def daily_fraud_summary(t: DataFrame) -> DataFrame:
 
 
 def tx_amount_histogram(t: DataFrame, bins: int = 30) -> DataFrame:
+    """Amounts in ``bins`` equal-width bins from minimum to maximum."""
     return histogram(t, "amount", bins)
 
 
 def tx_amount_density(t: DataFrame, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of amounts at ``points`` positions."""
     return kde_density(t, "amount", points)
 
 
@@ -188,6 +205,7 @@ def typed_transactions(t: DataFrame) -> DataFrame:
 
 
 def accepted_amount() -> Column:
+    """Rows with a usable amount: non-NULL and not negative."""
     return F.col("amount").isNotNull() & (F.col("amount") >= 0)
 
 
@@ -232,6 +250,7 @@ RETENTION_TTL = timedelta(days=90)
 
 
 def expire_old_transactions(t: DataFrame, as_of: datetime = RETENTION_AS_OF, ttl: timedelta = RETENTION_TTL) -> DataFrame:
+    """Transactions kept by a retention rule of ``ttl`` before ``as_of``."""
     return expire_rows(t, "ts", ttl, as_of).select(*LISTING)
 
 
