@@ -107,3 +107,38 @@ def test_keyed_state_runs_equal_sessions_in_one_batch(spark, root_odd, scratch_d
 
     result = jobs.word_runs_with_state_to(stream_table(spark, root_odd, "stream_lines"), scratch_dir + "/out")
     assert_same(result, root_odd, jobs.STREAM_WORD_COUNTS_WITH_TIMEOUT_SQL)
+
+
+def test_keyed_state_times_out_across_triggers(spark, scratch_dir):
+    """Three files read one per trigger: the third moves the watermark past the
+    first run of 'a', which must then be closed and a new run started."""
+    from datetime import datetime, timezone
+
+    import pyarrow as pa
+
+    from tessera.streaming.state import keyed_running_counts
+
+    src = os.path.join(scratch_dir, "events")
+    os.makedirs(src)
+
+    def at(h, m=0):
+        return datetime(2024, 3, 1, h, m, tzinfo=timezone.utc)
+
+    batches = [
+        [("a", at(8)), ("a", at(8, 30)), ("b", at(8, 10))],
+        [("a", at(9, 20)), ("b", at(11))],
+        [("c", at(14)), ("a", at(14, 5))],
+    ]
+    schema = pa.schema([("word", pa.string()), ("event_time", pa.timestamp("us", tz="UTC"))])
+    for i, rows in enumerate(batches):
+        table = pa.table({"word": [r[0] for r in rows], "event_time": [r[1] for r in rows]}, schema=schema)
+        pq.write_table(table, os.path.join(src, f"part-{i}.parquet"))
+    events = stream_files(spark, src, "word string, event_time timestamp", max_files_per_trigger=1)
+    runs = keyed_running_counts(events, "word", "event_time", timeout_seconds=3600, watermark="1 hour")
+    result = jobs._cumulative(spark, runs, ["word", "session_start"], scratch_dir + "/out")
+    got = {(r.word, r.session_start.hour, r.session_start.minute): (r["count"], r.session_end.hour, r.session_end.minute) for r in result.collect()}
+    assert got[("a", 8, 0)] == (3, 9, 20)
+    assert got[("a", 14, 5)] == (1, 14, 5)
+    assert got[("b", 8, 10)] == (1, 8, 10)
+    assert got[("b", 11, 0)] == (1, 11, 0)
+    assert got[("c", 14, 0)] == (1, 14, 0)
