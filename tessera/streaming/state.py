@@ -7,7 +7,7 @@ than ``timeout`` after the run's last event closes the run and starts a new
 one. The state's event-time timeout is set to ``last + timeout``, so once the
 watermark passes it the run is emitted a final time and its state dropped:
 state stays bounded by the keys seen within the timeout plus the watermark
-delay. Events later than the watermark are dropped by Spark; events that are
+delay. Events older than the watermark may be dropped by Spark; events that are
 late but within it join the open run.
 """
 

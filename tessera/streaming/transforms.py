@@ -99,8 +99,10 @@ def windowed_counts(
 ) -> DataFrame:
     """Rows per event-time window and key: tumbling windows of ``size``, or
     sliding ones every ``slide``, aligned to the epoch. Rows with NULL time fall
-    in no window. With a ``watermark`` the state of closed windows is dropped
-    and rows later than it are ignored; without one every late row counts."""
+    in no window. With a ``watermark`` the state of windows the watermark has
+    passed is dropped (append mode writes each such window once), and rows
+    older than the watermark may be ignored; rows within it always count.
+    Without a watermark every late row counts and state is never dropped."""
     src = df.withWatermark(ts, watermark) if watermark else df
     win = F.window(ts, size, slide) if slide else F.window(ts, size)
     return (

@@ -132,7 +132,9 @@ def test_keyed_state_times_out_across_triggers(spark, scratch_dir):
     schema = pa.schema([("word", pa.string()), ("event_time", pa.timestamp("us", tz="UTC"))])
     for i, rows in enumerate(batches):
         table = pa.table({"word": [r[0] for r in rows], "event_time": [r[1] for r in rows]}, schema=schema)
-        pq.write_table(table, os.path.join(src, f"part-{i}.parquet"))
+        path = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
     events = stream_files(spark, src, "word string, event_time timestamp", max_files_per_trigger=1)
     runs = keyed_running_counts(events, "word", "event_time", timeout_seconds=3600, watermark="1 hour")
     result = jobs._cumulative(spark, runs, ["word", "session_start"], scratch_dir + "/out")
@@ -142,3 +144,53 @@ def test_keyed_state_times_out_across_triggers(spark, scratch_dir):
     assert got[("b", 8, 10)] == (1, 8, 10)
     assert got[("b", 11, 0)] == (1, 11, 0)
     assert got[("c", 14, 0)] == (1, 14, 0)
+
+
+def test_text_folder_lines_are_stamped_and_tokenized(spark, scratch_dir):
+    from tessera.streaming import transforms as tr
+    from tessera.streaming.sources import stream_lines
+
+    src = os.path.join(scratch_dir, "text")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w") as f:
+        f.write("spark streaming\nbig  data\n")
+    lines = stream_lines(spark, "text", path=src)
+    out = jobs.ingest_lines(tr.upper_tokens(lines), scratch_dir + "/out")
+    got = sorted(r.word for r in spark.read.parquet(out).collect())
+    assert got == ["BIG", "DATA", "SPARK", "STREAMING"]
+    assert spark.read.parquet(out).where("arrived_at IS NULL").count() == 0
+
+
+def test_watermarked_windows_close_once_and_drop_too_late_rows(spark, scratch_dir):
+    """Append mode with a watermark: each closed window is written once, the
+    open window is not written, and a row arriving after the watermark has
+    passed its window is ignored (made-up lines for the test)."""
+    from datetime import datetime, timezone
+
+    import pyarrow as pa
+
+    from tessera.streaming import sinks
+    from tessera.streaming import transforms as tr
+
+    src = os.path.join(scratch_dir, "lines")
+    os.makedirs(src)
+
+    def at(m, s=0):
+        return datetime(2024, 3, 1, 8, m, s, tzinfo=timezone.utc)
+
+    files = [
+        [(at(0, 1), "x y"), (at(0, 12), "x")],
+        [(at(5, 0), "z")],
+        [(at(10, 0), "w")],
+        [(at(0, 3), "late")],
+    ]
+    schema = pa.schema([("event_time", pa.timestamp("us", tz="UTC")), ("value", pa.string())])
+    for i, rows in enumerate(files):
+        path = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(pa.table({"event_time": [r[0] for r in rows], "value": [r[1] for r in rows]}, schema=schema), path)
+        os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
+    lines = stream_files(spark, src, "event_time timestamp, value string", max_files_per_trigger=1)
+    counts = tr.windowed_word_counts(lines, "10 seconds", watermark="1 minute")
+    sinks.append_to_files(counts, scratch_dir + "/windows", scratch_dir + "/ck")
+    got = sorted((r.window_start.minute, r.window_start.second, r.word, r["count"]) for r in spark.read.parquet(scratch_dir + "/windows").collect())
+    assert got == [(0, 0, "x", 1), (0, 0, "y", 1), (0, 10, "x", 1), (5, 0, "z", 1)]
