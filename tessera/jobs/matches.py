@@ -25,6 +25,10 @@ def match_results_ingest(spark: SparkSession, root: str, out: str | None = None)
     return spark.table("matches")
 
 
+def team_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return plan.team_name_variants(_m(spark, root))
+
+
 def team_perspective_rows(spark: SparkSession, root: str) -> DataFrame:
     return plan.team_perspective_rows(_m(spark, root))
 

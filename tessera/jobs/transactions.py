@@ -131,3 +131,7 @@ def account_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     return plan.transaction_redeliveries(_t(spark, root))
+
+
+def transaction_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    return plan.transaction_type_variants(_t(spark, root))

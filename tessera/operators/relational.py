@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -164,3 +164,22 @@ def join_id_array(
     exploded = left.select(*left_keep, F.posexplode(ids_col).alias("pos", "__id")).where(F.col("__id").isNotNull())
     return exploded.join(right, exploded["__id"] == right[key], "inner").drop("__id")
 
+
+
+def spelling_variants(df: DataFrame, col: str, name: str = "value") -> DataFrame:
+    """Values stored in more than one spelling: ``canonical`` (trimmed,
+    lower-cased), each stored ``variant`` and its row count ``n``, for every
+    canonical form with at least two variants. One partially aggregated
+    group-by on (canonical, variant), then a small window over the variants."""
+    canonical = F.lower(F.trim(F.col(col)))
+    counts = (
+        df.where(F.col(col).isNotNull())
+        .groupBy(canonical.alias("canonical"), F.col(col).alias("variant"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_canonical = Window.partitionBy("canonical")
+    return (
+        counts.withColumn("__variants", F.count(F.lit(1)).over(per_canonical))
+        .where(F.col("__variants") > 1)
+        .drop("__variants")
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalars import decade
 from tessera.operators.graph import connected_components
+from tessera.operators.relational import spelling_variants
 from tessera.operators.windows import longest_run, rank_in_group
 
 MATCH_COLUMNS = ["match_id", "date", "home_team", "away_team", "home_score", "away_score"]
@@ -288,6 +289,12 @@ def head_to_head(m: DataFrame) -> DataFrame:
     )
 
 
+def team_name_variants(m: DataFrame) -> DataFrame:
+    """Team names stored in more than one spelling (case or surrounding
+    spaces), with the team rows of each spelling."""
+    return spelling_variants(team_rows(m), "team")
+
+
 def team_perspective_rows(m: DataFrame) -> DataFrame:
     """Two rows per match, one from each team's side."""
     return team_rows(m)
@@ -473,3 +480,11 @@ WITH RECURSIVE edges AS (
 )
 SELECT team, min(other) AS component FROM reach GROUP BY team
 """
+
+TEAM_NAME_VARIANTS_SQL = f"""
+SELECT canonical, variant, n FROM (
+  SELECT lower(trim(team)) AS canonical, team AS variant, count(*) AS n,
+         count(*) OVER (PARTITION BY lower(trim(team))) AS k
+  FROM ({TEAM_ROWS_SQL}) WHERE team IS NOT NULL GROUP BY 1, 2
+) WHERE k > 1
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalars import money, text_flag
 from tessera.operators.documents import expire_rows
+from tessera.operators.relational import spelling_variants
 from tessera.operators.stats import histogram, kde_density
 from tessera.sources.sinks import sink_parquet
 
@@ -336,6 +337,12 @@ def account_activity(t: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def transaction_type_variants(t: DataFrame) -> DataFrame:
+    """Transaction types stored in more than one spelling (case or
+    surrounding spaces), with the rows of each spelling."""
+    return spelling_variants(t, "type")
+
+
 def transaction_redeliveries(t: DataFrame) -> DataFrame:
     """Transaction ids delivered more than once, with their number of copies."""
     return t.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
@@ -494,3 +501,11 @@ FROM accounts a LEFT JOIN p ON a.account_id = p.account_id
 TRANSACTION_REDELIVERIES_SQL = """
 SELECT transaction_id, count(*) AS copies FROM transactions GROUP BY transaction_id HAVING count(*) > 1
 """
+
+TRANSACTION_TYPE_VARIANTS_SQL = """
+SELECT canonical, variant, n FROM (
+  SELECT lower(trim(type)) AS canonical, type AS variant, count(*) AS n,
+         count(*) OVER (PARTITION BY lower(trim(type))) AS k
+  FROM transactions WHERE type IS NOT NULL GROUP BY 1, 2
+) WHERE k > 1
+"""

@@ -33,6 +33,7 @@ CASES = {
     "head_to_head": plan.HEAD_TO_HEAD_SQL,
     "team_perspective_rows": plan.TEAM_PERSPECTIVE_ROWS_SQL,
     "team_graph_components": plan.TEAM_GRAPH_COMPONENTS_SQL,
+    "team_name_variants": plan.TEAM_NAME_VARIANTS_SQL,
 }
 
 

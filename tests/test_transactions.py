@@ -31,6 +31,7 @@ CASES = {
     "apply_transfers": plan.APPLY_TRANSFERS_SQL,
     "account_activity": plan.ACCOUNT_ACTIVITY_SQL,
     "transaction_redeliveries": plan.TRANSACTION_REDELIVERIES_SQL,
+    "transaction_type_variants": plan.TRANSACTION_TYPE_VARIANTS_SQL,
 }
 
 
