@@ -73,10 +73,29 @@ def sink_text_pairs(df: DataFrame, key: str, value: str, path: str) -> str:
     return path
 
 
-def sink_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Write ``df`` only when nothing exists at ``path`` yet; otherwise do nothing."""
-    df.write.mode("ignore").format(fmt).save(path)
-    return path
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.exists(hpath)
+
+
+def sink_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
+    """Write ``df`` only when nothing exists at ``path`` yet; returns whether it
+    wrote. A complete earlier write (with its ``_SUCCESS`` marker) is left as
+    it is; a folder without the marker is an interrupted write and raises,
+    rather than being taken for a finished snapshot."""
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        if path_exists(spark, path.rstrip("/") + "/_SUCCESS"):
+            return False
+        raise RuntimeError(f"{path} exists but holds no completed write; inspect it before writing again")
+    df.write.mode("errorifexists").format(fmt).save(path)
+    return True
 
 
 def json_lines_export(df: DataFrame, path: str) -> str:

@@ -178,3 +178,15 @@ def test_connected_components_equal_union_find(spark):
     df = spark.createDataFrame(edges, "a string, b string")
     got = {r.vertex: r.component for r in connected_components(df, "a", "b").collect()}
     assert got == want
+
+
+def test_write_if_absent_refuses_an_interrupted_write(spark, scratch_dir):
+    import os
+
+    target = f"{scratch_dir}/snap"
+    assert sinks.sink_if_absent(spark.range(2), target) is True
+    assert sinks.sink_if_absent(spark.range(9), target) is False
+    assert spark.read.parquet(target).count() == 2
+    os.makedirs(f"{scratch_dir}/broken/_temporary")
+    with pytest.raises(RuntimeError):
+        sinks.sink_if_absent(spark.range(2), f"{scratch_dir}/broken")
