@@ -80,10 +80,17 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system Spark can reach."""
     hpath, fs = _hadoop_path(spark, path)
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, on any file system Spark can reach."""
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def sink_if_absent(df: DataFrame, path: str, fmt: str = "parquet") -> bool:
     """Write ``df`` only when nothing exists at ``path`` yet; returns whether it
     wrote. A complete earlier write (with its ``_SUCCESS`` marker) is left as

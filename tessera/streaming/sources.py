@@ -9,28 +9,27 @@ the Kafka-source columns ``topic, partition, offset, timestamp, key, value``.
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.sources.sinks import is_folder
 from tessera.sources.tables import SCHEMAS, table_path
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet data of table ``name`` under ``root`` with its declared
-    schema: the files of folder ``<root>/<name>.parquet``, or that single file.
-    Folders are assumed for non-local storage, where tables are written as such."""
+    schema: the files of folder ``<root>/<name>.parquet``, or that single file
+    (a file stream watches folders, so a single file is picked out of ``root``
+    by name)."""
     path = table_path(root, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = urlparse(path).scheme in ("", "file")
-    if local and not os.path.isdir(urlparse(path).path or path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
-    return reader.parquet(path)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def stream_files(

@@ -194,3 +194,14 @@ def test_watermarked_windows_close_once_and_drop_too_late_rows(spark, scratch_di
     sinks.append_to_files(counts, scratch_dir + "/windows", scratch_dir + "/ck")
     got = sorted((r.window_start.minute, r.window_start.second, r.word, r["count"]) for r in spark.read.parquet(scratch_dir + "/windows").collect())
     assert got == [(0, 0, "x", 1), (0, 0, "y", 1), (0, 10, "x", 1), (5, 0, "z", 1)]
+
+
+def test_table_stored_as_folder_streams(spark, root_odd, scratch_dir):
+    from tessera.streaming.sources import stream_table
+
+    tables = os.path.join(scratch_dir, "tables")
+    spark.read.parquet(os.path.join(root_odd, "stream_lines.parquet")).repartition(3).write.parquet(
+        os.path.join(tables, "stream_lines.parquet")
+    )
+    data = jobs.ingest_lines(stream_table(spark, tables, "stream_lines", max_files_per_trigger=1), scratch_dir + "/out")
+    assert_same(spark.read.parquet(data), root_odd, jobs.STREAM_LINES_SQL)
