@@ -183,12 +183,16 @@ def transactions_with_holders(t: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def parse_geolocation(geo: Column | str) -> tuple[Column, Column]:
-    """Latitude and longitude from ``'<lat> N, <lon> E'``; both NULL otherwise."""
+    """Latitude and longitude from ``'<lat> N, <lon> E'``: the text before the
+    first ``' N, '`` and the text after it up to a final ``' E'``, each a
+    number; both NULL when the value lacks that form. Plain position and
+    substring functions, no regular expression per row."""
     g = F.col(geo) if isinstance(geo, str) else geo
-    pattern = r"^(.*?) N, (.*) E$"
-    lat = F.regexp_extract(g, pattern, 1).try_cast("double")
-    lon = F.regexp_extract(g, pattern, 2).try_cast("double")
-    ok = lat.isNotNull() & lon.isNotNull()
+    cut = F.instr(g, " N, ")
+    rest = F.substr(g, cut + F.lit(4))
+    lat = F.substr(g, F.lit(1), cut - F.lit(1)).try_cast("double")
+    lon = F.substr(rest, F.lit(1), F.length(rest) - F.lit(2)).try_cast("double")
+    ok = (cut > 0) & rest.endswith(" E") & lat.isNotNull() & lon.isNotNull()
     return F.when(ok, lat), F.when(ok, lon)
 
 

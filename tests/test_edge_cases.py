@@ -101,3 +101,21 @@ def test_density_needs_spread(spark):
     assert tp.tx_amount_density(same).count() == 0
     one = _tx(spark, [("a", 5.0, "Success", "False")])
     assert tp.tx_amount_density(one).count() == 0
+
+
+@pytest.mark.parametrize(
+    "geo, want",
+    [
+        ("26.5196 N, 91.1622 E", (26.5196, 91.1622)),
+        ("-59.5827 N, -135.3920 E", (-59.5827, -135.392)),
+        ("1 N, 2 N, 3 E", (None, None)),
+        ("1 N, E", (None, None)),
+        ("1 N 2 E", (None, None)),
+        ("x N, 2 E", (None, None)),
+        (None, (None, None)),
+    ],
+)
+def test_geolocation_parse(spark, geo, want):
+    lat, lon = tp.parse_geolocation("g")
+    row = spark.createDataFrame([(geo,)], "g string").select(lat.alias("a"), lon.alias("b")).first()
+    assert (row.a, row.b) == want
