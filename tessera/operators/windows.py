@@ -80,3 +80,12 @@ def longest_run(
         .agg(F.count(F.lit(1)).alias("__len"))
     )
     return runs.groupBy(*keys).agg(F.max("__len").alias(name))
+
+
+def one_per_key(df: DataFrame, keys: str | Iterable[str], order: list[Column] | None = None) -> DataFrame:
+    """One row per key: the first in ``order``, or any row when no order is
+    given (for exact copies). Planned as a group limit of 1 both before and
+    after the shuffle, so a key repeated many times sends one row per task,
+    and the sort replaces the sort-based aggregate that dropping duplicates on
+    a subset of string columns needs."""
+    return top_per_group(df, keys, order or [F.lit(1)], 1)

@@ -20,6 +20,7 @@ from tessera.functions.scalars import money, text_flag
 from tessera.operators.documents import expire_rows
 from tessera.operators.relational import spelling_variants
 from tessera.operators.stats import histogram, kde_density
+from tessera.operators.windows import one_per_key
 from tessera.sources.sinks import sink_parquet
 
 LISTING = ["transaction_id", "sender_account_id", "receiver_account_id", "amount", "type", "ts", "status", "fraud_flag"]
@@ -219,7 +220,7 @@ def ingest_transactions(t: DataFrame) -> tuple[DataFrame, DataFrame]:
     usable amount (non-NULL, not negative), one per ``transaction_id``;
     quarantine holds every rejected input row unchanged."""
     ok = accepted_amount()
-    accepted = typed_transactions(t.where(ok).dropDuplicates(["transaction_id"]))
+    accepted = typed_transactions(one_per_key(t.where(ok), "transaction_id"))
     quarantine = t.where(~F.coalesce(ok, F.lit(False)))
     return accepted, quarantine
 
@@ -266,8 +267,8 @@ def transfer_plan(accounts: DataFrame, t: DataFrame) -> tuple[DataFrame, DataFra
     transfers = (
         t.where((F.col("type") == "Transfer") & (F.col("status") == SUCCESS) & (F.col("amount") > 0))
         .select("transaction_id", "sender_account_id", "receiver_account_id", "amount")
-        .dropDuplicates(["transaction_id"])
     )
+    transfers = one_per_key(transfers, "transaction_id")
     known = accounts.select("account_id").where(F.col("account_id").isNotNull())
     checked = (
         transfers.join(known.select(F.col("account_id").alias("sender_account_id"), F.lit(True).alias("__s")), "sender_account_id", "left")
