@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.plans.matches import team_rows
+from tessera.session import checkpoint_root
 
 OUTCOMES = ["home_win", "draw", "away_win"]
 FORM = ["played", "wins", "draws", "losses", "goals_for", "goals_against"]
@@ -80,8 +81,14 @@ def predict_outcomes(m: DataFrame, holdout_from_year: int = 2015, max_iter: int
     """``match_id, date, home_team, away_team, split, actual, predicted,
     p_home_win, p_draw, p_away_win`` for every match; the model is fitted on
     labelled matches before ``holdout_from_year``."""
-    feats = match_features(m).withColumn(
-        "split", F.when(F.year("date") < holdout_from_year, F.lit("train")).otherwise(F.lit("test"))
+    checkpoint_root(m.sparkSession)
+    # The features feed the scaler fit, the model fit and the scoring; they are
+    # written once to the shared checkpoint folder instead of being recomputed
+    # (joins and windows) for each pass, which also cuts the lineage.
+    feats = (
+        match_features(m)
+        .withColumn("split", F.when(F.year("date") < holdout_from_year, F.lit("train")).otherwise(F.lit("test")))
+        .checkpoint()
     )
     train = feats.where((F.col("split") == "train") & F.col("label").isNotNull())
     pipeline = Pipeline(
