@@ -37,14 +37,16 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
             .agg(F.min("label").alias("offer"))
         )
         stepped = labels.join(offered, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+            "v",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
         )
         parent = stepped.select(F.col("v").alias("p"), F.col("label").alias("plabel"))
         jumped = stepped.join(parent, stepped["label"] == parent["p"], "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
+            "v", "old", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
