@@ -30,16 +30,47 @@ from pyspark.sql.streaming import StreamingQuery
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _run(writer, trigger: dict | None, wait: bool) -> StreamingQuery:
-    query = writer.trigger(**(trigger or AVAILABLE_NOW)).start()
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+SPARK_DEFAULT_SHUFFLE_PARTITIONS = "200"
+
+
+def state_partitions(spark: SparkSession) -> int | None:
+    """Partition count for the state of a new stateful stream: ``None`` (keep
+    the session's) when ``spark.sql.shuffle.partitions`` was configured,
+    otherwise one per core of the cluster. A stream keeps the count of its first
+    start in its checkpoint, so this only matters for new streams."""
+    configured = spark.sparkContext.getConf().contains(SHUFFLE_PARTITIONS)
+    if configured or spark.conf.get(SHUFFLE_PARTITIONS) != SPARK_DEFAULT_SHUFFLE_PARTITIONS:
+        return None
+    return spark.sparkContext.defaultParallelism
+
+
+def _run(writer, trigger: dict | None, wait: bool, spark: SparkSession | None = None, partitions: int | None = None) -> StreamingQuery:
+    """Start ``writer``; with ``partitions``, the session's shuffle partition
+    count is set to it only while the query starts (the query keeps its own
+    copy of the session settings)."""
+    writer = writer.trigger(**(trigger or AVAILABLE_NOW))
+    if spark is None or partitions is None:
+        query = writer.start()
+    else:
+        before = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, str(partitions))
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, before)
     if wait:
         query.awaitTermination()
     return query
 
 
 def append_to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
+    """Append every micro-batch to a file folder (exactly once through the
+    file sink's commit log). Stateful inputs, such as watermarked windows, get
+    their state partitions from ``state_partitions``."""
+    spark = df.sparkSession
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint).option("path", path)
-    return _run(writer, trigger, wait)
+    return _run(writer, trigger, wait, spark, state_partitions(spark) if df.isStreaming else None)
 
 
 def _overwrite_batch(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
@@ -49,10 +80,21 @@ def _overwrite_batch(path: str, fmt: str = "parquet") -> Callable[[DataFrame, in
     return write
 
 
-def write_changelog(agg: DataFrame, path: str, checkpoint: str, mode: str = "update", trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
-    """Stream an aggregation's emitted rows into ``path/batch=<id>`` folders."""
+def write_changelog(
+    agg: DataFrame,
+    path: str,
+    checkpoint: str,
+    mode: str = "update",
+    trigger: dict | None = None,
+    wait: bool = True,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Stream an aggregation's emitted rows into ``path/batch=<id>`` folders.
+    ``partitions`` sets the state partition count of a new stream (default:
+    ``state_partitions``)."""
+    spark = agg.sparkSession
     writer = agg.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(_overwrite_batch(path))
-    return _run(writer, trigger, wait)
+    return _run(writer, trigger, wait, spark, partitions or state_partitions(spark))
 
 
 def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
@@ -85,9 +127,11 @@ def merged_partials(spark: SparkSession, path: str, keys: list[str], sums: list[
     return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
-def write_snapshots(agg: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
+def write_snapshots(
+    agg: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, wait: bool = True, partitions: int | None = None
+) -> StreamingQuery:
     """Stream a ``complete``-mode aggregation: each batch saves the whole result."""
-    return write_changelog(agg, path, checkpoint, "complete", trigger, wait)
+    return write_changelog(agg, path, checkpoint, "complete", trigger, wait, partitions)
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -164,11 +208,11 @@ def publish(
             records.writeStream.format("kafka").outputMode(mode).option("topic", topic)
             .option("checkpointLocation", checkpoint).options(**kafka_options)
         )
-        return _run(writer, trigger, wait)
+        return _run(writer, trigger, wait, records.sparkSession, state_partitions(records.sparkSession))
     if folder is None:
         raise ValueError("give kafka.bootstrap.servers or a folder for the topic")
     tagged = records.withColumn("topic", F.lit(topic))
     if mode == "append":
         return append_to_files(tagged, folder, checkpoint, trigger=trigger, wait=wait)
     writer = tagged.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(_overwrite_batch(folder))
-    return _run(writer, trigger, wait)
+    return _run(writer, trigger, wait, records.sparkSession, state_partitions(records.sparkSession))
