@@ -39,10 +39,14 @@ def state_partitions(spark: SparkSession) -> int | None:
     the session's) when ``spark.sql.shuffle.partitions`` was configured,
     otherwise one per core of the cluster. A stream keeps the count of its first
     start in its checkpoint, so this only matters for new streams."""
-    configured = spark.sparkContext.getConf().contains(SHUFFLE_PARTITIONS)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return None
+    configured = context.getConf().contains(SHUFFLE_PARTITIONS)
     if configured or spark.conf.get(SHUFFLE_PARTITIONS) != SPARK_DEFAULT_SHUFFLE_PARTITIONS:
         return None
-    return spark.sparkContext.defaultParallelism
+    return context.defaultParallelism
 
 
 def _run(writer, trigger: dict | None, wait: bool, spark: SparkSession | None = None, partitions: int | None = None) -> StreamingQuery:
