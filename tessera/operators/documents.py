@@ -77,7 +77,7 @@ def delete_many(df: DataFrame, predicate: Column | None = None) -> DataFrame:
     """Remove every matching document, or all documents when no predicate is
     given. Documents where the predicate is NULL (field absent) stay."""
     if predicate is None:
-        return df.limit(0)
+        return df.where(F.lit(False))
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 

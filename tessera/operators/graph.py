@@ -45,8 +45,8 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         jumped = stepped.join(parent, stepped["label"] == parent["p"], "left").select(
             "v", "old", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
         ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        settled = jumped.where(F.col("label") != F.col("old")).isEmpty()
         labels = jumped.drop("old")
-        if changed == 0:
+        if settled:
             return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
