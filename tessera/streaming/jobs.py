@@ -223,10 +223,16 @@ def stream_wordcount_changelog(spark: SparkSession, root: str, out: str | None =
     """Topic to topic: normalized words counted cumulatively; every changed
     count is published keyed by word. Returns the last record per key."""
     base = _base(spark, "stream_wordcount_changelog", out)
-    counts = tr.running_word_counts(tr.normalized_topic_words(_topic(spark, root, "text-input")))
-    records = tr.changelog_records(counts)
-    sinks.publish(records, topic, f"{base}/checkpoint", folder=f"{base}/topic", mode="update")
-    return sinks.current_rows(spark, f"{base}/topic", ["key"]).select("key", "value")
+    return wordcount_changelog_to(_topic(spark, root, "text-input"), base, topic)
+
+
+def wordcount_changelog_to(records: DataFrame, base: str, topic: str = "word-counts", trigger: dict | None = None) -> DataFrame:
+    """Count normalized words of ``records`` cumulatively and publish every
+    changed count to ``topic`` (a folder under ``base`` unless Kafka is used);
+    returns the last record published per key."""
+    counts = tr.running_word_counts(tr.normalized_topic_words(records))
+    sinks.publish(tr.changelog_records(counts), topic, f"{base}/checkpoint", folder=f"{base}/topic", mode="update", trigger=trigger)
+    return sinks.current_rows(records.sparkSession, f"{base}/topic", ["key"]).select("key", "value")
 
 
 # Reference SQL (DuckDB dialect) for the final result of each stream, stated

@@ -217,3 +217,25 @@ def test_state_partitions_follow_explicit_setting(spark):
         assert state_partitions(spark) is None
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_changelog_values_never_exceed_final_counts(spark, root_odd, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tessera.sources.tables import TOPIC_RECORDS
+
+    table = pq.read_table(os.path.join(root_odd, "topic_records.parquet"))
+    src = os.path.join(scratch_dir, "topic")
+    os.makedirs(src)
+    size = -(-table.num_rows // 3)
+    for i in range(3):
+        path = os.path.join(src, f"part-{i}.parquet")
+        pq.write_table(table.slice(i * size, size), path)
+        os.utime(path, (1_700_000_000 + 10 * i,) * 2)
+    records = stream_files(spark, src, TOPIC_RECORDS, max_files_per_trigger=1).where(F.col("topic") == "text-input")
+    final = jobs.wordcount_changelog_to(records, scratch_dir + "/out")
+    assert_same(final, root_odd, jobs.STREAM_WORDCOUNT_CHANGELOG_SQL)
+    published = spark.read.parquet(scratch_dir + "/out/topic")
+    assert published.select("batch").distinct().count() == 3
+    joined = published.join(final.withColumnRenamed("value", "final"), "key")
+    assert joined.where(F.col("value").cast("long") > F.col("final").cast("long")).count() == 0
