@@ -5,7 +5,8 @@
 * ``write_changelog`` / ``current_rows``: a stateful aggregation in ``update``
   mode writes each batch's changed rows to ``changes/batch=<id>``; the current
   table is the latest row per key. Re-running a batch id overwrites its folder,
-  so replays after a failure are idempotent.
+  so replays after a failure are idempotent. ``compact_changelog`` folds the
+  batches so far into a snapshot that later reads start from.
 * ``write_batch_partials`` / ``merged_partials``: stateless per-batch partial
   aggregates, one folder per batch id, merged by key on read.
 * ``write_snapshots`` / ``latest_snapshot``: ``complete`` mode, for
@@ -27,6 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.sources.sinks import path_exists
+
 AVAILABLE_NOW = {"availableNow": True}
 
 
@@ -101,13 +104,40 @@ def write_changelog(
     return _run(writer, trigger, wait, spark, partitions or state_partitions(spark))
 
 
-def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The latest emitted row per key across all batch folders of a changelog."""
+def _latest_per_key(rows: DataFrame, keys: list[str], ordered: list[str]) -> DataFrame:
+    values = [c for c in ordered if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"__v.{c}").alias(c) for c in ordered])
+
+
+def current_rows(spark: SparkSession, path: str, keys: list[str], snapshots: str | None = None) -> DataFrame:
+    """The latest emitted row per key across the batch folders of a changelog.
+    With ``snapshots`` (written by ``compact_changelog``), reading starts from
+    the newest snapshot and scans only the batches after it."""
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
     ordered = [c for c in log.columns if c != "batch"]
-    return latest.select(*[F.col(c) if c in keys else F.col(f"__v.{c}").alias(c) for c in ordered])
+    if snapshots is None or not path_exists(spark, snapshots):
+        return _latest_per_key(log, keys, ordered)
+    snaps = spark.read.parquet(snapshots)
+    through = snaps.agg(F.max("through")).scalar()
+    newest = snaps.where(F.col("through") == through).select(*ordered, F.col("through").alias("batch"))
+    later = log.where(F.col("batch") > through).select(*ordered, "batch")
+    return _latest_per_key(newest.unionByName(later), keys, ordered)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: list[str], snapshots: str) -> str | None:
+    """Write the current rows of a changelog to ``snapshots/through=<id>``, <id>
+    being the last batch folded in, so later reads skip the older batches.
+    Returns the new snapshot folder, or None when there is nothing to compact
+    or the newest snapshot is already current."""
+    last = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    target = f"{snapshots}/through={last}"
+    if path_exists(spark, target):
+        return None
+    current_rows(spark, path, keys, snapshots).drop("through").write.mode("errorifexists").parquet(target)
+    return target
 
 
 def write_batch_partials(
