@@ -65,6 +65,7 @@ def test_head_to_head_pairs(games):
 
 
 def _tx(spark, rows):
+    # Made-up transactions for the test; only sender, amount, status and flag vary.
     base = ("S", "R", "Transfer", datetime(2024, 1, 1, tzinfo=timezone.utc), "Success", "False", "1.0 N, 2.0 E", "Mobile", "Slice1", 5, 10, "0000")
     full = []
     for i, (sender, amount, status, flag) in enumerate(rows):

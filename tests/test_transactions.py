@@ -73,6 +73,7 @@ def test_transfers_conserve_total(spark, root_odd):
 
 
 def test_transfer_rejections_have_reasons(spark):
+    # Made-up accounts and transfers for the test.
     accounts = spark.createDataFrame([("A", 10.0), ("B", None)], "account_id string, balance double")
     tx = spark.createDataFrame(
         [
