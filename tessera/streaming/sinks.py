@@ -155,12 +155,33 @@ def write_batch_partials(
     return _run(writer, trigger, wait)
 
 
-def merged_partials(spark: SparkSession, path: str, keys: list[str], sums: list[str]) -> DataFrame:
-    """Sum the ``sums`` columns of every batch folder per key."""
+def merged_partials(spark: SparkSession, path: str, keys: list[str], sums: list[str], snapshots: str | None = None) -> DataFrame:
+    """Sum the ``sums`` columns of every batch folder per key. With
+    ``snapshots`` (written by ``compact_partials``), reading starts from the
+    newest snapshot and adds only the batches after it."""
     parts = spark.read.parquet(path)
+    if snapshots is not None and path_exists(spark, snapshots):
+        snaps = spark.read.parquet(snapshots)
+        through = snaps.agg(F.max("through")).scalar()
+        newest = snaps.where(F.col("through") == through).select(*keys, *sums)
+        parts = newest.unionByName(parts.where(F.col("batch") > through).select(*keys, *sums))
     return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
+def compact_partials(spark: SparkSession, path: str, keys: list[str], sums: list[str], snapshots: str) -> str | None:
+    """Fold the per-batch partial sums so far into ``snapshots/through=<id>``;
+    returns the new snapshot folder, or None when nothing is new."""
+    last = spark.read.parquet(path).agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    target = f"{snapshots}/through={last}"
+    if path_exists(spark, target):
+        return None
+    merged = merged_partials(spark, path, keys, sums, snapshots)
+    merged.write.mode("errorifexists").parquet(target)
+    return target
+
+
 def write_snapshots(
     agg: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, wait: bool = True, partitions: int | None = None
 ) -> StreamingQuery:

@@ -253,3 +253,16 @@ def test_compacted_changelog_reads_the_same(spark, staged, root_odd):
     jobs.running_word_counts_to(_source(spark, src), base + "/out")
     result = sinks.current_rows(spark, base + "/out/changes", ["word"], base + "/out/snapshots")
     assert_same(result, root_odd, jobs.STREAM_RUNNING_WORDCOUNT_SQL)
+
+
+def test_compacted_partials_read_the_same(spark, staged, root_odd):
+    from tessera.streaming import sinks
+
+    src, _, base = staged
+    jobs.batch_word_counts_to(_source(spark, src), base + "/out")
+    keys, sums = ["batch_start", "word"], ["count"]
+    assert sinks.compact_partials(spark, base + "/out/batches", keys, sums, base + "/out/snapshots") is not None
+    _release(staged)
+    jobs.batch_word_counts_to(_source(spark, src), base + "/out")
+    result = sinks.merged_partials(spark, base + "/out/batches", keys, sums, base + "/out/snapshots")
+    assert_same(result, root_odd, jobs.STREAM_BATCH_WORDCOUNT_SQL)
