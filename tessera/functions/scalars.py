@@ -39,3 +39,19 @@ def money(c: Column | str) -> Column:
 def epoch_millis_between(later: Column | str, earlier: Column | str) -> Column:
     """Fractional milliseconds from ``earlier`` to ``later`` (negative if earlier is later)."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1000.0)
+
+
+# Decimal type for exact sums of floating-point money and measurements.
+EXACT_SUM_TYPE = "decimal(38,6)"
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of non-NULL values computed exactly in decimal (values are taken at
+    their shortest decimal form, to 6 places) and returned as DOUBLE: the same
+    result whatever the partitioning or summation order; NULL when all are NULL."""
+    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+
+
+def exact_avg(c: Column | str) -> Column:
+    """Mean of non-NULL values as ``exact_sum / count``; NULL when there is none."""
+    return F.try_divide(exact_sum(c), F.count(_col(c)).cast("double"))

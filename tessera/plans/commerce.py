@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.scalars import EXACT_SUM_TYPE, exact_avg, exact_sum
 from tessera.operators.relational import group_collect
 
 
@@ -21,8 +22,8 @@ def category_product_names(products: DataFrame) -> DataFrame:
 def category_price_stats(products: DataFrame) -> DataFrame:
     """Sum, average, maximum, minimum and count of prices per category."""
     return products.groupBy("category").agg(
-        F.sum("price").alias("total"),
-        F.avg("price").alias("average"),
+        exact_sum("price").alias("total"),
+        exact_avg("price").alias("average"),
         F.max("price").alias("max_price"),
         F.min("price").alias("min_price"),
         F.count(F.lit(1)).alias("count"),
@@ -34,7 +35,7 @@ def inventory_value(products: DataFrame) -> DataFrame:
     return (
         products.where(F.col("stock") > 0)
         .groupBy("category")
-        .agg(F.sum(F.col("price") * F.col("stock")).alias("total_value"), F.avg("price").alias("avg_price"))
+        .agg(exact_sum(F.col("price").cast(EXACT_SUM_TYPE) * F.col("stock")).alias("total_value"), exact_avg("price").alias("avg_price"))
         .orderBy(F.col("total_value").desc_nulls_last(), "category")
     )
 
@@ -77,13 +78,16 @@ SELECT category, list(name ORDER BY _id) AS names FROM products GROUP BY categor
 """
 
 CATEGORY_PRICE_STATS_SQL = """
-SELECT category, sum(price) AS total, avg(price) AS average, max(price) AS max_price, min(price) AS min_price,
+SELECT category, CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS total,
+       CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) / count(price) AS average,
+       max(price) AS max_price, min(price) AS min_price,
        count(*) AS count
 FROM products GROUP BY category
 """
 
 INVENTORY_VALUE_SQL = """
-SELECT category, sum(price * stock) AS total_value, avg(price) AS avg_price
+SELECT category, CAST(sum(CAST(price AS DECIMAL(38,6)) * stock) AS DOUBLE) AS total_value,
+       CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) / count(price) AS avg_price
 FROM products WHERE stock > 0 GROUP BY category
 """
 

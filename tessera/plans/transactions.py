@@ -16,7 +16,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.scalars import money, text_flag
+from tessera.functions.scalars import exact_avg, exact_sum, money, text_flag
 from tessera.operators.documents import expire_rows
 from tessera.operators.relational import spelling_variants
 from tessera.operators.stats import histogram, kde_density
@@ -47,24 +47,24 @@ def tx_largest(t: DataFrame, k: int = 5) -> DataFrame:
 def tx_total_by_type(t: DataFrame, status: str | None = None) -> DataFrame:
     """Total amount per type; ``status`` keeps only rows with that status."""
     rows = t if status is None else t.where(F.col("status") == status)
-    return rows.groupBy("type").agg(F.sum("amount").alias("total"))
+    return rows.groupBy("type").agg(exact_sum("amount").alias("total"))
 
 
 def tx_success_total_by_type(t: DataFrame) -> DataFrame:
     """Total amount and count of successful transactions per type."""
-    return t.where(F.col("status") == SUCCESS).groupBy("type").agg(F.sum("amount").alias("total_amount"), _n().alias("n"))
+    return t.where(F.col("status") == SUCCESS).groupBy("type").agg(exact_sum("amount").alias("total_amount"), _n().alias("n"))
 
 
 def tx_avg_by_type(t: DataFrame) -> DataFrame:
     """Average amount per type."""
-    return t.groupBy("type").agg(F.avg("amount").alias("avg_amount"))
+    return t.groupBy("type").agg(exact_avg("amount").alias("avg_amount"))
 
 
 def tx_summary_by_type(t: DataFrame) -> DataFrame:
     """Total, count and average amount per type, largest total first."""
     return (
         t.groupBy("type")
-        .agg(F.sum("amount").alias("total"), _n().alias("count"), F.avg("amount").alias("avg"))
+        .agg(exact_sum("amount").alias("total"), _n().alias("count"), exact_avg("amount").alias("avg"))
         .orderBy(F.col("total").desc_nulls_last(), "type")
     )
 
@@ -81,7 +81,7 @@ def tx_frequent_senders(t: DataFrame, over: int = 5) -> DataFrame:
 
 def tx_top_senders(t: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` senders that sent the most money."""
-    totals = t.groupBy("sender_account_id").agg(F.sum("amount").alias("total_sent"))
+    totals = t.groupBy("sender_account_id").agg(exact_sum("amount").alias("total_sent"))
     return totals.orderBy(F.col("total_sent").desc_nulls_last(), "sender_account_id").limit(k)
 
 
@@ -119,7 +119,7 @@ def tx_kpis(t: DataFrame) -> DataFrame:
     total = _n()
     return t.agg(
         total.alias("total_transactions"),
-        F.sum("amount").alias("total_amount"),
+        exact_sum("amount").alias("total_amount"),
         F.try_divide(F.lit(100.0) * F.count_if(F.col("status") == FAILED), F.when(total > 0, total)).alias("failure_rate_pct"),
         F.count_if(F.col("fraud_flag") == FRAUD).alias("fraud_count"),
     )
@@ -145,7 +145,7 @@ def daily_fraud_summary(t: DataFrame) -> DataFrame:
     flagged = F.col("fraud_flag") == FRAUD
     return (
         t.groupBy(utc_day("ts").alias("day"))
-        .agg(_n().alias("n"), F.count_if(flagged).alias("flagged"), F.sum(F.when(flagged, F.col("amount"))).alias("flagged_amount"))
+        .agg(_n().alias("n"), F.count_if(flagged).alias("flagged"), exact_sum(F.when(flagged, F.col("amount"))).alias("flagged_amount"))
     )
 
 
@@ -329,8 +329,8 @@ def account_activity(t: DataFrame, accounts: DataFrame) -> DataFrame:
     per_account = legs.groupBy("account_id").agg(
         F.sum("sent").cast("long").alias("n_sent"),
         F.sum("received").cast("long").alias("n_received"),
-        F.sum("out_amount").alias("amount_sent"),
-        F.sum("in_amount").alias("amount_received"),
+        exact_sum("out_amount").alias("amount_sent"),
+        exact_sum("in_amount").alias("amount_received"),
         F.min("ts").alias("first_activity"),
         F.max("ts").alias("last_activity"),
     )
@@ -353,6 +353,10 @@ def transaction_redeliveries(t: DataFrame) -> DataFrame:
     return t.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
+# Exact money sum and mean, as computed by ``exact_sum`` and ``exact_avg``.
+_XSUM = "CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE)"
+_XAVG = f"({_XSUM} / count(amount))"
+
 LISTING_SQL = "transaction_id, sender_account_id, receiver_account_id, amount, type, ts, status, fraud_flag"
 
 # Reference SQL (DuckDB dialect) stating what each analysis returns.
@@ -363,16 +367,16 @@ TX_LARGEST_SQL = f"""
 SELECT {LISTING_SQL} FROM transactions WHERE amount IS NOT NULL ORDER BY amount DESC, transaction_id LIMIT 5
 """
 
-TX_TOTAL_BY_TYPE_SQL = "SELECT type, sum(amount) AS total FROM transactions GROUP BY type"
+TX_TOTAL_BY_TYPE_SQL = f"SELECT type, {_XSUM} AS total FROM transactions GROUP BY type"
 
-TX_SUCCESS_TOTAL_BY_TYPE_SQL = """
-SELECT type, sum(amount) AS total_amount, count(*) AS n FROM transactions WHERE status = 'Success' GROUP BY type
+TX_SUCCESS_TOTAL_BY_TYPE_SQL = f"""
+SELECT type, {_XSUM} AS total_amount, count(*) AS n FROM transactions WHERE status = 'Success' GROUP BY type
 """
 
-TX_AVG_BY_TYPE_SQL = "SELECT type, avg(amount) AS avg_amount FROM transactions GROUP BY type"
+TX_AVG_BY_TYPE_SQL = f"SELECT type, {_XAVG} AS avg_amount FROM transactions GROUP BY type"
 
-TX_SUMMARY_BY_TYPE_SQL = """
-SELECT type, sum(amount) AS total, count(*) AS count, avg(amount) AS avg FROM transactions GROUP BY type
+TX_SUMMARY_BY_TYPE_SQL = f"""
+SELECT type, {_XSUM} AS total, count(*) AS count, {_XAVG} AS avg FROM transactions GROUP BY type
 """
 
 TX_COUNT_BY_STATUS_SQL = "SELECT status, count(*) AS total FROM transactions GROUP BY status"
@@ -381,8 +385,8 @@ TX_FREQUENT_SENDERS_SQL = """
 SELECT sender_account_id, count(*) AS n_transactions FROM transactions GROUP BY 1 HAVING count(*) > 5
 """
 
-TX_TOP_SENDERS_SQL = """
-SELECT sender_account_id, sum(amount) AS total_sent FROM transactions GROUP BY 1
+TX_TOP_SENDERS_SQL = f"""
+SELECT sender_account_id, {_XSUM} AS total_sent FROM transactions GROUP BY 1
 ORDER BY total_sent DESC NULLS LAST, sender_account_id LIMIT 5
 """
 
@@ -398,8 +402,8 @@ TX_SUSPICIOUS_SQL = f"SELECT {LISTING_SQL} FROM transactions WHERE fraud_flag =
 
 TX_COUNT_BETWEEN_SQL = "SELECT count(*) FILTER (WHERE amount BETWEEN 100 AND 200) AS n FROM transactions"
 
-TX_KPIS_SQL = """
-SELECT count(*) AS total_transactions, sum(amount) AS total_amount,
+TX_KPIS_SQL = f"""
+SELECT count(*) AS total_transactions, {_XSUM} AS total_amount,
        CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE status = 'Failed') / count(*) END AS failure_rate_pct,
        count(*) FILTER (WHERE fraud_flag = 'True') AS fraud_count
 FROM transactions
@@ -414,7 +418,7 @@ FROM transactions GROUP BY 1
 DAILY_FRAUD_SUMMARY_SQL = """
 SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n,
        count(*) FILTER (WHERE fraud_flag = 'True') AS flagged,
-       sum(amount) FILTER (WHERE fraud_flag = 'True') AS flagged_amount
+       CAST(sum(CAST(amount AS DECIMAL(38,6))) FILTER (WHERE fraud_flag = 'True') AS DOUBLE) AS flagged_amount
 FROM transactions GROUP BY 1
 """
 
@@ -495,7 +499,8 @@ WITH legs AS (
   SELECT receiver_account_id, 0, 1, NULL::DOUBLE, amount, ts FROM transactions WHERE receiver_account_id IS NOT NULL
 ), p AS (
   SELECT account_id, CAST(sum(sent) AS BIGINT) AS n_sent, CAST(sum(received) AS BIGINT) AS n_received,
-         sum(out_amount) AS amount_sent, sum(in_amount) AS amount_received, min(ts) AS first_activity, max(ts) AS last_activity
+         CAST(sum(CAST(out_amount AS DECIMAL(38,6))) AS DOUBLE) AS amount_sent,
+         CAST(sum(CAST(in_amount AS DECIMAL(38,6))) AS DOUBLE) AS amount_received, min(ts) AS first_activity, max(ts) AS last_activity
   FROM legs GROUP BY account_id
 )
 SELECT a.account_id, a.holder_name, coalesce(p.n_sent, 0) AS n_sent, coalesce(p.n_received, 0) AS n_received,

@@ -288,16 +288,18 @@ STREAM_SLIDING_COUNT_SQL = _window_sql(10, 5, True)
 STREAM_SLIDING_COUNT_LONG_SQL = _window_sql(30, 10, False)
 
 STREAM_AMOUNT_STATS_PER_SECOND_SQL = """
-SELECT make_timestamp(epoch_us(ts) - epoch_us(ts) % 1000000) AS window_start, count(*) AS n, sum(amount) AS total,
-       avg(amount) AS avg, max(amount) AS max_amount, min(amount) AS min_amount
+SELECT make_timestamp(epoch_us(ts) - epoch_us(ts) % 1000000) AS window_start, count(*) AS n,
+       CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) AS total,
+       CAST(sum(CAST(amount AS DECIMAL(38,6))) AS DOUBLE) / count(amount) AS avg,
+       max(amount) AS max_amount, min(amount) AS min_amount
 FROM transactions GROUP BY 1
 """
 
 STREAM_DELIVERY_METRICS_SQL = """
 SELECT make_timestamp(s) AS window_start, make_timestamp(s + 60000000) AS window_end, count(*) AS n,
-       avg(d) AS avg_delay_ms, max(d) AS max_delay_ms
+       CAST(sum(d) AS DOUBLE) / count(*) / 1000.0 AS avg_delay_ms, max(d) / 1000.0 AS max_delay_ms
 FROM (SELECT epoch_us("timestamp") - epoch_us("timestamp") % 60000000 AS s,
-             (epoch_us(received_at) - epoch_us("timestamp")) / 1000.0 AS d FROM topic_records)
+             epoch_us(received_at) - epoch_us("timestamp") AS d FROM topic_records)
 GROUP BY s
 """
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.scalars import epoch_millis_between
+from tessera.functions.scalars import exact_avg, exact_sum
 from tessera.functions.tokenizers import is_stop_word, tokens
 
 
@@ -135,8 +135,8 @@ def window_value_stats(df: DataFrame, ts: str, value: str, size: str = "1 second
     src = df.withWatermark(ts, watermark) if watermark else df
     return src.groupBy(F.window(ts, size).alias("w")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(value).alias("total"),
-        F.avg(value).alias("avg"),
+        exact_sum(value).alias("total"),
+        exact_avg(value).alias("avg"),
         F.max(value).alias(f"max_{value}"),
         F.min(value).alias(f"min_{value}"),
     ).select(F.col("w.start").alias("window_start"), "n", "total", "avg", f"max_{value}", f"min_{value}")
@@ -159,11 +159,13 @@ def word_sessions(lines: DataFrame, gap: str = "1 hour", ts: str = "event_time",
 
 def delivery_metrics(records: DataFrame, size: str = "1 minute", watermark: str | None = None) -> DataFrame:
     """Records per window of producer time, and the producer-to-consumer delay
-    in milliseconds (average and maximum)."""
+    in milliseconds (average and maximum), from exact microsecond sums."""
     src = records.withWatermark("timestamp", watermark) if watermark else records
-    delay = epoch_millis_between("received_at", "timestamp")
+    delay_us = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("timestamp"))
     return src.groupBy(F.window("timestamp", size).alias("w")).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(delay).alias("avg_delay_ms"), F.max(delay).alias("max_delay_ms")
+        F.count(F.lit(1)).alias("n"),
+        (F.sum(delay_us).cast("double") / F.count(F.lit(1)) / F.lit(1000.0)).alias("avg_delay_ms"),
+        (F.max(delay_us) / F.lit(1000.0)).alias("max_delay_ms"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "avg_delay_ms", "max_delay_ms")
 
 
