@@ -404,14 +404,14 @@ TX_COUNT_BETWEEN_SQL = "SELECT count(*) FILTER (WHERE amount BETWEEN 100 AND 200
 
 TX_KPIS_SQL = f"""
 SELECT count(*) AS total_transactions, {_XSUM} AS total_amount,
-       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE status = 'Failed') / count(*) END AS failure_rate_pct,
+       CASE WHEN count(*) > 0 THEN CAST(100 AS DOUBLE) * count(*) FILTER (WHERE status = 'Failed') / count(*) END AS failure_rate_pct,
        count(*) FILTER (WHERE fraud_flag = 'True') AS fraud_count
 FROM transactions
 """
 
 SENDER_FAILURE_RATES_SQL = """
 SELECT sender_account_id, count(*) AS n, count(*) FILTER (WHERE status = 'Failed') AS failed,
-       100.0 * count(*) FILTER (WHERE status = 'Failed') / count(*) AS failure_rate_pct
+       CAST(100 AS DOUBLE) * count(*) FILTER (WHERE status = 'Failed') / count(*) AS failure_rate_pct
 FROM transactions GROUP BY 1
 """
 
