@@ -252,10 +252,13 @@ FROM (SELECT arrived_at, {_TOKENS} AS w FROM stream_lines) GROUP BY 1, 2
 """
 
 STREAM_WORD_LENGTH_STATS_SQL = f"""
-SELECT make_timestamp(epoch_us(arrived_at) - epoch_us(arrived_at) % 5000000) AS batch_start,
-       count(*) AS n, avg(length(w)) AS mean, stddev_pop(length(w)) AS stdev,
-       CAST(max(length(w)) AS INT) AS max_len, CAST(min(length(w)) AS INT) AS min_len
-FROM (SELECT arrived_at, {_TOKENS} AS w FROM stream_lines) GROUP BY 1
+SELECT batch_start, n, CAST(s1 AS DOUBLE) / n AS mean,
+       sqrt(greatest(CAST(n * s2 - s1 * s1 AS DOUBLE) / (CAST(n AS DOUBLE) * CAST(n AS DOUBLE)), 0)) AS stdev,
+       max_len, min_len
+FROM (SELECT make_timestamp(epoch_us(arrived_at) - epoch_us(arrived_at) % 5000000) AS batch_start,
+             count(*) AS n, sum(length(w)) AS s1, sum(length(w) * length(w)) AS s2,
+             CAST(max(length(w)) AS INT) AS max_len, CAST(min(length(w)) AS INT) AS min_len
+      FROM (SELECT arrived_at, {_TOKENS} AS w FROM stream_lines) GROUP BY 1)
 """
 
 STREAM_RUNNING_WORDCOUNT_SQL = f"SELECT w AS word, count(*) AS count FROM (SELECT {_TOKENS} AS w FROM stream_lines) GROUP BY 1"
