@@ -120,3 +120,17 @@ def test_geolocation_parse(spark, geo, want):
     lat, lon = tp.parse_geolocation("g")
     row = spark.createDataFrame([(geo,)], "g string").select(lat.alias("a"), lon.alias("b")).first()
     assert (row.a, row.b) == want
+
+
+def test_yearly_ranking_home_only_or_both_sides(games):
+    home = {(r.year, r.team): (r.wins, r["rank"]) for r in mp.yearly_win_ranking(games).collect()}
+    assert home == {(1879, "A"): (1, 1), (1881, "A"): (1, 1)}
+    both = {(r.year, r.team): (r.wins, r["rank"]) for r in mp.yearly_win_ranking(games, side="both").collect()}
+    assert both[(1880, "A")] == (2, 1) and both[(1881, "A")] == (1, 1) and both[(1881, "D")] == (1, 2)
+    with pytest.raises(ValueError):
+        mp.yearly_win_ranking(games, side="away")
+
+
+def test_unbeaten_for_one_year(games):
+    # B lost match 8; "A " (trailing space) lost match 6; the NULL score of match 7 is no loss.
+    assert {(r.team, r.year) for r in mp.unbeaten_teams(games, year=1881).collect()} == {("A", 1881), ("D", 1881)}
