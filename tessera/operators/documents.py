@@ -132,3 +132,13 @@ def expire_rows(df: DataFrame, ts: str, ttl: timedelta, as_of: datetime) -> Data
     a NULL ``ts``. The clock is a parameter, never the current time."""
     cutoff = as_of - ttl
     return df.where(F.col(ts).isNull() | (F.col(ts) >= F.lit(cutoff)))
+
+
+def facets(df: DataFrame, **branches: Column) -> DataFrame:
+    """``facet_counts`` with each named branch classified by its type: an array
+    branch counts its elements, any other branch counts documents per value."""
+    scalars, arrays = {}, {}
+    for name, c in branches.items():
+        dtype = df.select(c.alias("__c")).schema["__c"].dataType
+        (arrays if isinstance(dtype, ArrayType) else scalars)[name] = c
+    return facet_counts(df, scalars, arrays)

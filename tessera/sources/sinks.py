@@ -134,3 +134,9 @@ def replace_collection(df: DataFrame, target: str, fmt: str = "parquet") -> int:
     check_disjoint(target, df)
     df.write.mode("overwrite").format(fmt).save(target)
     return df.sparkSession.read.format(fmt).load(target).count()
+
+
+def json_lines_roundtrip(df: DataFrame, path: str) -> DataFrame:
+    """Export ``df`` as JSON lines to ``path`` and import it back under its own schema."""
+    json_lines_export(df, path)
+    return json_lines_import(df.sparkSession, path, df.schema)

@@ -109,3 +109,15 @@ def test_insert_keeps_new_fields(spark, people):
     assert out.columns == people.columns + ["tier"]
     rows = {r._id: r for r in out.collect()}
     assert rows["z"].tier == "gold" and rows["z"].age is None and rows["a"].tier is None
+
+
+def test_facets_classify_branches(people):
+    got = {(r.facet, r.value): r.n for r in docs.facets(people, status=F.col("status"), hobby=F.col("hobbies")).collect()}
+    assert got == {("status", "pending"): 2, ("status", "active"): 1, ("hobby", "x"): 1, ("hobby", "reading"): 1}
+
+
+def test_json_lines_roundtrip_keeps_rows(spark, people, scratch_dir):
+    from tessera.sources.sinks import json_lines_roundtrip
+
+    back = json_lines_roundtrip(people, scratch_dir + "/people")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, people.collect()))
