@@ -51,21 +51,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     used instead and registered as the checkpoint folder. On a cluster an unset
     setting is an error: executors need storage they can all reach."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: jobs that write tables need a shared "
                 "folder reachable from every executor"
             )
         root = tempfile.mkdtemp(prefix="run-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
+        context.setCheckpointDir(root)
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 

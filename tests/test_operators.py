@@ -190,3 +190,12 @@ def test_write_if_absent_refuses_an_interrupted_write(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/broken/_temporary")
     with pytest.raises(RuntimeError):
         sinks.sink_if_absent(spark.range(2), f"{scratch_dir}/broken")
+
+
+def test_checkpoint_root_reads_the_session_setting(spark):
+    from tessera.session import checkpoint_root, run_folder
+
+    root = checkpoint_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    a, b = run_folder(spark, "job"), run_folder(spark, "job")
+    assert a != b and a.startswith(root + "/")
