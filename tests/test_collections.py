@@ -121,3 +121,14 @@ def test_json_lines_roundtrip_keeps_rows(spark, people, scratch_dir):
 
     back = json_lines_roundtrip(people, scratch_dir + "/people")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, people.collect()))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [commerce_jobs.sales_by_region, commerce_jobs.sales_by_product, staff_jobs.department_summary, staff_jobs.employee_department_join],
+    ids=lambda f: f.__name__,
+)
+def test_published_tables_replace_earlier_output(spark, root_odd, scratch_dir, job):
+    target = scratch_dir + "/out"
+    first = job(spark, root_odd, out=target).count()
+    assert job(spark, root_odd, out=target).count() == first

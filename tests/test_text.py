@@ -68,3 +68,9 @@ def test_wordcount_refuses_existing_output(spark, root_odd, scratch_dir):
 def test_text_output_refuses_input_overlap(spark, root_odd):
     with pytest.raises(ValueError):
         jobs.top_words(spark, root_odd, out=root_odd + "/text_lines.parquet")
+
+
+def test_top_words_replaces_earlier_output(spark, root_odd, scratch_dir):
+    target = scratch_dir + "/top"
+    jobs.top_words(spark, root_odd, out=target)
+    assert jobs.top_words(spark, root_odd, out=target).count() == 20
