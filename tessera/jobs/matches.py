@@ -154,3 +154,11 @@ def team_form_table(spark: SparkSession, root: str) -> DataFrame:
     from tessera.plans.prediction import team_form
 
     return team_form(_m(spark, root))
+
+
+def match_outcome_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per split (train, test): the outcome model's accuracy, the share of the
+    most frequent outcome as a baseline, and its mean log loss."""
+    from tessera.plans.prediction import accuracy_by_split, predict_outcomes
+
+    return accuracy_by_split(predict_outcomes(_m(spark, root)))

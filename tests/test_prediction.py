@@ -44,3 +44,12 @@ def test_prediction_on_held_out_years(spark, root_small):
 def test_team_form_table_equals_sql(spark, request, scale):
     root = request.getfixturevalue(scale)
     assert_same(team_form_table(spark, root), root, TEAM_FORM_SQL)
+
+
+def test_accuracy_report(spark, root_odd):
+    from tessera.jobs.matches import match_outcome_accuracy
+
+    rows = {r.split: r for r in match_outcome_accuracy(spark, root_odd).collect()}
+    assert set(rows) == {"train", "test"}
+    for r in rows.values():
+        assert 0 <= r.accuracy <= 1 and 0 < r.baseline <= 1 and r.log_loss > 0
