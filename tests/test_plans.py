@@ -80,3 +80,17 @@ def test_tokenizers_stay_in_codegen(spark, capsys):
 def test_unicode_normalized_tokens_keep_accents(spark):
     df = spark.createDataFrame([("Café au-lait_2",)], "value string")
     assert df.select(tokens("value", "normalized_unicode").alias("t")).first().t == ["café", "au", "lait_2"]
+
+
+def test_no_job_runs_python_except_user_functions(spark, root_odd, capsys):
+    from tessera.cli import available_jobs
+
+    user_python = {"custom_map_reduce"}
+    offenders = []
+    for name, job in sorted(available_jobs().items()):
+        if name in user_python:
+            continue
+        plan = plan_of(job(spark, root_odd), capsys, "extended")
+        if PYTHON_NODES.search(plan):
+            offenders.append(name)
+    assert offenders == []
