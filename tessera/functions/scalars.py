@@ -21,7 +21,8 @@ def lenient_long(text: Column | str) -> Column:
     """Integer text such as ``' +42 '`` as BIGINT: an optional sign and decimal
     digits, optionally surrounded by spaces; anything else (or overflow) is NULL."""
     t = _col(text)
-    return F.when(t.rlike(r"^ *[+-]?[0-9]+ *$"), F.trim(t).try_cast("bigint"))
+    # \z is the true end of the text; $ would also accept a trailing line break.
+    return F.when(t.rlike(r"^ *[+-]?[0-9]+ *\z"), F.trim(t).try_cast("bigint"))
 
 
 def text_flag(text: Column | str, true_text: str = "True", false_text: str = "False") -> Column:

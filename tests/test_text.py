@@ -52,7 +52,7 @@ def test_single_space_edge_lines(spark):
 def test_pair_lines_skip_malformed(spark):
     from tessera.operators.text import sum_text_pairs
 
-    rows = ["a\t1", "a\t2", "a\t 3 ", "b\t2.5", "c", "d\t", "e\t2\textra", "\t4", "A\t-1", "f\tx2", "g\t+5"]
+    rows = ["a\t1", "a\t2", "a\t 3 ", "b\t2.5", "c", "d\t", "e\t2\textra", "\t4", "A\t-1", "f\tx2", "g\t+5", "h\t7\r", "i\t8\n"]
     df = spark.createDataFrame([(r,) for r in rows], "value string")
     got = {r.word: r["count"] for r in sum_text_pairs(df).collect()}
     assert got == {"a": 6, "": 4, "A": -1, "g": 5}
