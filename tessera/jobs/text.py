@@ -28,9 +28,12 @@ def wordcount_whitespace(spark: SparkSession, root: str, out: str | None = None)
     target = out or run_folder(spark, "wordcount_whitespace") + "/counts"
     sink_text_pairs(counts, "word", "count", target)
     written = spark.read.text(target)
+    # (?s) lets the word hold any character, line separators such as U+2028
+    # included; \z anchors at the true end of the line.
+    line = r"(?s)^(.*)\t([0-9]+)\z"
     return written.select(
-        F.regexp_extract("value", r"^(.*)\t([0-9]+)$", 1).alias("word"),
-        F.regexp_extract("value", r"^(.*)\t([0-9]+)$", 2).cast("long").alias("count"),
+        F.regexp_extract("value", line, 1).alias("word"),
+        F.regexp_extract("value", line, 2).cast("long").alias("count"),
     )
 
 

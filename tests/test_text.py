@@ -74,3 +74,16 @@ def test_top_words_replaces_earlier_output(spark, root_odd, scratch_dir):
     target = scratch_dir + "/top"
     jobs.top_words(spark, root_odd, out=target)
     assert jobs.top_words(spark, root_odd, out=target).count() == 20
+
+
+def test_written_pairs_keep_unusual_characters(spark, scratch_dir):
+    import os
+
+    from tessera.jobs.text import wordcount_whitespace
+
+    tables = os.path.join(scratch_dir, "tables")
+    # Made-up lines with a line separator and a next-line character inside words.
+    lines = spark.createDataFrame([(1, "f", 1, "a\u2028b c\u0085d a\u2028b")], "line_id long, file string, line_no int, value string")
+    lines.write.parquet(os.path.join(tables, "text_lines.parquet"))
+    got = {r.word: r["count"] for r in wordcount_whitespace(spark, tables, out=scratch_dir + "/out").collect()}
+    assert got == {"a\u2028b": 2, "c\u0085d": 1}
