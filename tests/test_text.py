@@ -26,13 +26,13 @@ def test_text_query_equals_sql(spark, request, name, scale):
 
 
 # A line with two spaces, a tab and a no-break space.
-LINE = "Thé,  ok\tgo on"
+LINE = "Thé,  ok\tgo\u00a0on"
 
 EXPECTED = {
-    "whitespace": ["Thé,", "ok", "go on"],
+    "whitespace": ["Thé,", "ok", "go\u00a0on"],
     "unicode_space": ["Thé,", "ok", "go", "on"],
-    "single_space": ["Thé,", "", "ok\tgo on"],
-    "single_space_nonempty": ["Thé,", "ok\tgo on"],
+    "single_space": ["Thé,", "", "ok\tgo\u00a0on"],
+    "single_space_nonempty": ["Thé,", "ok\tgo\u00a0on"],
     "normalized": ["th", "ok", "go", "on"],
 }
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.tokenizers import tokens
 
-ALPHABET = list("abcXYZ019_,.'-éÉç") + [" ", " ", "\t", "\r", " ", " ", "\x0b", "\x1c"]
+ALPHABET = list("abcXYZ019_,.'-éÉç") + [" ", " ", "\t", "\r", "\u00a0", " ", "\x0b", "\x1c"]
 
 lines = st.lists(st.text(alphabet=ALPHABET, max_size=30), min_size=1, max_size=25)
 
