@@ -46,13 +46,19 @@ def epoch_millis_between(later: Column | str, earlier: Column | str) -> Column:
 EXACT_SUM_TYPE = "decimal(38,6)"
 
 
+def _exact(c: Column | str) -> Column:
+    return _col(c).try_cast(EXACT_SUM_TYPE)
+
+
 def exact_sum(c: Column | str) -> Column:
     """Sum of non-NULL values computed exactly in decimal (values are taken at
     their shortest decimal form, to 6 places) and returned as DOUBLE: the same
-    result whatever the partitioning or summation order; NULL when all are NULL."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+    result whatever the partitioning or summation order; NULL when all are NULL.
+    Values that are not finite numbers (NaN, infinity) are left out."""
+    return F.sum(_exact(c)).cast("double")
 
 
 def exact_avg(c: Column | str) -> Column:
-    """Mean of non-NULL values as ``exact_sum / count``; NULL when there is none."""
-    return F.try_divide(exact_sum(c), F.count(_col(c)).cast("double"))
+    """Mean of the values ``exact_sum`` adds up: their exact sum divided by
+    their count; NULL when there is none."""
+    return F.try_divide(exact_sum(c), F.count(_exact(c)).cast("double"))

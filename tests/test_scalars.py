@@ -38,3 +38,11 @@ def test_case_and_casts(spark):
         F.format_string("%.2f", F.col("x")).alias("f"),
     ).collect()
     assert [tuple(r) for r in rows] == [("other", 12, None, "3.14"), ("big", None, "5", "2.00")]
+
+
+def test_exact_sums_ignore_non_finite_values(spark):
+    from tessera.functions.scalars import exact_avg, exact_sum
+
+    df = spark.createDataFrame([(0.1,), (0.2,), (float("nan"),), (float("inf"),), (None,)], "x double")
+    row = df.agg(exact_sum("x").alias("s"), exact_avg("x").alias("a")).first()
+    assert row.s == 0.3 and abs(row.a - 0.15) < 1e-15
