@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import materialized
+from tessera.llm.storage import broadcast_if_small, materialized
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
@@ -26,8 +26,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 def word_count(text: Column) -> Column:
     """Number of words of a text; none for null."""
-    inner = F.regexp_replace(text, rf"^{SPACE}|{SPACE}$", "")
-    return F.when(inner.isNull() | (inner == ""), 0).otherwise(F.size(F.split(inner, SPACE))).cast("bigint")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")).cast("bigint")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
@@ -156,7 +155,7 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     id are repeated alike, as often as one of them is taken at most; rows without an id
     have nothing to be found by and stay once."""
     copies = mix(docs.where("doc_id IS NOT NULL")).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies.where("_copies > 0"), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    taken = docs.join(broadcast_if_small(copies.where("_copies > 0")), "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     return taken.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import materialized
+from tessera.llm.storage import broadcast_if_small, materialized
 from tessera.llm.word_arrays import mixed, plain, shingle_hashes, slices, word_hashes
 from tessera.operators.graph import connected_components
 
@@ -34,7 +34,7 @@ RUN = 5
 TREES = 20
 LONGEST_PREFIX = 12
 #: Words and texts that one task verifies against each other at a time.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 BLOCK_TEXTS = 2_000
 
 
@@ -179,10 +179,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
         .where("version = 1")
     )
     members = texts.select("doc_id", "words", "copies").join(candidate_groups(texts), "doc_id")
-    groups = task_groups(materialized(members, "near-duplicates"))
+    groups = materialized(task_groups(materialized(members, "near-duplicates")), "near-duplicates")
     verified = materialized(
         docs.select(F.col("doc_id").cast("bigint"), "text")
-        .join(groups, "doc_id")
+        .join(broadcast_if_small(groups), "doc_id")
         .groupBy("bin", "low", "high")
         .applyInPandas(lambda group: verify(group, threshold), "doc_id bigint, links bigint, root bigint"),
         "near-duplicates",
@@ -211,20 +211,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
 
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with only the smallest id of each near-duplicate class, stored once.
-    Rows without an id stay unless they equal a text that has one."""
-    found = near_duplicates(docs, threshold)
-    dropped = found.where("doc_id <> class_id").select("doc_id").distinct()
-    unnamed = docs.where("doc_id IS NULL")
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    kept = (
-        docs.where("doc_id IS NOT NULL")
-        .join(dropped, "doc_id", "left_anti")
-        .withColumn("_version", F.row_number().over(first))
-        .where("_version = 1")
-        .drop("_version")
-    )
-    known = docs.where("doc_id IS NOT NULL").select("text").join(unnamed.select("text"), "text", "left_semi")
-    return kept.select(*docs.columns).unionByName(unnamed.join(known, "text", "left_anti").select(*docs.columns))
+    Rows without an id cannot be told apart and stay."""
+    found = near_duplicates(docs, threshold).where("doc_id IS NOT NULL").groupBy("doc_id")
+    marked = found.agg(F.max(F.expr("doc_id <> class_id")).alias("_drop"), F.count("*").alias("_rows"))
+    marked = materialized(marked.where("_drop OR _rows > 1"), "near-duplicates")
+    alone = docs.join(broadcast_if_small(marked), "doc_id", "left_anti")
+    repeated = docs.join(broadcast_if_small(marked.where("NOT _drop")), "doc_id")
+    version = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
+    first = repeated.withColumn("_version", version).where("_version = 1")
+    return alone.select(*docs.columns).unionByName(first.select(*docs.columns))
 
 
 def document_links(spark: SparkSession, tables: str) -> DataFrame:

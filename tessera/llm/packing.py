@@ -32,12 +32,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm.word_arrays import plain, slices
 
-CHUNK_TOKENS = 8_000_000
+CHUNK_TOKENS = 4_000_000
 CLASSES = 64
 DEPTH = 5
 MIN_PIECE = 16
 #: Distinct words whose ids a worker keeps; the memo starts afresh beyond it.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 300_000
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -51,10 +51,10 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
 
-    def __missing__(self, word: str) -> np.ndarray:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMO_WORDS:
             self.clear()
-        self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4")
+        self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return ids
 
     def of(self, column: pa.Array, end_id: int) -> list[np.ndarray]:
@@ -64,13 +64,13 @@ class WordIds(dict):
         words = pc.ascii_split_whitespace(column)
         counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
         coded = words.flatten().dictionary_encode()
-        distinct = [self[w] if w else np.zeros(0, "<u4") for w in coded.dictionary.to_pylist()]
-        distinct.append(np.array([end_id], "<u4"))
+        distinct = [self[w] if w else b"" for w in coded.dictionary.to_pylist()]
+        distinct.append(np.array([end_id], "<u4").tobytes())
         ends = np.cumsum(counts)
         codes = np.insert(coded.indices.to_numpy(zero_copy_only=False), ends, len(distinct) - 1)
-        lengths = np.array([len(x) for x in distinct])
+        lengths = np.array([len(x) // 4 for x in distinct])
         begins = np.cumsum(lengths) - lengths
-        flat = np.concatenate(distinct)
+        flat = np.frombuffer(b"".join(distinct), "<u4")
         each = lengths[codes]
         stops = np.cumsum(each)
         ids = flat[np.arange(stops[-1]) + np.repeat(begins[codes] - stops + each, each)]
@@ -212,7 +212,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
 
         for batch in batches:
             texts = plain(batch.column(1))
-            for start, n in slices(texts):
+            for start, n in slices(texts, 4_000_000):
                 new = words.of(texts.slice(start, n), end_id)
                 doc_ids += batch.column(0).slice(start, n).to_pylist()
                 ids += new

@@ -3,10 +3,10 @@
 1. Seeds: of every ``WINDOW`` neighbouring five-word runs of a text, the one with
    the smallest hash. Texts that share ``WINDOW + 4`` words in a row share a seed,
    so a fraction of all runs stands for all of them. Two seeds in a row make a key,
-   which 40 shared words always contain and a common short line does not.
-2. Each key is joined to its first occurrence in the corpus (smallest document).
-   A passage found in ``n`` documents gives ``n - 1`` rows per key, not all pairs.
-3. The matches of two documents are chained: a Fenwick tree over the positions in
+   which 50 shared words always contain and a common short line does not.
+2. Each key is joined to the first document that has it (the smallest id). A passage
+   found in ``n`` documents gives ``n - 1`` rows per key, not all pairs.
+3. The keys that two such documents share are chained: a Fenwick tree over the positions in
    the earlier document finds the best predecessor of each match, both positions
    rising, with a cost for every word skipped.
 4. Chains are aligned word by word between and around their seeds. Passages with
@@ -24,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import materialized
+from tessera.llm.storage import broadcast_if_small, materialized
 from tessera.llm.word_arrays import mixed, plain, shingle_hashes, slices, word_hashes
 
 RUN = 5
-WINDOW = 12
+WINDOW = 16
 #: Cost of a skipped word, in matched words, and the longest stretch between two seeds of a passage.
 GAP_COST = 0.1
 LONGEST_GAP = 40
@@ -69,34 +69,45 @@ def seeds_of(runs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return chosen[~again]
 
 
-def seed_table(docs: DataFrame) -> DataFrame:
-    """``doc_id, seed, at`` for every text: the key of each seed and the next one (or of
-    an only seed with itself) and the word position of the first."""
+def keys_of(runs: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of every text, each made of a seed and the next one (an only seed goes
+    with itself), and the positions of their first seeds in ``runs``."""
+    chosen = seeds_of(runs, offsets)
+    text = np.searchsorted(offsets, chosen, side="right")
+    following = np.append(text[1:], -1) == text
+    only = ~following & (np.append(-1, text[:-1]) != text)
+    after = np.where(following, np.append(chosen[1:], 0), chosen)
+    kept = following | only
+    return mixed(runs[chosen] * np.uint64(31) + runs[after])[kept], chosen[kept]
 
-    def seeded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def key_table(docs: DataFrame) -> DataFrame:
+    """``doc_id, key`` of every text."""
+
+    def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = plain(batch.column(1))
             for start, n in slices(texts):
                 runs, offsets = shingle_hashes(*word_hashes(texts.slice(start, n)), RUN)
-                if not len(runs):
-                    continue
-                chosen = seeds_of(runs, offsets)
-                text = np.searchsorted(offsets, chosen, side="right") - 1
-                following = np.append(text[1:], -1) == text
-                only = ~following & (np.append(-1, text[:-1]) != text)
-                after = np.where(following, np.append(chosen[1:], 0), chosen)
-                keys = mixed(runs[chosen] * np.uint64(31) + runs[after])[following | only]
-                chosen, text = chosen[following | only], text[following | only]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(start, n).take(pa.array(text)),
-                        pa.array(keys.view(np.int64)),
-                        pa.array((chosen - offsets[text]).astype(np.int32)),
-                    ],
-                    names=["doc_id", "seed", "at"],
-                )
-
-    return docs.select("doc_id", "text").mapInArrow(seeded, "doc_id bigint, seed bigint, at int")
+                if len(runs):
+                    keys, at = keys_of(runs, offsets)
+                    text = np.searchsorted(offsets, at, side="right") - 1
+                    ids = batch.column(0).slice(start, n).take(pa.array(text))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(keys.view(np.int64))], names=["doc_id", "key"])
+
+    return docs.select("doc_id", "text").mapInArrow(keyed, "doc_id bigint, key bigint")
+
+
+def shared_keys(text: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the keys that two texts, given as word hashes, have in common: each
+    place in ``text`` with the first one in ``source``."""
+    (keys, at), (source_keys, source_at) = (
+        keys_of(*shingle_hashes(words, np.array([0, len(words)]), RUN)) for words in (text, source)
+    )
+    known, first = np.unique(source_keys, return_index=True)
+    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    found = known[place] == keys
+    return at[found], source_at[first[place[found]]]
 
 
 def chains(at: np.ndarray, source: np.ndarray) -> list[list[int]]:
@@ -195,31 +206,26 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     rows without an id take no part; of rows that share an id, one text counts; an empty
     table gives no rows."""
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
-    seeds = materialized(seed_table(texts), "repeated-passages")
-    first = (
-        seeds.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last"))
-        .where("first.doc_id < last")
-        .select("seed", F.col("first.doc_id").alias("source_doc_id"), F.col("first.at").alias("source_at"))
-    )
-    matches = (
-        seeds.join(first, "seed")
+    keys = materialized(key_table(texts), "repeated-passages")
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"))
+    pairs = materialized(
+        keys.join(first.where("source_doc_id < last"), "key")
         .where("doc_id > source_doc_id")
-        .groupBy("doc_id", "source_doc_id")
-        .agg(F.collect_set(F.struct("at", "source_at")).alias("matches"))
+        .select("doc_id", "source_doc_id")
+        .distinct(),
+        "repeated-passages",
     )
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, others = (batch.column(c).to_numpy() for c in ("doc_id", "source_doc_id"))
             texts, sources = plain(batch.column("text")), plain(batch.column("source_text"))
-            pairs = batch.column("matches")
             rows = []
             for k in range(len(ids)):
                 a, b = word_hashes(texts.slice(k, 1))[0], word_hashes(sources.slice(k, 1))[0]
-                at, source = (np.asarray(x) for x in pairs.slice(k, 1).flatten().flatten())
-                inside = (at < len(a)) & (source < len(b))
-                at, source = at[inside].astype(np.int64), source[inside].astype(np.int64)
+                if min(len(a), len(b)) < min_words:
+                    continue
+                at, source = shared_keys(a, b)
                 taken: list[tuple[int, int]] = []
                 for chain in chains(at, source) if len(at) else []:
                     if any(s <= at[chain[0]] and at[chain[-1]] < e for s, e in taken):
@@ -236,25 +242,24 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
 
     sources = texts.select(F.col("doc_id").alias("source_doc_id"), F.col("text").alias("source_text"))
-    pairs = matches.join(texts, "doc_id").join(sources, "source_doc_id")
-    return pairs.select("doc_id", "source_doc_id", "matches", "text", "source_text").mapInArrow(read, PASSAGES)
+    later = texts.join(broadcast_if_small(pairs), "doc_id")
+    earlier = sources.join(broadcast_if_small(pairs.select("source_doc_id").distinct()), "source_doc_id")
+    both = later.join(earlier, "source_doc_id").select("doc_id", "source_doc_id", "text", "source_text")
+    return both.mapInArrow(read, PASSAGES)
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """``docs`` with repeated passages cut out of all documents but the earliest.
     ``n_chars`` follows the new text. Documents without a word left are dropped; those
     that had none before stay."""
-    spans = (
-        repeated_passages(docs, min_words, similarity)
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "length")).alias("_spans"))
-    )
+    found = repeated_passages(docs, min_words, similarity).groupBy("doc_id")
+    spans = materialized(found.agg(F.collect_list(F.struct("start", "length")).alias("_spans")), "repeated-passages")
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([without(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
-    joined = docs.join(spans, "doc_id", "left")
+    joined = docs.join(broadcast_if_small(spans), "doc_id", "left")
     touched = joined.where("_spans IS NOT NULL").withColumn("text", cut("text", "_spans")).where(F.col("text") != "")
     if "n_chars" in docs.columns:
         touched = touched.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

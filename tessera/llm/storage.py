@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.session import run_folder
 
@@ -13,3 +14,9 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df``, a narrow table, marked for broadcast if it has at most ``rows`` rows, so
+    that texts joined to it stay where they are. Beyond that both sides are shuffled."""
+    return F.broadcast(df) if df.count() <= rows else df

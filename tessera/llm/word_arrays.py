@@ -27,7 +27,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(column: pa.Array, max_bytes: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, max_bytes: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """``(start, length)`` runs of rows with at most ``max_bytes`` of text each,
     or a single row where one text is longer."""
     sizes = np.diff(offsets_of(column))

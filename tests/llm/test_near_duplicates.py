@@ -66,8 +66,8 @@ def test_one_of_each_class_stays(spark):
     text = "a b c d e f g"
     rows = [(4, text, "s"), (4, text, "s"), (9, text, "t"), (None, text, "u"), (None, "p q", None), (7, None, "t"), (8, "", "t")]
     kept = nd.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
-    assert sorted((r.doc_id or 0, r.text) for r in kept.collect() if r.text) == [(0, "p q"), (4, text)]
-    assert kept.count() == 4 and kept.columns == ["doc_id", "text", "source"]
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect() if r.text) == [(0, text), (0, "p q"), (4, text)]
+    assert kept.count() == 5 and kept.columns == ["doc_id", "text", "source"]
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95])
