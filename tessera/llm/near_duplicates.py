@@ -56,9 +56,8 @@ def signatures(docs: DataFrame, prefix: int) -> DataFrame:
 
     def signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = plain(batch.column(1))
-            for start, n in slices(texts):
-                words, offsets = word_hashes(texts.slice(start, n))
+            for start, n, texts in slices(batch.column(1)):
+                words, offsets = word_hashes(texts)
                 counts = np.diff(offsets)
                 full = np.flatnonzero(counts)
                 if not len(full):

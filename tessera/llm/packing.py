@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.word_arrays import plain, slices
+from tessera.llm.word_arrays import slices
 
 CHUNK_TOKENS = 4_000_000
 CLASSES = 64
@@ -211,9 +211,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
             first += max(p[3] for p in pieces) + 1
 
         for batch in batches:
-            texts = plain(batch.column(1))
-            for start, n in slices(texts, 4_000_000):
-                new = words.of(texts.slice(start, n), end_id)
+            for start, n, texts in slices(batch.column(1), 4_000_000):
+                new = words.of(texts, end_id)
                 doc_ids += batch.column(0).slice(start, n).to_pylist()
                 ids += new
                 tokens += sum(map(len, new))

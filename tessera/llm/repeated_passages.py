@@ -86,9 +86,8 @@ def key_table(docs: DataFrame) -> DataFrame:
 
     def keyed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = plain(batch.column(1))
-            for start, n in slices(texts):
-                runs, offsets = shingle_hashes(*word_hashes(texts.slice(start, n)), RUN)
+            for start, n, texts in slices(batch.column(1)):
+                runs, offsets = shingle_hashes(*word_hashes(texts), RUN)
                 if len(runs):
                     keys, at = keys_of(runs, offsets)
                     text = np.searchsorted(offsets, at, side="right") - 1

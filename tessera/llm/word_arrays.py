@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
@@ -27,18 +28,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(column: pa.Array, max_bytes: int = 1_000_000) -> Iterator[tuple[int, int]]:
-    """``(start, length)`` runs of rows with at most ``max_bytes`` of text each,
-    or a single row where one text is longer."""
-    sizes = np.diff(offsets_of(column))
+def slices(column: pa.Array, max_bytes: int = 1_000_000) -> Iterator[tuple[int, int, pa.Array]]:
+    """``(start, length, texts)`` of runs of rows with at most ``max_bytes`` of text each,
+    or a single row where one text is longer; ``texts`` is ``plain``."""
+    sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
     start, total = 0, 0
-    for row, size in enumerate(sizes.tolist()):
+    for row, size in enumerate([*sizes, max_bytes + 1]):
         if row > start and total + size > max_bytes:
-            yield start, row - start
+            yield start, row - start, plain(column.slice(start, row - start))
             start, total = row, 0
         total += size
-    if len(sizes) > start:
-        yield start, len(sizes) - start
 
 
 def offsets_of(column: pa.Array) -> np.ndarray:
