@@ -46,19 +46,23 @@ def epoch_millis_between(later: Column | str, earlier: Column | str) -> Column:
 EXACT_SUM_TYPE = "decimal(38,6)"
 
 
-def _exact(c: Column | str) -> Column:
-    return _col(c).try_cast(EXACT_SUM_TYPE)
-
-
-def exact_sum(c: Column | str) -> Column:
-    """Sum of non-NULL values computed exactly in decimal (values are taken at
-    their shortest decimal form, to 6 places) and returned as DOUBLE: the same
-    result whatever the partitioning or summation order; NULL when all are NULL.
-    Values that are not finite numbers (NaN, infinity) are left out."""
-    return F.sum(_exact(c)).cast("double")
+def exact_sum(c: Column | str, times: Column | str | None = None) -> Column:
+    """Sum of the non-NULL values as DOUBLE, each multiplied by the whole number
+    ``times`` if given; NULL when there is none.
+
+    Where every value fits ``EXACT_SUM_TYPE`` unchanged, as money does, the sum is
+    exact, so it does not depend on partitioning or order. A group with any other value
+    (infinite, NaN, very large, more decimals) gets the ordinary floating-point sum."""
+    value = _col(c)
+    exact = value.try_cast(EXACT_SUM_TYPE)
+    fits = F.bool_and(value.isNull() | F.coalesce(exact.cast("double") == value.cast("double"), F.lit(False)))
+    plain = value.cast("double")
+    if times is not None:
+        exact, plain = exact * _col(times), plain * _col(times)
+    return F.coalesce(F.when(fits, F.try_sum(exact).cast("double")), F.sum(plain))
 
 
 def exact_avg(c: Column | str) -> Column:
-    """Mean of the values ``exact_sum`` adds up: their exact sum divided by
-    their count; NULL when there is none."""
-    return F.try_divide(exact_sum(c), F.count(_exact(c)).cast("double"))
+    """Mean of the non-NULL values: ``exact_sum`` divided by their count; NULL when
+    there is none."""
+    return F.try_divide(exact_sum(c), F.count(_col(c)).cast("double"))

@@ -1,10 +1,10 @@
 """Escape hatches for a caller's own map and reduce logic.
 
 * ``flat_map``: the caller's Python function from one row to zero or more rows,
-  run over Arrow batches with ``mapInPandas``.
+  run over Arrow batches with ``mapInArrow``.
 * ``reduce_by_key``: the caller's associative reducer, applied first inside
   every task (the combiner) and then once more per key after the shuffle. A hot
-  key reaches the final step as at most one partial value per input partition.
+  key reaches the final step as a few partial values per input partition.
 * ``script_map_reduce``: the caller's mapper and reducer commands over
   tab-separated lines, through Spark SQL's ``TRANSFORM ... USING`` with the
   mapper output clustered by key before the reducer, as a streaming map-reduce
@@ -15,49 +15,72 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+#: Rows per batch that leave a task, and keys that the task-side combiner holds at a time.
+BATCH_ROWS = 10_000
+COMBINED_KEYS = 100_000
+
+
+def _batches(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    arrow = to_arrow_schema(schema)
+    rows = iter(rows)
+    while chunk := list(islice(rows, BATCH_ROWS)):
+        columns = [pa.array(column, field.type) for column, field in zip(zip(*chunk), arrow)]
+        yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+
 
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: StructType | str) -> DataFrame:
-    """Apply ``fn`` to every row (as a dict) and emit the tuples it yields."""
+    """Apply ``fn`` to every row (as a dict; NULL is ``None``, integers stay
+    exact) and emit the tuples it yields."""
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    names = out_schema.fieldNames()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [out for rec in batch.to_dict("records") for out in fn(rec)]
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _batches((out for batch in batches for row in batch.to_pylist() for out in fn(row)), out_schema)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
 
 
 def reduce_by_key(
     df: DataFrame, key: str, value: str, fn: Callable, schema: StructType | str, partitions: int | None = None
 ) -> DataFrame:
     """Fold ``value`` per ``key`` with the associative ``fn(a, b)``: combine
-    within each task, hash-partition the partial results by key, then fold
-    each partition in one pass. A hot key reaches the second step as at most
-    one partial value per input partition."""
+    within each task, in a table of bounded size, then partition and sort the
+    partial results by key and fold neighbours. NULL keys are one group. A hot
+    key reaches the second step as a few partial values per input partition."""
     out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     key_name, value_name = out_schema.fieldNames()[:2]
 
-    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
+    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for k, v in zip(batch[key_name].tolist(), batch[value_name].tolist()):
-                acc[k] = fn(acc[k], v) if k in acc else v
-        if acc:
-            yield pd.DataFrame({key_name: list(acc.keys()), value_name: list(acc.values())})
+            yield from zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+
+    def combined(pairs: Iterator[tuple]) -> Iterator[tuple]:
+        acc: dict = {}
+        for k, v in pairs:
+            acc[k] = fn(acc[k], v) if k in acc else v
+            if len(acc) >= COMBINED_KEYS:
+                yield from acc.items()
+                acc = {}
+        yield from acc.items()
+
+    def folded(pairs: Iterator[tuple]) -> Iterator[tuple]:
+        for k, group in groupby(pairs, key=itemgetter(0)):
+            yield k, reduce(fn, (v for _, v in group))
 
     pairs = df.select(F.col(key).alias(key_name), F.col(value).alias(value_name))
-    partial = pairs.mapInPandas(combine, out_schema)
+    partial = pairs.mapInArrow(lambda batches: _batches(combined(pairs_of(batches)), out_schema), out_schema)
     by_key = partial.repartition(partitions, key_name) if partitions else partial.repartition(key_name)
-    return by_key.mapInPandas(combine, out_schema)
+    ordered = by_key.sortWithinPartitions(key_name)
+    return ordered.mapInArrow(lambda batches: _batches(folded(pairs_of(batches)), out_schema), out_schema)
 
 
 # Rows exchanged with the commands: tab-separated fields, one line per row.

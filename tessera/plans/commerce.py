@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.scalars import EXACT_SUM_TYPE, exact_avg, exact_sum
+from tessera.functions.scalars import exact_avg, exact_sum
 from tessera.operators.relational import group_collect
 
 
@@ -35,7 +35,7 @@ def inventory_value(products: DataFrame) -> DataFrame:
     return (
         products.where(F.col("stock") > 0)
         .groupBy("category")
-        .agg(exact_sum(F.col("price").cast(EXACT_SUM_TYPE) * F.col("stock")).alias("total_value"), exact_avg("price").alias("avg_price"))
+        .agg(exact_sum("price", times="stock").alias("total_value"), exact_avg("price").alias("avg_price"))
         .orderBy(F.col("total_value").desc_nulls_last(), "category")
     )
 

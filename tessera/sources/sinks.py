@@ -8,7 +8,7 @@ deletes the input before it is read.
 from __future__ import annotations
 
 import os
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +19,31 @@ from pyspark.sql.types import StructType
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _normalize(path: str) -> str:
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return "file://" + os.path.abspath(parsed.path or path)
-    return f"{parsed.scheme}://{parsed.netloc}{os.path.normpath(parsed.path)}"
+def _place(url: str) -> tuple[str, str]:
+    """Storage and decoded path of a qualified URL."""
+    parsed = urlparse(url)
+    return f"{parsed.scheme}://{parsed.netloc}", unquote(parsed.path).rstrip("/")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a URL of the storage that Spark would use for it, so that a path
+    without a scheme is looked for on the default file system."""
+    jvm, context = spark._jvm, spark.sparkContext
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    conf = context._jsc.hadoopConfiguration()
+    default = jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(conf)
+    root = jvm.org.apache.hadoop.fs.Path("file:///" + os.getcwd() if default.getScheme() == "file" else "/user")
+    return target.makeQualified(default, root).toUri().toString()
 
 
 def check_disjoint(path: str, *inputs: DataFrame) -> None:
     """Raise ``ValueError`` when ``path`` equals, contains or lies inside any
     file read by ``inputs``."""
-    target = _normalize(path).rstrip("/")
     for df in inputs:
+        store, target = _place(qualified(df.sparkSession, path))
         for source in df.inputFiles():
-            src = _normalize(source).rstrip("/")
-            if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
+            source_store, file = _place(source)
+            if store == source_store and (f"{file}/".startswith(f"{target}/") or target.startswith(f"{file}/")):
                 raise ValueError(f"output path {path!r} overlaps input file {source!r}")
 
 
@@ -51,9 +61,9 @@ def sink_csv(df: DataFrame, path: str, header: bool = False) -> str:
 
 
 def sink_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Replace the Parquet folder at ``path`` with ``df``, optionally partitioned."""
+    """Replace the whole Parquet folder at ``path`` with ``df``, optionally partitioned."""
     check_disjoint(path, df)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

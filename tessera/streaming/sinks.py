@@ -34,22 +34,6 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-SPARK_DEFAULT_SHUFFLE_PARTITIONS = "200"
-
-
-def state_partitions(spark: SparkSession) -> int | None:
-    """Partition count for the state of a new stateful stream: ``None`` (keep
-    the session's) when ``spark.sql.shuffle.partitions`` was configured,
-    otherwise one per core of the cluster. A stream keeps the count of its first
-    start in its checkpoint, so this only matters for new streams."""
-    try:
-        context = spark.sparkContext
-    except Exception:
-        return None
-    configured = context.getConf().contains(SHUFFLE_PARTITIONS)
-    if configured or spark.conf.get(SHUFFLE_PARTITIONS) != SPARK_DEFAULT_SHUFFLE_PARTITIONS:
-        return None
-    return context.defaultParallelism
 
 
 def _run(writer, trigger: dict | None, wait: bool, spark: SparkSession | None = None, partitions: int | None = None) -> StreamingQuery:
@@ -73,11 +57,10 @@ def _run(writer, trigger: dict | None, wait: bool, spark: SparkSession | None =
 
 def append_to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", trigger: dict | None = None, wait: bool = True) -> StreamingQuery:
     """Append every micro-batch to a file folder (exactly once through the
-    file sink's commit log). Stateful inputs, such as watermarked windows, get
-    their state partitions from ``state_partitions``."""
+    file sink's commit log)."""
     spark = df.sparkSession
     writer = df.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint).option("path", path)
-    return _run(writer, trigger, wait, spark, state_partitions(spark) if df.isStreaming else None)
+    return _run(writer, trigger, wait)
 
 
 def _overwrite_batch(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
@@ -98,10 +81,10 @@ def write_changelog(
 ) -> StreamingQuery:
     """Stream an aggregation's emitted rows into ``path/batch=<id>`` folders.
     ``partitions`` sets the state partition count of a new stream (default:
-    ``state_partitions``)."""
+    the session's ``spark.sql.shuffle.partitions``)."""
     spark = agg.sparkSession
     writer = agg.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(_overwrite_batch(path))
-    return _run(writer, trigger, wait, spark, partitions or state_partitions(spark))
+    return _run(writer, trigger, wait, spark, partitions)
 
 
 def _latest_per_key(rows: DataFrame, keys: list[str], ordered: list[str]) -> DataFrame:
@@ -263,11 +246,11 @@ def publish(
             records.writeStream.format("kafka").outputMode(mode).option("topic", topic)
             .option("checkpointLocation", checkpoint).options(**kafka_options)
         )
-        return _run(writer, trigger, wait, records.sparkSession, state_partitions(records.sparkSession))
+        return _run(writer, trigger, wait)
     if folder is None:
         raise ValueError("give kafka.bootstrap.servers or a folder for the topic")
     tagged = records.withColumn("topic", F.lit(topic))
     if mode == "append":
         return append_to_files(tagged, folder, checkpoint, trigger=trigger, wait=wait)
     writer = tagged.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(_overwrite_batch(folder))
-    return _run(writer, trigger, wait, records.sparkSession, state_partitions(records.sparkSession))
+    return _run(writer, trigger, wait)

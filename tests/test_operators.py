@@ -199,3 +199,48 @@ def test_checkpoint_root_reads_the_session_setting(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.startswith(root + "/")
+
+
+def test_user_functions_see_exact_values(spark):
+    """NULL integers arrive as None and large integers unrounded."""
+    big = 2**53 + 1
+    df = spark.createDataFrame([(None, 1), (None, 2), (big, 3), (big - 1, 4), (None, None)], "k bigint, v bigint")
+    seen = custom.flat_map(df, lambda row: [(row["k"], row["v"])], "k bigint, v bigint").collect()
+    assert sorted(map(str, map(tuple, seen))) == sorted(map(str, map(tuple, df.collect())))
+    summed = custom.reduce_by_key(df.where("v IS NOT NULL").repartition(4), "k", "v", lambda a, b: a + b, "k bigint, v bigint")
+    assert {(r.k, r.v) for r in summed.collect()} == {(None, 3), (big, 3), (big - 1, 4)}
+
+
+def test_combiner_of_bounded_size_gives_the_same_sums(spark, monkeypatch):
+    monkeypatch.setattr(custom, "COMBINED_KEYS", 3)
+    df = spark.range(200).selectExpr("id % 10 AS k", "id AS v")
+    summed = custom.reduce_by_key(df, "k", "v", lambda a, b: a + b, "k bigint, v bigint")
+    assert {r.k: r.v for r in summed.collect()} == {k: sum(range(k, 200, 10)) for k in range(10)}
+
+
+@pytest.mark.parametrize("folder", ["with space", "été", "plain"])
+def test_writers_refuse_their_input_folder(spark, scratch_dir, folder):
+    source = f"{scratch_dir}/{folder}/t"
+    sinks.sink_parquet(spark.range(3), source)
+    back = spark.read.parquet(source)
+    for target in (source, f"{scratch_dir}/{folder}", scratch_dir, f"file:{source}"):
+        with pytest.raises(ValueError, match="overlaps"):
+            sinks.sink_csv(back, target)
+    sinks.sink_csv(back, f"{source}-copy")
+    assert back.count() == 3
+
+
+def test_paths_without_a_scheme_are_on_the_default_storage(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    try:
+        conf.set("fs.defaultFS", "hdfs://names:8020")
+        assert sinks.qualified(spark, "/data/a b") == "hdfs://names:8020/data/a%20b"
+    finally:
+        conf.set("fs.defaultFS", before or "file:///")
+
+
+def test_replacing_a_partitioned_table_leaves_no_old_partition(spark, scratch_dir):
+    for k in (1, 2):
+        sinks.sink_parquet(spark.range(2).selectExpr("id", f"{k} AS k"), f"{scratch_dir}/p", partition_by=["k"])
+    assert {r.k for r in spark.read.parquet(f"{scratch_dir}/p").collect()} == {2}

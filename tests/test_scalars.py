@@ -3,6 +3,7 @@ table that includes NULLs and awkward values."""
 
 from datetime import date, datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 
@@ -40,9 +41,27 @@ def test_case_and_casts(spark):
     assert [tuple(r) for r in rows] == [("other", 12, None, "3.14"), ("big", None, "5", "2.00")]
 
 
-def test_exact_sums_ignore_non_finite_values(spark):
+@pytest.mark.parametrize(
+    ("values", "total"),
+    [
+        ([0.1, 0.2, None], 0.3),
+        ([float("inf"), 2.0], float("inf")),
+        ([1e33, 1.0], 1e33),
+        ([0.00000049, 0.0], 0.00000049),
+        ([None, None], None),
+    ],
+)
+def test_sums_leave_no_value_out(spark, values, total):
     from tessera.functions.scalars import exact_avg, exact_sum
 
-    df = spark.createDataFrame([(0.1,), (0.2,), (float("nan"),), (float("inf"),), (None,)], "x double")
+    df = spark.createDataFrame([(v,) for v in values], "x double")
     row = df.agg(exact_sum("x").alias("s"), exact_avg("x").alias("a")).first()
-    assert row.s == 0.3 and abs(row.a - 0.15) < 1e-15
+    known = [v for v in values if v is not None]
+    assert row.s == total and row.a == (total / len(known) if known else None)
+
+
+def test_sum_with_nan_is_nan(spark):
+    from tessera.functions.scalars import exact_sum
+
+    df = spark.createDataFrame([(float("nan"),), (1.0,)], "x double")
+    assert df.agg(exact_sum("x").alias("s")).first().s != 1.0

@@ -207,18 +207,6 @@ def test_table_stored_as_folder_streams(spark, root_odd, scratch_dir):
     assert_same(spark.read.parquet(data), root_odd, jobs.STREAM_LINES_SQL)
 
 
-def test_state_partitions_follow_explicit_setting(spark):
-    from tessera.streaming.sinks import state_partitions
-
-    assert state_partitions(spark) is None
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        spark.conf.set("spark.sql.shuffle.partitions", "200")
-        assert state_partitions(spark) is None
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-
-
 def test_changelog_values_never_exceed_final_counts(spark, root_odd, scratch_dir):
     from pyspark.sql import functions as F
 
