@@ -29,17 +29,17 @@ MOST_REPEATED_PERCENT = 50
 #: measure: (expression over the counts, least, most); None is no bound.
 RULES: dict[str, tuple[str, float | None, float | None]] = {
     "words": ("n_words", 50, None),
-    "mean_word_length": ("word_chars / n_words", 2, 15),
-    "symbols_per_char": ("n_symbols / word_chars", None, 0.04),
-    "marks_per_word": ("n_marks / n_words", None, 0.5),
-    "stop_word_share": ("n_stop_words / n_words", 0.02, None),
-    "duplicate_line_share": ("n_dup_lines / n_lines", None, 0.5),
-    "repeated_word_share": ("n_repeat_words / n_words", None, 0.5),
+    "mean_word_length": ("try_divide(word_chars, n_words)", 2, 15),
+    "symbols_per_char": ("try_divide(n_symbols, word_chars)", None, 0.04),
+    "marks_per_word": ("try_divide(n_marks, n_words)", None, 0.5),
+    "stop_word_share": ("try_divide(n_stop_words, n_words)", 0.02, None),
+    "duplicate_line_share": ("try_divide(n_dup_lines, n_lines)", None, 0.5),
+    "repeated_word_share": ("try_divide(n_repeat_words, n_words)", None, 0.5),
 }
 
 
 def passes(rules: dict[str, tuple[str, float | None, float | None]]) -> Column:
-    """True where every rule's measure lies in its range."""
+    """True where every rule's measure lies in its range; a measure without a value does not."""
     tests = []
     for measure, least, most in rules.values():
         if least is not None:

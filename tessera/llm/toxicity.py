@@ -151,7 +151,8 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample: int = LEARNED_DOCU
     for entry, bad, good in judged.select("entry", "toxic", "clean").collect():
         precision = (bad + 0.5) / (bad + good + 0.5)
         if precision >= PRECISION:
-            weights[entry] = precision
+            # An entry seen in few documents is weak evidence alone.
+            weights[entry] = (bad + 0.5) / (bad + good + 2.5)
         else:
             weights.pop(entry, None)
     return weights
