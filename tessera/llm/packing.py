@@ -32,12 +32,12 @@ from pyspark.sql import functions as F
 
 from tessera.llm.word_arrays import slices
 
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 2_000_000
 CLASSES = 64
 DEPTH = 5
 MIN_PIECE = 16
 #: Distinct words whose ids a worker keeps; the memo starts afresh beyond it.
-MEMO_WORDS = 300_000
+MEMO_WORDS = 200_000
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -211,7 +211,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
             first += max(p[3] for p in pieces) + 1
 
         for batch in batches:
-            for start, n, texts in slices(batch.column(1), 4_000_000):
+            for start, n, texts in slices(batch.column(1), 1_000_000):
                 new = words.of(texts, end_id)
                 doc_ids += batch.column(0).slice(start, n).to_pylist()
                 ids += new

@@ -152,7 +152,7 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample: int = LEARNED_DOCU
         precision = (bad + 0.5) / (bad + good + 0.5)
         if precision >= PRECISION:
             # An entry seen in few documents is weak evidence alone.
-            weights[entry] = (bad + 0.5) / (bad + good + 2.5)
+            weights[entry] = (bad + 0.5) / (bad + good + 1.5)
         else:
             weights.pop(entry, None)
     return weights
@@ -163,11 +163,12 @@ def toxicity(weights: dict[str, float], text: str = "text") -> Column:
     text is read whole."""
     cache: dict[str, Callable[[str], float]] = {}
 
-    @F.pandas_udf("double")
-    def scores(texts: pd.Series) -> pd.Series:
+    # Arrow hands texts over one at a time, so a batch of long texts is never copied whole.
+    @F.arrow_udf("double")
+    def scores(texts: pa.Array) -> pa.Array:
         if not cache:
             cache["score"] = scorer(weights)
-        return texts.fillna("").map(cache["score"])
+        return pa.array([cache["score"](text.as_py() or "") for text in texts], pa.float64())
 
     return F.coalesce(scores(F.col(text)), F.lit(0.0))
 

@@ -28,7 +28,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(column: pa.Array, max_bytes: int = 1_000_000) -> Iterator[tuple[int, int, pa.Array]]:
+def slices(column: pa.Array, max_bytes: int = 256_000) -> Iterator[tuple[int, int, pa.Array]]:
     """``(start, length, texts)`` of runs of rows with at most ``max_bytes`` of text each,
     or a single row where one text is longer; ``texts`` is ``plain``."""
     sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
