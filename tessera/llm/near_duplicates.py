@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import broadcast_if_small, materialized
+from tessera.llm.storage import broadcast_if_small, in_small_batches, materialized
 from tessera.llm.word_arrays import mixed, plain, shingle_hashes, slices, word_hashes
 from tessera.operators.graph import connected_components
 
@@ -87,7 +87,7 @@ def signatures(docs: DataFrame, prefix: int) -> DataFrame:
                 )
 
     schema = "doc_id bigint, words bigint, digest bigint, digest2 bigint, nodes array<bigint>"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(signed, schema)
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(signed, schema)
 
 
 def verify(group: pd.DataFrame, threshold: float) -> pd.DataFrame:

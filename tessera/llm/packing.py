@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import in_small_batches
 from tessera.llm.word_arrays import slices
 
 CHUNK_TOKENS = 2_000_000
@@ -222,7 +223,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
         if ids:
             yield from flush()
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(packed, PIECES)
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(packed, PIECES)
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:

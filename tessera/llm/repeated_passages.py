@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import broadcast_if_small, materialized
+from tessera.llm.storage import broadcast_if_small, in_small_batches, materialized
 from tessera.llm.word_arrays import mixed, plain, shingle_hashes, slices, word_hashes
 
 RUN = 5
@@ -204,7 +204,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     Passages have at least ``min_words`` words on both sides. Null and empty texts and
     rows without an id take no part; of rows that share an id, one text counts; an empty
     table gives no rows."""
-    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
+    texts = in_small_batches(docs).where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
     keys = materialized(key_table(texts), "repeated-passages")
     first = keys.groupBy("key").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"))
     pairs = materialized(

@@ -1,4 +1,4 @@
-"""Intermediate tables of multi-pass operators, kept in the shared checkpoint folder."""
+"""Intermediate tables of multi-pass operators, and how their rows reach memory."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import run_folder
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def materialized(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read
@@ -16,6 +18,16 @@ def materialized(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(df: DataFrame, size: str = "4m") -> DataFrame:
+    """``df``, after telling its session to hand Python workers at most ``size`` of rows
+    at a time. Executor and worker each hold whole batches, and Spark's 64 MB of texts
+    would take several times that. A limit that the session already has stays."""
+    conf = df.sparkSession.conf
+    if BATCH_BYTES not in conf.getAll:
+        conf.set(BATCH_BYTES, size)
+    return df
+
+
 def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
     """``df``, a narrow table, marked for broadcast if it has at most ``rows`` rows, so
     that texts joined to it stay where they are. Beyond that both sides are shuffled."""

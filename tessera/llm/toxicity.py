@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import in_small_batches
 from tessera.llm.word_arrays import plain, shingle_hashes, word_hashes
 
 #: Labelled documents that the lexicon is learned from, at most (in expectation).
@@ -131,7 +132,8 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample: int = LEARNED_DOCU
             yield pd.DataFrame({"copy": smallest, "toxic": batch["toxic"], "entries": [sorted(entries_of(t or "")) for t in batch["text"]]})
 
     read = (
-        docs.select(F.col("doc_id").cast("bigint"), "text")
+        in_small_batches(docs)
+        .select(F.col("doc_id").cast("bigint"), "text")
         .join(F.broadcast(chosen), "doc_id")
         .select("text", "toxic")
         .mapInPandas(described, "copy bigint, toxic int, entries array<string>")
