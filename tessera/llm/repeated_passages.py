@@ -258,8 +258,10 @@ def without_repeats(docs: DataFrame, min_words: int = 50, similarity: float = 0.
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([without(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)
 
+    # Spark would repeat a deterministic function in the filter and in n_chars, each with workers of its own.
+    cut_once = cut.asNondeterministic()
     joined = docs.join(broadcast_if_small(spans), "doc_id", "left")
-    touched = joined.where("_spans IS NOT NULL").withColumn("text", cut("text", "_spans")).where(F.col("text") != "")
+    touched = joined.where("_spans IS NOT NULL").withColumn("text", cut_once("text", "_spans")).where(F.col("text") != "")
     if "n_chars" in docs.columns:
         touched = touched.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return joined.where("_spans IS NULL").select(*docs.columns).unionByName(touched.select(*docs.columns))
