@@ -117,9 +117,12 @@ def expire_old_transactions(spark: SparkSession, root: str, out: str | None = No
 
 def apply_transfers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply successful transfers to balances; write the rejected transfers
-    (with a reason) and the new balances as new snapshots, never in place."""
-    balances, rejected = plan.apply_transfers(read_table(spark, root, "accounts"), _t(spark, root))
+    (with a reason) and the new balances as new snapshots, never in place. The
+    checked transfers are written first, so both come from one pass over the input."""
+    accounts = read_table(spark, root, "accounts")
     base = out or run_folder(spark, "apply_transfers")
+    sink_parquet(plan.checked_transfers(accounts, _t(spark, root)), f"{base}/checked_transfers")
+    balances, rejected = plan.apply_transfers(accounts, spark.read.parquet(f"{base}/checked_transfers"))
     sink_parquet(rejected, f"{base}/rejected_transfers")
     sink_parquet(balances, f"{base}/balances")
     return spark.read.parquet(f"{base}/balances")

@@ -61,11 +61,21 @@ def sum_text_pairs(df: DataFrame, col: str = "value") -> DataFrame:
 
 def term_index(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``term, <id_col>, tf``: how often each normalized term occurs in each row.
-    Looking a term up is a filter (or semi-join) on ``term``."""
+    Looking a term up is a filter (or semi-join) on ``term``.
+
+    Terms are counted inside their row, so nothing is shuffled: in the sorted tokens, a
+    term's count is its last place less the last place of the term before it."""
+    places = F.transform("terms", lambda term, i: F.struct(term.alias("term"), (i + 1).alias("end")))
+    following = F.slice("terms", F.lit(2), F.size("terms"))
+    last = F.zip_with(places, following, lambda x, term: F.when(term.isNull() | (term != x["term"]), x))
+    ends = F.concat(F.array(F.lit(0)), F.col("last.end"))
+    counted = F.zip_with("last", ends, lambda x, start: F.struct(x["term"].alias("term"), (x["end"] - start).cast("bigint").alias("tf")))
     return (
-        df.select(F.col(id_col), F.explode(tokens(text_col, "normalized")).alias("term"))
-        .groupBy("term", id_col)
-        .agg(F.count(F.lit(1)).alias("tf"))
+        df.select(F.col(id_col), F.sort_array(tokens(text_col, "normalized")).alias("terms"))
+        .select(id_col, F.filter(last, lambda x: x.isNotNull()).alias("last"))
+        .select(id_col, F.inline(counted))
+        .where(F.col("term").isNotNull())
+        .select("term", id_col, "tf")
     )
 
 

@@ -260,9 +260,9 @@ def expire_old_transactions(t: DataFrame, as_of: datetime = RETENTION_AS_OF, ttl
     return expire_rows(t, "ts", ttl, as_of).select(*LISTING)
 
 
-def transfer_plan(accounts: DataFrame, t: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Successful positive transfers, each ``transaction_id`` once, split into
-    (applicable, rejected-with-reason). A transfer naming a NULL or unknown
+def checked_transfers(accounts: DataFrame, t: DataFrame) -> DataFrame:
+    """Successful positive transfers, each ``transaction_id`` once, with the ``reason``
+    to reject them, NULL for those that apply. A transfer naming a NULL or unknown
     sender or receiver is rejected."""
     transfers = (
         t.where((F.col("type") == "Transfer") & (F.col("status") == SUCCESS) & (F.col("amount") > 0))
@@ -281,17 +281,15 @@ def transfer_plan(accounts: DataFrame, t: DataFrame) -> tuple[DataFrame, DataFra
         .when(F.col("__r").isNull(), F.lit("unknown receiver"))
     )
     cols = ["transaction_id", "sender_account_id", "receiver_account_id", "amount"]
-    marked = checked.select(*cols, reason.alias("reason"))
-    return marked.where(F.col("reason").isNull()).drop("reason"), marked.where(F.col("reason").isNotNull())
+    return checked.select(*cols, reason.alias("reason"))
 
 
-def apply_transfers(accounts: DataFrame, t: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new balances, rejected transfers). Each applied transfer becomes a debit
-    leg and a credit leg; legs are summed per account in cents (exact decimal)
-    and added to the stored balance (NULL as 0). The total is conserved."""
-    applied, rejected = transfer_plan(accounts, t)
+def apply_transfers(accounts: DataFrame, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new balances, rejected transfers) from ``checked_transfers``. Each applied
+    transfer becomes a debit leg and a credit leg; legs are summed per account in cents
+    (exact decimal) and added to the stored balance (NULL as 0). The total is conserved."""
     cents = money("amount")
-    legs = applied.select(
+    legs = checked.where(F.col("reason").isNull()).select(
         F.inline(
             F.array(
                 F.struct(F.col("sender_account_id").alias("account_id"), (-cents).alias("delta")),
@@ -304,7 +302,7 @@ def apply_transfers(accounts: DataFrame, t: DataFrame) -> tuple[DataFrame, DataF
         "account_id",
         (F.coalesce(F.col("balance"), F.lit(0.0)) + F.coalesce(F.col("delta").cast("double"), F.lit(0.0))).alias("balance"),
     )
-    return balances, rejected
+    return balances, checked.where(F.col("reason").isNotNull())
 
 
 def account_activity(t: DataFrame, accounts: DataFrame) -> DataFrame:

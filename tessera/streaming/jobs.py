@@ -60,7 +60,20 @@ def batch_word_counts_to(lines: DataFrame, base: str, trigger: dict | None = Non
     folder per batch id; reading sums the partials of an interval that spans
     two triggers."""
     sinks.write_batch_partials(lines, tr.batch_word_counts, f"{base}/batches", f"{base}/checkpoint", trigger)
-    return sinks.merged_partials(lines.sparkSession, f"{base}/batches", ["batch_start", "word"], ["count"])
+    schema = tr.batch_word_counts(lines).schema
+    return sinks.merged_partials(lines.sparkSession, f"{base}/batches", ["batch_start", "word"], ["count"], schema=schema)
+
+
+def interval_word_counts_to(lines: DataFrame, base: str, trigger: dict | None = None) -> DataFrame:
+    """Per-interval word counts with a folder for each 5-second interval, named by its
+    start in Unix seconds. An interval cut by two triggers has a part from each, and
+    reading sums them."""
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return tr.batch_word_counts(batch).withColumn("interval", F.unix_seconds("batch_start"))
+
+    sinks.write_batch_partials(lines, counts, f"{base}/batches", f"{base}/checkpoint", trigger, by="interval")
+    return sinks.merged_partials(lines.sparkSession, f"{base}/batches", ["batch_start", "word"], ["count"], schema=counts(lines).schema)
 
 
 def stream_batch_wordcount(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -68,16 +81,17 @@ def stream_batch_wordcount(spark: SparkSession, root: str, out: str | None = Non
 
 
 def stream_batches_to_folders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Save each non-empty micro-batch's word counts to its own folder, named by
-    batch id (a replayed batch overwrites its folder); returns the union of
-    the folders, merged per (batch_start, word)."""
-    return batch_word_counts_to(_lines(spark, root), _base(spark, "stream_batches_to_folders", out))
+    """Save the word counts of each 5-second interval that has lines to its own folder
+    (a replay overwrites what it wrote); returns the union of the folders, merged
+    per (batch_start, word)."""
+    return interval_word_counts_to(_lines(spark, root), _base(spark, "stream_batches_to_folders", out))
 
 
 def stream_word_length_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     base = _base(spark, "stream_word_length_stats", out)
-    sinks.write_batch_partials(_lines(spark, root), tr.batch_length_moments, f"{base}/batches", f"{base}/checkpoint")
-    return tr.length_stats_from_moments(spark.read.parquet(f"{base}/batches"))
+    lines = _lines(spark, root)
+    sinks.write_batch_partials(lines, tr.batch_length_moments, f"{base}/batches", f"{base}/checkpoint")
+    return tr.length_stats_from_moments(sinks.read_partials(spark, f"{base}/batches", tr.batch_length_moments(lines).schema))
 
 
 def _cumulative(spark: SparkSession, agg: DataFrame, keys: list[str], base: str, mode: str = "update", trigger: dict | None = None) -> DataFrame:

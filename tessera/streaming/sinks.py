@@ -27,6 +27,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tessera.sources.sinks import path_exists
 
@@ -124,25 +125,46 @@ def compact_changelog(spark: SparkSession, path: str, keys: list[str], snapshots
 
 
 def write_batch_partials(
-    lines: DataFrame, partial: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, trigger: dict | None = None, wait: bool = True
+    lines: DataFrame,
+    partial: Callable[[DataFrame], DataFrame],
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    wait: bool = True,
+    by: str | None = None,
 ) -> StreamingQuery:
     """Apply ``partial`` to each micro-batch and save its result to its own
-    ``path/batch=<id>`` folder; empty batches write nothing."""
+    ``path/batch=<id>`` folder; empty batches write nothing. With ``by``, every value
+    of that column gets a folder with the batches' parts in it, ``path/<by>=<value>/batch=<id>``.
+    A replayed batch replaces what it wrote before and nothing else."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        partial(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        if by is None:
+            partial(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            return
+        parts = partial(batch).withColumn("batch", F.lit(batch_id)).repartition(by)
+        writer = parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(by, "batch").parquet(path)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _run(writer, trigger, wait)
 
 
-def merged_partials(spark: SparkSession, path: str, keys: list[str], sums: list[str], snapshots: str | None = None) -> DataFrame:
-    """Sum the ``sums`` columns of every batch folder per key. With
+def read_partials(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of every batch folder; none, with ``schema``, if no batch wrote any."""
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def merged_partials(
+    spark: SparkSession, path: str, keys: list[str], sums: list[str], snapshots: str | None = None, schema: StructType | None = None
+) -> DataFrame:
+    """Sum the ``sums`` columns of every batch folder per key. With ``schema``, that
+    of the partial results, a stream that wrote nothing gives no rows. With
     ``snapshots`` (written by ``compact_partials``), reading starts from the
     newest snapshot and adds only the batches after it."""
-    parts = spark.read.parquet(path)
+    parts = spark.read.parquet(path) if schema is None else read_partials(spark, path, schema)
     if snapshots is not None and path_exists(spark, snapshots):
         snaps = spark.read.parquet(snapshots)
         through = snaps.agg(F.max("through")).scalar()

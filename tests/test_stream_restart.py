@@ -75,6 +75,23 @@ def test_batch_counts_across_triggers(spark, staged, root_odd):
     assert_same(result, root_odd, jobs.STREAM_BATCH_WORDCOUNT_SQL)
 
 
+def test_each_interval_has_a_folder(spark, staged, root_odd):
+    src, _, base = staged
+    jobs.interval_word_counts_to(_source(spark, src), base + "/out")
+    _release(staged)
+    result = jobs.interval_word_counts_to(_source(spark, src), base + "/out")
+    folders = [d for d in os.listdir(base + "/out/batches") if d.startswith("interval=")]
+    assert len(folders) == result.select("batch_start").distinct().count()
+    assert_same(result, root_odd, jobs.STREAM_BATCH_WORDCOUNT_SQL)
+
+
+@pytest.mark.parametrize("job", [jobs.stream_batch_wordcount, jobs.stream_batches_to_folders, jobs.stream_word_length_stats])
+def test_empty_stream_gives_no_rows(spark, root_odd, scratch_dir, job):
+    table = pq.read_table(os.path.join(root_odd, "stream_lines.parquet"))
+    pq.write_table(table.slice(0, 0), os.path.join(scratch_dir, "stream_lines.parquet"))
+    assert job(spark, str(scratch_dir), os.path.join(scratch_dir, "out")).collect() == []
+
+
 def test_sessions_across_restart(spark, staged, root_odd):
     src, _, base = staged
     jobs.word_sessions_to(_source(spark, src), base + "/out")

@@ -2,6 +2,7 @@ import pytest
 
 from tessera.functions.tokenizers import tokens
 from tessera.jobs import text as jobs
+from tessera.operators import text as ops
 from tessera.plans import text as plan
 from tests.oracle import assert_same
 
@@ -87,3 +88,10 @@ def test_written_pairs_keep_unusual_characters(spark, scratch_dir):
     lines.write.parquet(os.path.join(tables, "text_lines.parquet"))
     got = {r.word: r["count"] for r in wordcount_whitespace(spark, tables, out=scratch_dir + "/out").collect()}
     assert got == {"a\u2028b": 2, "c\u0085d": 1}
+
+
+def test_term_index_counts_inside_rows(spark):
+    lines = spark.createDataFrame([(1, "b a B c"), (2, ""), (3, None), (4, "a")], "line_id bigint, value string")
+    index = ops.term_index(lines, "line_id", "value")
+    assert sorted(index.collect()) == [("a", 1, 1), ("a", 4, 1), ("b", 1, 2), ("c", 1, 1)]
+    assert "Exchange" not in index._jdf.queryExecution().executedPlan().toString()

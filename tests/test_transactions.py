@@ -86,6 +86,6 @@ def test_transfer_rejections_have_reasons(spark):
         ],
         "transaction_id string, sender_account_id string, receiver_account_id string, amount double, type string, status string",
     )
-    balances, rejected = plan.apply_transfers(accounts, tx)
+    balances, rejected = plan.apply_transfers(accounts, plan.checked_transfers(accounts, tx))
     assert {r.account_id: r.balance for r in balances.collect()} == {"A": 5.0, "B": 5.0}
     assert {(r.transaction_id, r.reason) for r in rejected.collect()} == {("T2", "unknown receiver"), ("T3", "missing sender")}
