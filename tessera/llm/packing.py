@@ -23,9 +23,11 @@ import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,50 +36,83 @@ from tessera.llm.storage import in_small_batches
 from tessera.llm.word_arrays import slices
 
 CHUNK_TOKENS = 2_000_000
+#: Text that is tokenized at a time, or a single longer one.
+TEXT_BYTES = 2_000_000
 CLASSES = 64
 DEPTH = 5
 MIN_PIECE = 16
-#: Distinct words whose ids a worker keeps; the memo starts afresh beyond it.
-MEMO_WORDS = 200_000
+#: Distinct words whose ids a worker keeps (the memo starts afresh beyond it), and how many are encoded at a time.
+MEMO_WORDS, ENCODED_WORDS = 1_000_000, 10_000
+#: Parts words from the punctuation that ends them, so that the memo needs each word once. The letter left out
+#: turns into two characters in lower case, and the second one stays with the punctuation.
+WORD_END = (r"""([^\PLİ])([.,;:!?'")*#$%&])""", r"\1 \2")
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
-class WordIds(dict):
-    """Ids of white-space separated words by a tokenizer that never joins words
-    across ASCII white space, as little-endian 32-bit integers."""
+class WordIds:
+    """Ids of white-space separated words by a tokenizer that neither joins words
+    across ASCII white space nor letters with the punctuation after them.
 
-    def __init__(self, path: str):
+    The memo is three flat arrays: words, their ids one after another, and the offsets
+    of each word's ids. Its first entry is the end of a text."""
+
+    def __init__(self, path: str, end_id: int):
+        # Spark runs a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MEMO_WORDS:
+        self.end_id = end_id
+        upper, lower = self.tokenizer.encode_batch_fast(["AZ", "az"], add_special_tokens=False)
+        self.folds_case = upper.ids == lower.ids
+        self.clear()
+
+    def clear(self) -> None:
+        self.words = pa.array([None], pa.large_string())
+        self.ids, self.offsets = np.array([self.end_id], "<u4"), np.array([0, 1])
+
+    def places(self, distinct: pa.Array) -> np.ndarray:
+        """Where the memo has each of the ``distinct`` words, after adding new ones."""
+        known = pc.index_in(distinct, value_set=self.words)
+        if len(self.words) + known.null_count > MEMO_WORDS:
             self.clear()
-        self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-    def of(self, column: pa.Array, end_id: int) -> list[np.ndarray]:
-        """The ids of every text of a column, each closed by ``end_id``."""
-        import pyarrow.compute as pc
-
-        words = pc.ascii_split_whitespace(column)
-        counts = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+            known = pa.nulls(len(distinct), pa.int32())
+        new = distinct.filter(known.is_null())
+        found = known.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        found[known.is_null().to_numpy(zero_copy_only=False)] = len(self.words) + np.arange(len(new))
+        for k in range(0, len(new), ENCODED_WORDS):
+            words = new.slice(k, ENCODED_WORDS).to_pylist()
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            self.offsets = np.append(self.offsets, self.offsets[-1] + np.cumsum([len(x) for x in ids]))
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), "<u4"))
+        self.words = pa.concat_arrays([self.words, new])
+        return found
+
+    def of(self, column: pa.Array) -> list[np.ndarray]:
+        """The ids of every text of a column, each closed by the end id."""
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(column, *WORD_END))
+        ends = np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))
         coded = words.flatten().dictionary_encode()
-        distinct = [self[w] if w else b"" for w in coded.dictionary.to_pylist()]
-        distinct.append(np.array([end_id], "<u4").tobytes())
-        ends = np.cumsum(counts)
-        codes = np.insert(coded.indices.to_numpy(zero_copy_only=False), ends, len(distinct) - 1)
-        lengths = np.array([len(x) // 4 for x in distinct])
-        begins = np.cumsum(lengths) - lengths
-        flat = np.frombuffer(b"".join(distinct), "<u4")
-        each = lengths[codes]
+        distinct = coded.dictionary
+        if self.folds_case:
+            letters = pc.and_(pc.string_is_ascii(distinct), pc.utf8_is_alpha(distinct))
+            folded = pc.if_else(letters, pc.ascii_lower(distinct), distinct).dictionary_encode()
+            places = self.places(folded.dictionary)[folded.indices.to_numpy()]
+        else:
+            places = self.places(distinct)
+        placed = np.insert(places[coded.indices.to_numpy()], ends, 0)
+        each = np.diff(self.offsets)[placed]
         stops = np.cumsum(each)
-        ids = flat[np.arange(stops[-1]) + np.repeat(begins[codes] - stops + each, each)]
+        ids = self.ids[np.arange(stops[-1]) + np.repeat(self.offsets[placed] - stops + each, each)]
         return np.split(ids, stops[ends + np.arange(len(ends))][:-1])
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str, end_id: int) -> WordIds:
+    """The memo of this worker process, which outlives a task."""
+    return WordIds(path, end_id)
+
+
 @lru_cache
 def combinations(total: int = CLASSES, depth: int = DEPTH) -> np.ndarray:
     """Every multiset of at most ``depth`` length classes that adds up to ``total``,
@@ -182,12 +217,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
     ``ids`` (little-endian unsigned 32-bit). A null or empty text is its end id
     alone; rows that share an id, or have none, are packed as separate documents.
     An empty table gives no rows. The tokenizer must not join words across ASCII
-    white space, and its file must be readable at that path on every executor."""
+    white space, nor letters with punctuation after them, and its file must be readable at that path on every executor."""
     if window < CLASSES:
         raise ValueError(f"window must be at least {CLASSES}")
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = word_ids(tokenizer, end_id)
         first = TaskContext.get().partitionId() << 40
         doc_ids, ids, tokens = [], [], 0
 
@@ -212,8 +247,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 4096, end_id:
             first += max(p[3] for p in pieces) + 1
 
         for batch in batches:
-            for start, n, texts in slices(batch.column(1), 1_000_000):
-                new = words.of(texts, end_id)
+            for start, n, texts in slices(batch.column(1), TEXT_BYTES):
+                new = words.of(texts)
                 doc_ids += batch.column(0).slice(start, n).to_pylist()
                 ids += new
                 tokens += sum(map(len, new))

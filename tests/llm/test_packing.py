@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -41,12 +42,20 @@ def check_round_trip(rows, pieces, window=4096):
 
 
 def test_round_trip_with_odd_texts(spark):
-    texts = [None, "", " \n ", "Don't stop", "ΑΣ é é  x\u0085y", "a<|endoftext|>b", "word " * 9000, "same", "same"]
+    texts = [None, "", " \n ", "Don't stop", "ΑΣ é é  x\u0085y", "a<|endoftext|>b <|ENDOFTEXT|>.", "İ. H\u0331, IT'S", "word " * 9000, "same", "same"]
     rows = [(i, t, "clash") for i, t in enumerate(texts)]
     pieces = packing.pack_documents(documents(spark, rows).repartition(2), TOKENIZER).collect()
     check_round_trip(rows, pieces)
 
 
+def test_ids_outlast_a_full_memo(monkeypatch):
+    monkeypatch.setattr(packing, "MEMO_WORDS", 4)
+    words, tokenizer = packing.WordIds(TOKENIZER, 2), Tokenizer.from_file(TOKENIZER)
+    for texts in (["one two", "Two, three"], ["four five six seven", ""], ["one"]):
+        found = words.of(pa.array(texts, pa.large_string()))
+        assert [x.tolist() for x in found] == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_little_padding(spark, root_small):
     docs = spark.read.parquet(f"{root_small}/documents.parquet").coalesce(1)
     rows = [(r.doc_id, r.text, None) for r in docs.collect()]
