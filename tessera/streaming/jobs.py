@@ -171,7 +171,8 @@ def word_runs_with_state_to(lines: DataFrame, base: str, trigger: dict | None =
 
     word_rows = tr.words(lines.where(F.col("event_time").isNotNull()), mode="single_space_nonempty", keep=["event_time"])
     runs = keyed_running_counts(word_rows, "word", "event_time")
-    return _cumulative(lines.sparkSession, runs, ["word", "session_start"], base, "update", trigger)
+    latest = _cumulative(lines.sparkSession, runs, ["word", "session_start"], base, "update", trigger)
+    return latest.where("count > 0")
 
 
 def stream_records_to_collection(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

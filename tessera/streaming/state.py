@@ -1,83 +1,75 @@
 """User-defined keyed state: a running count per key that restarts after a
 period without the key, kept with ``applyInPandasWithState``.
 
-Each key's state is its open run (first and last event time, count). Events of
-a key within a micro-batch are processed in event-time order; an event more
-than ``timeout`` after the run's last event closes the run and starts a new
-one. The state's event-time timeout is set to ``last + timeout``, so once the
-watermark passes it the run is emitted a final time and its state dropped:
-state stays bounded by the keys seen within the timeout plus the watermark
-delay. Events older than the watermark may be dropped by Spark; events that are
-late but within it join the open run.
+Each key's state holds its open runs (first and last event time, count). New
+events and open runs are put in event-time order and joined where they are at
+most ``timeout`` apart, so a late event can extend a run at either end, join two
+runs or open one before them. The state's event-time timeout is the first moment
+at which the watermark leaves a run behind; such runs are dropped, so state stays
+bounded by the keys seen within the timeout plus the watermark delay. Events
+older than the watermark may be dropped by Spark.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType, TimestampType
 
-STATE = StructType(
-    [
-        StructField("session_start", TimestampType()),
-        StructField("session_end", TimestampType()),
-        StructField("count", LongType()),
-    ]
-)
+#: Open runs as parallel arrays; times are microseconds since 1970.
+STATE = StructType([StructField(name, ArrayType(LongType())) for name in ("starts", "ends", "counts")])
+
+
+def joined_runs(runs: Iterable[tuple[int, int, int]], gap: int) -> list[tuple[int, int, int]]:
+    """Runs ``(start, end, count)`` after joining those at most ``gap`` apart."""
+    joined: list[tuple[int, int, int]] = []
+    for start, end, count in sorted(runs):
+        if joined and start - joined[-1][1] <= gap:
+            first, last, before = joined.pop()
+            joined.append((first, max(last, end), before + count))
+        else:
+            joined.append((start, end, count))
+    return joined
 
 
 def keyed_running_counts(
     events: DataFrame, key: str, ts: str, timeout_seconds: int = 3600, watermark: str = "2 hours"
 ) -> DataFrame:
-    """``<key>, session_start, session_end, count`` for every run touched in a
+    """``<key>, session_start, session_end, count`` for every run changed in a
     micro-batch (``update`` output): the latest row per (key, session_start)
-    is the run's current count."""
+    is the run's current count. A run that an earlier event gave a new start, or
+    that joined the one before it, is sent once more under its old start with
+    count 0."""
     output = StructType(
         [StructField(key, StringType()), StructField("session_start", TimestampType()),
          StructField("session_end", TimestampType()), StructField("count", LongType())]
     )
-    gap = pd.Timedelta(seconds=timeout_seconds)
+    gap = timeout_seconds * 1_000_000
 
     def step(keys: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (k,) = keys
-        if state.hasTimedOut:
-            start, last, count = state.get
-            state.remove()
-            yield pd.DataFrame({key: [k], "session_start": [start], "session_end": [last], "count": [count]})
-            return
-        times = pd.concat([f[ts] for f in frames]).sort_values().tolist()
-        runs = []
-        if state.exists:
-            start, last, count = state.get
-            start, last = pd.Timestamp(start), pd.Timestamp(last)
-        else:
-            start, last, count = None, None, 0
-        for t in times:
-            if start is None:
-                start, last, count = t, t, 1
-            elif t - last > gap:
-                runs.append((start, last, count))
-                start, last, count = t, t, 1
-            else:
-                last, count = max(last, t), count + 1
-        runs.append((start, last, count))
-        expires_ms = int((last + gap).timestamp() * 1000)
+        known = list(zip(*state.get, strict=True)) if state.exists else []
+        times = [] if state.hasTimedOut else [t.value // 1000 for f in frames for t in f[ts]]
+        runs = joined_runs([*known, *((t, t, 1) for t in times)], gap)
+        # A run stays open while an event at the watermark could still join it.
         watermark_ms = state.getCurrentWatermarkMs()
-        if expires_ms <= watermark_ms:
+        still_open = [r for r in runs if (r[1] + gap) // 1000 + 1 > watermark_ms]
+        if still_open:
+            state.update(tuple(list(x) for x in zip(*still_open, strict=True)))
+            state.setTimeoutTimestamp(min(r[1] for r in still_open) // 1000 + gap // 1000 + 1)
+        elif state.exists:
             state.remove()
-        else:
-            state.update((start.to_pydatetime(), last.to_pydatetime(), count))
-            state.setTimeoutTimestamp(expires_ms)
+        starts = {r[0] for r in runs}
+        changed = [r for r in runs if r not in known] + [(a, b, 0) for a, b, _ in known if a not in starts]
         yield pd.DataFrame(
             {
-                key: [k] * len(runs),
-                "session_start": [r[0] for r in runs],
-                "session_end": [r[1] for r in runs],
-                "count": [r[2] for r in runs],
+                key: [keys[0]] * len(changed),
+                "session_start": pd.to_datetime([r[0] for r in changed], unit="us"),
+                "session_end": pd.to_datetime([r[1] for r in changed], unit="us"),
+                "count": [r[2] for r in changed],
             }
         )
 

@@ -126,41 +126,51 @@ def test_keyed_state_runs_equal_sessions_in_one_batch(spark, root_odd, scratch_d
     assert_same(result, root_odd, jobs.STREAM_WORD_COUNTS_WITH_TIMEOUT_SQL)
 
 
-def test_keyed_state_times_out_across_triggers(spark, scratch_dir):
-    """Three files read one per trigger: the third moves the watermark past the
-    first run of 'a', which must then be closed and a new run started."""
+def keyed_runs(spark, folder, batches, watermark):
+    """The final runs after reading each of ``batches`` in a trigger of its own."""
     from datetime import datetime, timezone
 
     import pyarrow as pa
 
     from tessera.streaming.state import keyed_running_counts
 
-    src = os.path.join(scratch_dir, "events")
+    src = os.path.join(folder, "events")
     os.makedirs(src)
-
-    def at(h, m=0):
-        return datetime(2024, 3, 1, h, m, tzinfo=timezone.utc)
-
-    batches = [
-        [("a", at(8)), ("a", at(8, 30)), ("b", at(8, 10))],
-        [("a", at(9, 20)), ("b", at(11))],
-        [("c", at(14)), ("a", at(14, 5))],
-    ]
     schema = pa.schema([("word", pa.string()), ("event_time", pa.timestamp("us", tz="UTC"))])
     for i, rows in enumerate(batches):
-        table = pa.table({"word": [r[0] for r in rows], "event_time": [r[1] for r in rows]}, schema=schema)
+        times = [datetime(2024, 3, 1, *r[1:], tzinfo=timezone.utc) for r in rows]
         path = os.path.join(src, f"part-{i}.parquet")
-        pq.write_table(table, path)
+        pq.write_table(pa.table({"word": [r[0] for r in rows], "event_time": times}, schema=schema), path)
         os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
     events = stream_files(spark, src, "word string, event_time timestamp", max_files_per_trigger=1)
-    runs = keyed_running_counts(events, "word", "event_time", timeout_seconds=3600, watermark="1 hour")
-    result = jobs._cumulative(spark, runs, ["word", "session_start"], scratch_dir + "/out")
-    got = {(r.word, r.session_start.hour, r.session_start.minute): (r["count"], r.session_end.hour, r.session_end.minute) for r in result.collect()}
-    assert got[("a", 8, 0)] == (3, 9, 20)
-    assert got[("a", 14, 5)] == (1, 14, 5)
-    assert got[("b", 8, 10)] == (1, 8, 10)
-    assert got[("b", 11, 0)] == (1, 11, 0)
-    assert got[("c", 14, 0)] == (1, 14, 0)
+    runs = keyed_running_counts(events, "word", "event_time", timeout_seconds=3600, watermark=watermark)
+    result = jobs._cumulative(spark, runs, ["word", "session_start"], folder + "/out").where("count > 0")
+    return {
+        (r.word, f"{r.session_start:%H:%M}", f"{r.session_end:%H:%M}", r["count"]) for r in result.collect()
+    }
+
+
+def test_keyed_state_times_out_across_triggers(spark, scratch_dir):
+    """The third trigger moves the watermark past the first run of 'a', which must
+    then be closed and a new run started."""
+    batches = [[("a", 8), ("a", 8, 30), ("b", 8, 10)], [("a", 9, 20), ("b", 11)], [("c", 14), ("a", 14, 5)]]
+    assert keyed_runs(spark, scratch_dir, batches, "1 hour") == {
+        ("a", "08:00", "09:20", 3),
+        ("a", "14:05", "14:05", 1),
+        ("b", "08:10", "08:10", 1),
+        ("b", "11:00", "11:00", 1),
+        ("c", "14:00", "14:00", 1),
+    }
+
+
+def test_keyed_state_takes_late_events_in_any_order(spark, scratch_dir):
+    """Late events open a run before the others, extend one backwards and join two."""
+    batches = [[("a", 12), ("b", 12)], [("a", 11, 30), ("b", 10, 30)], [("a", 10, 5), ("b", 11, 15)]]
+    assert keyed_runs(spark, scratch_dir, batches, "3 hours") == {
+        ("a", "10:05", "10:05", 1),
+        ("a", "11:30", "12:00", 2),
+        ("b", "10:30", "12:00", 3),
+    }
 
 
 def test_text_folder_lines_are_stamped_and_tokenized(spark, scratch_dir):
