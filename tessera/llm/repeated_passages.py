@@ -6,10 +6,14 @@
    which 50 shared words always contain and a common short line does not.
 2. Each key is joined to the first document that has it (the smallest id). A passage
    found in ``n`` documents gives ``n - 1`` rows per key, not all pairs.
-3. The keys that two such documents share are chained: a Fenwick tree over the positions in
+3. That document may hold no more than a short quote around the key. So every stretch of
+   as many words as a passage needs is joined to its first document as well, which surely
+   has all of it. Only stretches whose anchor, their five-word run with the smallest hash,
+   is in several documents can repeat; the others are left out before the join.
+4. The keys that two such documents share are chained: a Fenwick tree over the positions in
    the earlier document finds the best predecessor of each match, both positions
    rising, with a cost for every word skipped.
-4. Chains are aligned word by word between and around their seeds. Passages with
+5. Chains are aligned word by word between and around their seeds. Passages with
    enough words and enough of them equal are returned.
 """
 
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import broadcast_if_small, in_small_batches, materialized
-from tessera.llm.word_arrays import mixed, plain, shingle_hashes, slices, word_hashes
+from tessera.llm.word_arrays import mixed, plain, shingle_hashes, slices, stretch_hashes, word_hashes
 
 RUN = 5
 WINDOW = 16
@@ -97,6 +101,61 @@ def key_table(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(keyed, "doc_id bigint, key bigint")
 
 
+def stretches_of(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every stretch of ``size`` words inside one text: the text's number, the hash and the anchor."""
+    run, width = min(RUN, size), 1
+    anchors = stretch_hashes(words, run)
+    while width < size - run + 1:
+        step = min(width, size - run + 1 - width)
+        anchors = np.minimum(anchors[:-step], anchors[step:])
+        width += step
+    hashes = stretch_hashes(words, size)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(hashes)]
+    inside = np.arange(len(hashes)) + size <= offsets[1:][text]
+    return text[inside], hashes[inside], anchors[: len(hashes)][inside]
+
+
+def stretch_pairs(texts: DataFrame, size: int) -> DataFrame:
+    """``doc_id, source_doc_id`` of every document and the first ones that have some
+    ``size`` words in a row of it."""
+
+    def once(ids: pa.Array, text: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        order = np.lexsort((keys, text))
+        text, keys = text[order], keys[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(text[new])), pa.array(keys[new].view(np.int64))], names=["doc_id", "key"])
+
+    def anchored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, n, part in slices(batch.column(1)):
+                text, _, anchors = stretches_of(*word_hashes(part), size)
+                changed = np.ones(len(anchors), bool)
+                changed[1:] = (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])
+                yield once(batch.column(0).slice(start, n), text[changed], anchors[changed])
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, n, part in slices(batch.column(1)):
+                text, hashes, anchors = stretches_of(*word_hashes(part), size)
+                shared = batch.column(2).slice(start, n).flatten().to_numpy().view(np.uint64)
+                kept = np.isin(anchors, shared)
+                yield once(batch.column(0).slice(start, n), text[kept], hashes[kept])
+
+    anchors = materialized(texts.mapInArrow(anchored, "doc_id bigint, key bigint"), "repeated-passages")
+    shared = with_first(anchors).groupBy("doc_id").agg(F.collect_set("key").alias("anchors"))
+    shared = materialized(shared, "repeated-passages")
+    candidates = texts.join(broadcast_if_small(shared), "doc_id").select("doc_id", "text", "anchors")
+    stretches = materialized(candidates.mapInArrow(hashed, "doc_id bigint, key bigint"), "repeated-passages")
+    return with_first(stretches).where("doc_id > source_doc_id").select("doc_id", "source_doc_id")
+
+
+def with_first(keys: DataFrame) -> DataFrame:
+    """The rows of ``keys`` (``doc_id, key``) whose key several documents have, with the first of these."""
+    first = keys.groupBy("key").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"))
+    return keys.join(first.where("source_doc_id < last"), "key")
+
+
 def shared_keys(text: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the keys that two texts, given as word hashes, have in common: each
     place in ``text`` with the first one in ``source``."""
@@ -206,14 +265,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     table gives no rows."""
     texts = in_small_batches(docs).where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
     keys = materialized(key_table(texts), "repeated-passages")
-    first = keys.groupBy("key").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"))
-    pairs = materialized(
-        keys.join(first.where("source_doc_id < last"), "key")
-        .where("doc_id > source_doc_id")
-        .select("doc_id", "source_doc_id")
-        .distinct(),
-        "repeated-passages",
-    )
+    by_key = with_first(keys).where("doc_id > source_doc_id").select("doc_id", "source_doc_id")
+    pairs = materialized(by_key.union(stretch_pairs(texts, min_words)).distinct(), "repeated-passages")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

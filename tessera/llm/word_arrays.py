@@ -94,3 +94,12 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[n
     for k in range(size):
         total = total * BASE + (padded[at + k] if not (short <= k).any() else np.where(short > k, padded[at + k], np.uint64(0)))
     return mixed(total), out_offsets
+
+
+def stretch_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every ``size`` words in a row of the whole array, in the same time for any ``size``."""
+    if len(words) < size:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * _powers(BASE, len(words)), out=sums[1:])
+    return mixed((sums[size:] - sums[:-size]) * _powers(BASE_INVERSE, len(words) - size + 1))

@@ -38,6 +38,18 @@ def test_passages_are_found_whole(spark):
     assert all(r.source_doc_id < r.doc_id and r.similarity >= 0.8 for r in found)
 
 
+def test_short_quotes_hide_no_passage(spark):
+    """The first document quotes 49 words of a passage that two later ones share whole."""
+    rng, rows = random.Random(3), []
+    for i in range(0, 120, 3):
+        passage = words(rng, 51)
+        for k, part in enumerate((passage[1:50], passage, passage)):
+            rows.append((i + k, " ".join([*words(rng, 40), *part, *words(rng, 40)])))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    whole = {(r.doc_id, r.source_doc_id) for r in found if (r.start, r.length) == (40, 51)}
+    assert whole == {(i + 2, i + 1) for i in range(0, 120, 3)}
+
+
 def test_one_copy_of_a_passage_stays(spark):
     rows, passage = planted()
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows] + [(90, None, 0), (91, "", 0)], "doc_id bigint, text string, n_chars bigint")
