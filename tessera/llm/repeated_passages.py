@@ -15,6 +15,8 @@
    rising, with a cost for every word skipped.
 5. Chains are aligned word by word between and around their seeds. Passages with
    enough words and enough of them equal are returned.
+6. Stretches that the earlier document has as they are, but no chain reached, are added,
+   wherever in that document they stand.
 """
 
 from __future__ import annotations
@@ -158,14 +160,52 @@ def with_first(keys: DataFrame) -> DataFrame:
 
 def shared_keys(text: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the keys that two texts, given as word hashes, have in common: each
-    place in ``text`` with the first one in ``source``."""
+    place in ``text`` with the first one in ``source`` and, where that has the key again,
+    with those that follow on from the matches before and after it."""
     (keys, at), (source_keys, source_at) = (
         keys_of(*shingle_hashes(words, np.array([0, len(words)]), RUN)) for words in (text, source)
     )
-    known, first = np.unique(source_keys, return_index=True)
+    known, first, times = np.unique(source_keys, return_index=True, return_counts=True)
     place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
     found = known[place] == keys
-    return at[found], source_at[first[place[found]]]
+    at, place = at[found], place[found]
+    matches = [(at, source_at[first[place]])]
+    if len(at) and times[place].max() > 1:
+        by_key = source_at[np.argsort(source_keys, kind="stable")]
+        ends = np.cumsum(times)
+        places = [by_key[ends[k] - times[k] : ends[k]] for k in place.tolist()]
+        after, before = np.zeros((2, len(at)), np.int64)
+        last = -1
+        for k, all_places in enumerate(places):
+            next_one = int(np.searchsorted(all_places, last, side="right"))
+            after[k] = last = int(all_places[next_one % len(all_places)])
+        last = len(source)
+        for k in range(len(places) - 1, -1, -1):
+            before[k] = last = int(places[k][int(np.searchsorted(places[k], last)) - 1])
+        matches += [(at, after), (at, before)]
+    both = np.unique(np.concatenate([np.stack(m, axis=1) for m in matches]), axis=0)
+    return both[:, 0], both[:, 1]
+
+
+def equal_stretches(a: np.ndarray, b: np.ndarray, size: int, covered: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """``(start, source start, length)`` of passages of ``a`` that ``b`` has word for
+    word. Together with the words already ``covered`` they hold every stretch of ``size``
+    words that both have."""
+    here, there = stretch_hashes(a, size), stretch_hashes(b, size)
+    if not len(here) or not len(there):
+        return
+    missing = np.concatenate([[0], np.cumsum(~covered)])
+    at = np.flatnonzero(missing[size:] > missing[:-size])
+    known, first = np.unique(there, return_index=True)
+    place = np.minimum(np.searchsorted(known, here[at]), len(known) - 1)
+    found = known[place] == here[at]
+    at, source = at[found], first[place[found]]
+    k = 0
+    while k < len(at):
+        start, source_start = int(at[k]), int(source[k])
+        length = equal_words(a[start:], b[source_start:])
+        yield start, source_start, length
+        k = int(np.searchsorted(at, start + length - size, side="right"))
 
 
 def chains(at: np.ndarray, source: np.ndarray) -> list[list[int]]:
@@ -260,7 +300,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
 
     Returns ``doc_id, start, length`` (in words), ``source_doc_id, source_start,
     source_length`` and ``similarity``, the equal words as a share of the longer side.
-    Passages have at least ``min_words`` words on both sides. Null and empty texts and
+    Passages have at least ``min_words`` words on both sides; those of one document can
+    overlap, but none lies wholly in words of those before it. Null and empty texts and
     rows without an id take no part; of rows that share an id, one text counts; an empty
     table gives no rows."""
     texts = in_small_batches(docs).where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
@@ -278,16 +319,18 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                 if min(len(a), len(b)) < min_words:
                     continue
                 at, source = shared_keys(a, b)
-                taken: list[tuple[int, int]] = []
+                covered = np.zeros(len(a), bool)
                 for chain in chains(at, source) if len(at) else []:
-                    if any(s <= at[chain[0]] and at[chain[-1]] < e for s, e in taken):
+                    if covered[at[chain[0]] : at[chain[-1]] + RUN].all():
                         continue
                     for start, end, source_start, source_end, same in aligned(a, b, at[chain], source[chain]):
                         share = same / max(end - start, source_end - source_start, 1)
                         enough = min(end - start, source_end - source_start) >= min_words and share >= similarity
-                        if enough and all(end <= s or start >= e for s, e in taken):
-                            taken.append((start, end))
+                        if enough and not covered[start:end].all():
+                            covered[start:end] = True
                             rows.append((ids[k], start, end - start, others[k], source_start, source_end - source_start, share))
+                for start, source_start, length in equal_stretches(a, b, min_words, covered):
+                    rows.append((ids[k], start, length, others[k], source_start, length, 1.0))
             names = [x.split()[0] for x in PASSAGES.split(", ")]
             columns = list(zip(*rows, strict=True)) or [[]] * len(names)
             kinds = [pa.int64()] * 6 + [pa.float64()]

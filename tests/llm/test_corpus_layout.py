@@ -50,6 +50,17 @@ def test_short_quotes_hide_no_passage(spark):
     assert whole == {(i + 2, i + 1) for i in range(0, 120, 3)}
 
 
+def test_passages_that_overlap_are_cut_whole(spark):
+    """The earlier document has a long section twice, the second time with more words after it."""
+    rng = random.Random(4)
+    section, more, own = words(rng, 200), words(rng, 100), words(rng, 30)
+    edited = [w if i % 12 else "edited" for i, w in enumerate(more)]
+    source = " ".join([*section, *words(rng, 2000), *section, *more])
+    rows = [(0, source), (1, " ".join(section + more + own)), (2, " ".join(section + edited[:90] + own)), (3, " ".join(["again"] * 300)), (4, " ".join(["again"] * 400))]
+    kept = {r.doc_id: r.text for r in repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert kept == {0: source, 1: " ".join(own), 2: " ".join(own), 3: rows[3][1]}
+
+
 def test_one_copy_of_a_passage_stays(spark):
     rows, passage = planted()
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows] + [(90, None, 0), (91, "", 0)], "doc_id bigint, text string, n_chars bigint")
