@@ -48,6 +48,26 @@ def test_license_notices(spark):
     assert licenses.license_notices(documents(spark, [])).collect() == []
 
 
+def test_whole_and_enclosed_license_notices(spark):
+    grant = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+    notice = "Licensed under the Apache License, Version 2.0"
+    texts = [
+        f"MIT License\n\nCopyright (c) 2020 The Example Authors\n\n{grant}\n\nThe above copyright notice shall be included.",
+        grant.replace("\n", " "),
+        f"Copyright 2020 The Example Authors. All rights reserved. {notice}. More words of the same line follow here.",
+        f"{notice}. Some words of the text between them, and more of these. Released under the MIT License.",
+    ]
+    rows = licenses.license_notices(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == [(0, "MIT"), (1, "MIT"), (2, "Apache-2.0"), (3, "Apache-2.0"), (3, "MIT")]
+    passages = {(r.doc_id, r.license): r.passage for r in rows}
+    assert passages[0, "MIT"].rstrip(":") == grant.rstrip(":") and passages[2, "Apache-2.0"].rstrip(".") == notice
+
+
 def test_context_changes_a_clause():
     """Invented sentences; the lexicon holds one insult."""
     score = toxicity.scorer({"idiot": 1.0})
