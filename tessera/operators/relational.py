@@ -151,6 +151,23 @@ def join_lookup(
     return joined.withColumn(as_, F.coalesce(F.col(as_), F.array().cast(element)))
 
 
+def lookup(many: DataFrame, one: DataFrame, on: str | list[str], spread: str, how: str = "left", parts: int = 64) -> DataFrame:
+    """``many`` joined to ``one``, which has at most one row per key, where some keys may hold
+    a large share of all rows. Rows of a key with more than one in ``parts`` of them are dealt
+    over ``parts`` tasks by a hash of column ``spread``, and that key's row of ``one`` is
+    copied to each. ``many`` is read three times, so pass a stored table."""
+    keys = _cols(on)
+    limit = many.count() / parts
+    # Fewer than ``parts`` rows, whatever the data are.
+    hot = F.broadcast(many.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit))
+    dealt = many.join(hot, keys, "left").withColumn(
+        "_part", F.when(F.col("_rows").isNull(), 0).otherwise(F.pmod(F.xxhash64(spread), F.lit(parts)))
+    )
+    copies = F.when(F.col("_rows").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(parts - 1)))
+    copied = one.join(hot, keys, "left").withColumn("_part", F.explode(copies.cast("array<bigint>")))
+    return dealt.drop("_rows").join(copied.drop("_rows"), [*keys, "_part"], how).drop("_part")
+
+
 def join_id_array(
     left: DataFrame,
     ids_col: str,

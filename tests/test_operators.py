@@ -244,3 +244,13 @@ def test_replacing_a_partitioned_table_leaves_no_old_partition(spark, scratch_di
     for k in (1, 2):
         sinks.sink_parquet(spark.range(2).selectExpr("id", f"{k} AS k"), f"{scratch_dir}/p", partition_by=["k"])
     assert {r.k for r in spark.read.parquet(f"{scratch_dir}/p").collect()} == {2}
+
+
+def test_lookup_spreads_frequent_keys(spark):
+    """A key with most rows reaches many tasks; every row still meets its match once."""
+    many = spark.range(5000).select(F.when(F.col("id") % 10 > 0, F.lit(7)).otherwise(F.col("id")).alias("k"), "id")
+    one = spark.createDataFrame([(7, "hot"), (10, "ten"), (99, "unused")], "k bigint, name string")
+    joined = rel.lookup(many, one, "k", spread="id")
+    assert joined.columns == ["k", "id", "name"]
+    assert {tuple(r) for r in joined.groupBy("name").count().collect()} == {("hot", 4500), ("ten", 1), (None, 499)}
+    assert rel.lookup(many, one, "k", spread="id", how="inner").count() == 4501
