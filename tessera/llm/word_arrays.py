@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: For ``translated``: A-Z in small letters.
+SMALL_LETTERS = np.where(np.isin(np.arange(256), np.arange(65, 91)), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
@@ -50,6 +52,14 @@ def plain(column: pa.Array) -> pa.Array:
     return column.cast(pa.large_string()).fill_null("")
 
 
+def translated(column: pa.Array, table: np.ndarray) -> pa.Array:
+    """``column`` (from ``plain``) with every byte replaced by ``table``'s entry for it.
+    The table must leave the bytes of other than ASCII characters as they are."""
+    offsets = offsets_of(column)
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    return pa.LargeStringArray.from_buffers(len(column), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(table[data]))
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     if n:
