@@ -8,8 +8,8 @@ each term it shares with the query.
 2. A few documents are scored for every query. The score of the last one that would be
    returned is a threshold that the full search starts from.
 3. Every task indexes the vectors it reads, some thousand documents at a time. A term's
-   posting list is clustered: each document joins the most similar of some representatives.
-   Every such block keeps the largest impact of each term over its documents.
+   posting list is clustered: each document goes to the block of the most similar of some
+   representatives. A block's summary is the largest impact of each term over its documents.
 4. A query adds up its terms in a block's summary. No document of the block can score more,
    so a block is skipped if, and only if, that sum is below the threshold. The documents of
    all others are scored, and the threshold rises. Terms that together cannot reach the
@@ -33,12 +33,13 @@ from tessera.llm.storage import in_small_batches, materialized
 from tessera.llm.word_arrays import SMALL_LETTERS, plain, slices, translated, word_hashes
 
 #: Text of queries that are searched for together, in characters.
-QUERY_CHARS = 20_000_000
+QUERY_CHARS = 1_000_000
 #: Documents that thresholds come from: at least so many and this share of all.
 SEEDS, SEED_SHARE = 2_000, 1 / 256
-#: Postings that a task indexes at a time, and documents of a block on average.
-CHUNK, BLOCK = 4_000_000, 64
-MOST_BLOCKS = 16
+#: Postings that a task indexes at a time, and clusters of their documents.
+CHUNK, CLUSTERS = 4_000_000, 16
+#: Documents of a posting list, and queries that need it, from which on it gets summaries.
+BLOCK, WORTHWHILE = 64, 3
 
 # A term is a run of digits, letters and characters beyond ASCII.
 _BYTES = np.arange(256)
@@ -102,16 +103,8 @@ class Vectors:
         return np.add.reduceat((impacts if weights.ndim == 1 else impacts[:, None]) * weights[self.terms[at]], begins)
 
 
-@dataclass
-class Blocks:
-    """One posting list: documents by block, and a row of largest impacts for each block."""
-
-    members: list[np.ndarray]
-    summaries: Vectors
-
-
 class Index:
-    """Posting lists over ``vectors``, cut into blocks when first asked for."""
+    """Posting lists over ``vectors``, whose documents are clustered by similarity."""
 
     def __init__(self, vectors: Vectors, n_terms: int):
         self.vectors, self.n_terms = vectors, n_terms
@@ -120,57 +113,50 @@ class Index:
         self.lists = np.searchsorted(vectors.terms[order], np.arange(n_terms + 1))
         self.highest = np.zeros(n_terms, np.int64)
         np.maximum.at(self.highest, vectors.terms, vectors.impacts)
-        self.blocks: dict[int, Blocks] = {}
-
-    def clustered(self, rows: np.ndarray) -> np.ndarray:
-        """The block of each of ``rows``: its most similar representative."""
-        n = min(MOST_BLOCKS, -(-len(rows) // BLOCK))
-        if n < 2:
-            return np.zeros(len(rows), np.int64)
-        chosen = rows[np.linspace(0, len(rows) - 1, n).astype(int)]
-        weights = np.zeros((self.n_terms, n), np.float32)
+        self.cluster = self.clusters()
+
+    def clusters(self) -> np.ndarray:
+        """For each document, the most similar of some representatives."""
+        rows = np.arange(len(self.vectors.ids))
+        chosen = rows[:: -(-len(rows) // CLUSTERS)]
+        weights = np.zeros((self.n_terms, len(chosen)), np.float32)
         for k, row in enumerate(chosen):
             at = slice(self.vectors.starts[row], self.vectors.starts[row + 1])
             impacts = self.vectors.impacts[at].astype(np.float32)
             weights[self.vectors.terms[at], k] = impacts / max(np.linalg.norm(impacts), 1)
         return np.concatenate([self.vectors.products(part, weights).argmax(axis=1) for part in np.array_split(rows, -(-len(rows) // 512))])
 
-    def blocks_of(self, term: int) -> Blocks:
-        """The blocks of one term's posting list."""
-        if term not in self.blocks:
+    def blocks(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The block of each document of a posting list, and the blocks' summaries: the largest
+        impact of every term."""
+        known, block = np.unique(self.cluster[rows], return_inverse=True)
+        at, _ = self.vectors.places(rows)
+        entry = np.repeat(block, np.diff(self.vectors.starts)[rows]) * self.n_terms + self.vectors.terms[at]
+        summaries = np.zeros(len(known) * self.n_terms, np.int64)
+        np.maximum.at(summaries, entry, self.vectors.impacts[at])
+        return block, summaries.reshape(len(known), self.n_terms)
+
+    def candidates(self, queries: Queries, thresholds: np.ndarray) -> np.ndarray:
+        """Which documents (columns) may reach the threshold of which query (rows)."""
+        asking: dict[int, list[int]] = {}
+        for q, (terms, times) in enumerate(zip(queries.terms, queries.times, strict=True)):
+            reach = times * self.highest[terms]
+            order = np.argsort(reach)
+            for term in terms[order][(np.cumsum(reach[order]) >= thresholds[q]) & (reach[order] > 0)].tolist():
+                asking.setdefault(term, []).append(q)
+        found = np.zeros((len(queries.ids), len(self.vectors.ids)), bool)
+        for term, asked in asking.items():
             rows = self.documents[self.lists[term] : self.lists[term + 1]]
-            label = self.clustered(rows)
-            rows, label = rows[np.argsort(label, kind="stable")], np.unique(label, return_inverse=True)[1]
-            label.sort()
-            at, _ = self.vectors.places(rows)
-            entry = np.repeat(label, np.diff(self.vectors.starts)[rows]) * self.n_terms + self.vectors.terms[at]
-            order = np.argsort(entry, kind="stable")
-            entry = entry[order]
-            first = np.flatnonzero(np.append(True, entry[1:] != entry[:-1]))
-            summaries = Vectors(
-                ids=np.arange(label[-1] + 1),
-                starts=np.searchsorted(entry[first] // self.n_terms, np.arange(label[-1] + 2)),
-                terms=entry[first] % self.n_terms,
-                impacts=np.maximum.reduceat(self.vectors.impacts[at][order], first),
-            )
-            self.blocks[term] = Blocks(np.split(rows, np.searchsorted(label, summaries.ids[1:])), summaries)
-        return self.blocks[term]
-
-    def candidates(self, terms: np.ndarray, weights: np.ndarray, threshold: int) -> np.ndarray:
-        """All documents that may reach ``threshold``, by the bounds of their blocks."""
-        reach = weights[terms] * self.highest[terms]
-        order = np.argsort(reach)
-        needed = terms[order][(np.cumsum(reach[order]) >= threshold) & (reach[order] > 0)]
-        found = [np.zeros(0, np.int64)]
-        for term in needed.tolist():
-            if self.lists[term + 1] - self.lists[term] <= BLOCK // 2:
-                # As quickly scored as summed up.
-                found.append(self.documents[self.lists[term] : self.lists[term + 1]])
+            if len(asked) < WORTHWHILE or len(rows) < BLOCK:
+                # Its documents are as quickly scored as summed up.
+                for q in asked:
+                    found[q, rows] = True
                 continue
-            blocks = self.blocks_of(term)
-            bounds = blocks.summaries.products(blocks.summaries.ids, weights)
-            found += [blocks.members[k] for k in np.flatnonzero(bounds >= threshold)]
-        return np.unique(np.concatenate(found))
+            block, summaries = self.blocks(rows)
+            for q in asked:
+                bounds = summaries[:, queries.terms[q]] @ queries.times[q]
+                found[q, rows[(bounds >= thresholds[q])[block]]] = True
+        return found
 
 
 def document_terms(docs: DataFrame, queries: Queries) -> DataFrame:
@@ -227,10 +213,10 @@ def best_documents(vectors: DataFrame, queries: Queries, weights: np.ndarray, to
         limits = thresholds.copy()
         wanted = np.zeros(len(queries.vocabulary), np.int64)
         for vectors in chunks(batches):
-            index = Index(vectors, len(wanted)) if indexed else None
+            near = Index(vectors, len(wanted)).candidates(queries, limits) if indexed else None
             for q, (terms, times) in enumerate(zip(queries.terms, queries.times, strict=True)):
                 wanted[terms] = times
-                rows = index.candidates(terms, wanted, int(limits[q])) if index else np.arange(len(vectors.ids))
+                rows = np.arange(len(vectors.ids)) if near is None else np.flatnonzero(near[q])
                 scores = vectors.products(rows, wanted)
                 wanted[terms] = 0
                 kept = (scores > 0) & (scores >= limits[q])

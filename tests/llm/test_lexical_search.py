@@ -53,7 +53,7 @@ def made_up_table(n):
     return docs, [(i, " ".join(rng.choices(words, k=8))) for i in range(25)] + [(90, docs[3][1])]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"CHUNK": 300, "BLOCK": 4, "SEEDS": 30}, {"QUERY_CHARS": 300}])
+@pytest.mark.parametrize("sizes", [{}, {"CHUNK": 300, "BLOCK": 2, "WORTHWHILE": 1, "SEEDS": 30}, {"QUERY_CHARS": 300}])
 def test_matches_brute_force(spark, monkeypatch, sizes):
     """With one index a task, with many small blocks, and with queries searched in parts."""
     for name, size in sizes.items():
