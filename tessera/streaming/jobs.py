@@ -81,10 +81,9 @@ def stream_batch_wordcount(spark: SparkSession, root: str, out: str | None = Non
 
 
 def stream_batches_to_folders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Save each non-empty trigger's word counts to its own folder, named by batch id
-    (a replay overwrites its folder); returns the union of the folders, merged per
-    (batch_start, word). ``interval_word_counts_to`` makes a folder per interval."""
-    return batch_word_counts_to(_lines(spark, root), _base(spark, "stream_batches_to_folders", out))
+    """Save the word counts of each 5-second interval with lines to a folder of its own,
+    named by the interval's start (a replay overwrites it); returns the union of the folders."""
+    return interval_word_counts_to(_lines(spark, root), _base(spark, "stream_batches_to_folders", out))
 
 
 def stream_word_length_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

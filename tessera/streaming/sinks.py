@@ -217,12 +217,15 @@ def fan_out(
     return _run(writer, trigger, wait)
 
 
-def console_sink(rows: int = 20) -> Callable[[DataFrame, int], None]:
-    """Print each micro-batch's first rows, as the console sink does."""
+def console_sink(rows: int | None = None) -> Callable[[DataFrame, int], None]:
+    """Print every row of each micro-batch, or its first ``rows``, one JSON object a line.
+    Rows reach the console partition by partition."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
-        batch.show(rows, truncate=False)
+        shown = batch if rows is None else batch.limit(rows)
+        for row in shown.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(row[0])
 
     return show
 
