@@ -92,14 +92,38 @@ def test_odd_texts_are_not_toxic(spark):
     assert toxicity.without_toxic(docs, labels).count() == len(ODD)
 
 
-def test_classifier_on_labels(spark, root_small):
-    scored = quality_classifier.document_scores(spark, root_small)
-    labelled = scored.join(spark.read.parquet(f"{root_small}/labels.parquet"), "doc_id")
-    assert scored.count() == spark.read.parquet(f"{root_small}/documents.parquet").count()
-    assert labelled.where("predicted = quality").count() >= 0.9 * labelled.count()
-
-
-def test_classifier_needs_both_classes(spark):
-    labels = spark.createDataFrame([(3, 1)], "doc_id bigint, quality int")
-    with pytest.raises(ValueError, match="both classes"):
-        quality_classifier.score_quality(documents(spark, ODD), labels)
+def test_classifier_on_held_out_labels(spark, root_small):
+    """Learned from half of the labels, right on the other half."""
+    docs = spark.read.parquet(f"{root_small}/documents.parquet")
+    labels = spark.read.parquet(f"{root_small}/labels.parquet")
+    scored = quality_classifier.score_quality(docs, labels.where("doc_id % 2 = 0"))
+    held_out = scored.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    assert scored.count() == docs.count()
+    assert held_out.where("predicted = quality").count() >= 0.9 * held_out.count()
+
+
+def test_classifier_learns_from_the_source(spark):
+    """Texts are alike here, so that only the source tells good ones from others."""
+    rows = [(i, "some words of a text", "en", "good" if i % 3 else "poor", i) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, quality int")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(0, 300, 4)], "doc_id bigint, quality int")
+    found = {r.doc_id: r.predicted for r in quality_classifier.score_quality(docs, labels).collect()}
+    assert found == {i: int(i % 3 > 0) for i in range(300)}
+
+
+@pytest.mark.parametrize(("known", "score"), [([], 1 / 2), ([(3, 1)], 2 / 3), ([(3, 0), (4, 0), (5, None), (99, 1)], 1 / 4)])
+def test_classifier_without_both_classes(spark, known, score):
+    """Every document gets the share of good labels, drawn towards one half."""
+    labels = spark.createDataFrame(known, "doc_id bigint, quality int")
+    rows = quality_classifier.score_quality(documents(spark, ODD), labels).collect()
+    assert [r.doc_id for r in sorted(rows)] == list(range(len(ODD)))
+    assert {round(r.score, 6) for r in rows} == {round(score, 6)}
+    assert quality_classifier.score_quality(documents(spark, []), labels).collect() == []
+
+
+def test_classifier_with_few_labels(spark):
+    """One document of each class is enough; nulls and repeated ids have a score too."""
+    docs = spark.createDataFrame([(1, "a b"), (1, None), (None, "x"), (2, "# $ %"), (3, "")], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (2, 0)], "doc_id bigint, quality int")
+    rows = quality_classifier.score_quality(docs, labels).collect()
+    assert len(rows) == 5 and all(0 <= r.score <= 1 for r in rows)
