@@ -9,7 +9,7 @@ Jaccard similarity of at least the threshold; links connect them into components
 3. A class's odd sketch is a bitmap of parities: of each of ``BINS`` parts of the hash range the
    smallest hash flips one bit. The bits in which two sketches differ tell how many of these
    minima differ, the more precisely the more similar the sets are. Pairs that differ too much
-   are dropped before any text is read; the margin is five standard deviations.
+   are dropped before any text is read; the margin is four standard deviations.
 4. All pairs left are verified on their full sets.
 
 In a bucket of many copies nearly everything is linked to its first member, so that pairs
@@ -39,7 +39,7 @@ from tessera.operators.relational import lookup
 RUN = 2
 BANDS, ROWS = 30, 5
 #: Samples of an odd sketch and its bits.
-BINS, BITS = 512, 1024
+BINS, BITS = 4096, 4096
 #: Members of a bucket that one task compares with each other, and partners each offers at first.
 BLOCK, OFFERS = 2_000, 32
 
@@ -62,9 +62,11 @@ def odd_sketches(sets: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray
     part = text * BINS + (sets >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
     sampled = np.append(True, part[1:] != part[:-1])
     bit = (mixed(sets[sampled]) % np.uint64(BITS)).astype(np.int64)
-    flips = np.bincount(text[sampled] * BITS + bit, minlength=n * BITS) % 2
-    sketch = np.packbits(flips.astype(np.uint8).reshape(n, BITS), axis=1).view(np.int64)
-    return np.bincount(text[sampled], minlength=n), sketch
+    flipped, times = np.unique(text[sampled] * BITS + bit, return_counts=True)
+    flipped = flipped[times % 2 == 1]
+    sketch = np.zeros(n * BITS // 64, np.uint64)
+    np.bitwise_or.at(sketch, flipped // 64, np.uint64(1) << (flipped % 64).astype(np.uint64))
+    return np.bincount(text[sampled], minlength=n), sketch.view(np.int64).reshape(n, BITS // 64)
 
 
 def sketched(docs: DataFrame) -> DataFrame:
@@ -111,11 +113,13 @@ def sketched(docs: DataFrame) -> DataFrame:
 def most_bits(sizes: Any, samples: Any, threshold: float, exp: Callable, sqrt: Callable) -> Any:
     """In how many bits the sketches of two sets as similar as ``threshold`` can differ,
     given the sums of their sizes and of their samples, as arrays or as columns."""
-    # Bins that either set fills, and how many of them then have different minima.
-    filled = (1 - exp(sizes / (-BINS * (1 + threshold)))) * BINS
-    differ = samples - filled * (2 * threshold) + sqrt(filled * (threshold * (1 - threshold))) * 10
-    # An odd sketch's number of bits has a variance below a sixteenth of its length.
-    return (1 - exp(differ * (-2 / BITS))) * (BITS / 2) + 5 * (BITS / 16) ** 0.5
+    # Of the runs in either set, those that are the smallest of a bin, and how many of these only one set has.
+    union = sizes / (1 + threshold)
+    filled = (1 - exp(union / -BINS)) * BINS
+    differ = samples - filled * (2 * threshold)
+    # Bins sample the runs without putting them back; bits that are flipped twice add to the variance.
+    variance = (1 - filled / union) * filled * (4 * threshold * (1 - threshold)) + differ * differ * (4.5 / BITS)
+    return (1 - exp((differ + sqrt(variance) * 4) * (-2 / BITS))) * (BITS / 2) + 2
 
 
 def linked(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
