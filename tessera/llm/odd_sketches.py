@@ -115,10 +115,11 @@ def most_bits(sizes: Any, samples: Any, threshold: float, exp: Callable, sqrt: C
     given the sums of their sizes and of their samples, as arrays or as columns."""
     # Of the runs in either set, those that are the smallest of a bin, and how many of these only one set has.
     union = sizes / (1 + threshold)
-    filled = (1 - exp(union / -BINS)) * BINS
+    # Where chance put more runs than usual into one bin, it did so for both sets and for their union.
+    filled = (1 - exp(union / -BINS)) / (1 - exp(sizes / (-2 * BINS))) * samples / 2
     differ = samples - filled * (2 * threshold)
     # Bins sample the runs without putting them back; bits that are flipped twice add to the variance.
-    variance = (1 - filled / union) * filled * (4 * threshold * (1 - threshold)) + differ * differ * (4.5 / BITS)
+    variance = (1 - filled / union) * filled * (4 * threshold * (1 - threshold)) + differ * differ * (4.5 / BITS) + 1
     return (1 - exp((differ + sqrt(variance) * 4) * (-2 / BITS))) * (BITS / 2) + 2
 
 
