@@ -12,12 +12,21 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True) -> DataFrame:
-    """Header CSV. With ``schema`` nothing is inferred; without it types are inferred
+#: Stands for a field that a CSV file leaves out. Spark writes NULL that way, and an empty text as "".
+ABSENT = "\0absent\0"
+
+
+def scan_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, header: bool = True, multi_line: bool = True
+) -> DataFrame:
+    """Header CSV. A field left out is NULL, one with ``""`` an empty text. Values may hold
+    line breaks unless ``multi_line`` is off; large files are then read by many tasks. With ``schema`` nothing is inferred; without it types are inferred
     from the values (one extra pass over the data, so prefer a schema at scale)."""
     reader = (
         spark.read.option("header", header)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
+        .option("nullValue", ABSENT)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType, TimestampType
 
 from tessera.session import run_folder
+from tessera.sources.files import ABSENT
+from tessera.sources.sinks import JSON_TIMESTAMP_FORMAT
 from tessera.sources.tables import STREAM_LINES
 from tessera.streaming import sinks
 from tessera.streaming import transforms as tr
@@ -42,6 +44,14 @@ def ingest_lines(lines: DataFrame, base: str, trigger: dict | None = None) -> st
     return f"{base}/data"
 
 
+def ingest_csv_lines(spark: SparkSession, path: str, base: str) -> DataFrame:
+    """Append the lines of new CSV files under ``path`` to ``base/data`` and return all lines
+    there. Files have a header, times with microseconds, and doubled quotes inside values."""
+    options = {"header": True, "multiLine": True, "escape": '"', "nullValue": ABSENT, "emptyValue": "", "timestampFormat": JSON_TIMESTAMP_FORMAT}
+    data = ingest_lines(stream_files(spark, path, STREAM_LINES, "csv", 1, **options), base)
+    return spark.read.schema(STREAM_LINES).parquet(data)
+
+
 def stream_csv_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     base = _base(spark, "stream_csv_ingest", out)
     data = ingest_lines(_lines(spark, root), base)
