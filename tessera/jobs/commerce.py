@@ -50,3 +50,7 @@ def best_sellers(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_category_region(spark: SparkSession, root: str) -> DataFrame:
     return plan.sales_by_category_region(_s(spark, root), _p(spark, root))
+
+
+def product_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    return plan.product_abc_classes(_s(spark, root))

@@ -66,6 +66,10 @@ def term_index(spark: SparkSession, root: str) -> DataFrame:
     return plan.term_index(_lines(spark, root))
 
 
+def file_keywords(spark: SparkSession, root: str) -> DataFrame:
+    return plan.file_keywords(_lines(spark, root))
+
+
 def _split_words(row: dict):
     for word in row["value"].split():
         yield (word, 1)

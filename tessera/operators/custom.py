@@ -2,9 +2,8 @@
 
 * ``flat_map``: the caller's Python function from one row to zero or more rows,
   run over Arrow batches with ``mapInArrow``.
-* ``reduce_by_key``: the caller's associative reducer, applied first inside
-  every task (the combiner) and then once more per key after the shuffle. A hot
-  key reaches the final step as a few partial values per input partition.
+* ``reduce_by_key``: the caller's associative reducer, run by Spark's ``reduceByKey``
+  inside every task first and then once more per key after the shuffle.
 * ``script_map_reduce``: the caller's mapper and reducer commands over
   tab-separated lines, through Spark SQL's ``TRANSFORM ... USING`` with the
   mapper output clustered by key before the reducer, as a streaming map-reduce
@@ -15,9 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-#: Rows per batch that leave a task, and keys that the task-side combiner holds at a time.
+#: Rows per batch that leave a task.
 BATCH_ROWS = 10_000
-COMBINED_KEYS = 100_000
 
 
 def _batches(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
@@ -52,35 +48,11 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: Struc
 def reduce_by_key(
     df: DataFrame, key: str, value: str, fn: Callable, schema: StructType | str, partitions: int | None = None
 ) -> DataFrame:
-    """Fold ``value`` per ``key`` with the associative ``fn(a, b)``: combine
-    within each task, in a table of bounded size, then partition and sort the
-    partial results by key and fold neighbours. NULL keys are one group. A hot
-    key reaches the second step as a few partial values per input partition."""
-    out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    key_name, value_name = out_schema.fieldNames()[:2]
-
-    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            yield from zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-
-    def combined(pairs: Iterator[tuple]) -> Iterator[tuple]:
-        acc: dict = {}
-        for k, v in pairs:
-            acc[k] = fn(acc[k], v) if k in acc else v
-            if len(acc) >= COMBINED_KEYS:
-                yield from acc.items()
-                acc = {}
-        yield from acc.items()
-
-    def folded(pairs: Iterator[tuple]) -> Iterator[tuple]:
-        for k, group in groupby(pairs, key=itemgetter(0)):
-            yield k, reduce(fn, (v for _, v in group))
-
-    pairs = df.select(F.col(key).alias(key_name), F.col(value).alias(value_name))
-    partial = pairs.mapInArrow(lambda batches: _batches(combined(pairs_of(batches)), out_schema), out_schema)
-    by_key = partial.repartition(partitions, key_name) if partitions else partial.repartition(key_name)
-    ordered = by_key.sortWithinPartitions(key_name)
-    return ordered.mapInArrow(lambda batches: _batches(folded(pairs_of(batches)), out_schema), out_schema)
+    """Fold ``value`` per ``key`` with the associative and commutative ``fn(a, b)``. Spark
+    folds within each task first, so a hot key is shuffled as one partial value per task.
+    NULL keys are one group."""
+    pairs = df.select(key, value).rdd.map(tuple).reduceByKey(fn, partitions)
+    return df.sparkSession.createDataFrame(pairs, schema, verifySchema=False)
 
 
 # Rows exchanged with the commands: tab-separated fields, one line per row.

@@ -81,6 +81,30 @@ def delete_many(df: DataFrame, predicate: Column | None = None) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
+def changes_between(old: DataFrame, new: DataFrame, id_col: str = "_id") -> DataFrame:
+    """One row per document that differs between two versions of a collection with unique
+    ids: its id, ``change`` (``insert``, ``update`` or ``delete``), ``changed`` (the fields
+    that an update touches, in column order) and the new version's fields.
+
+    Two NULLs are equal, also inside arrays. Both versions are shuffled by id once, and
+    only documents that differ go on."""
+    fields = [c for c in new.columns if c != id_col]
+    before = old.select(id_col, F.struct(*fields).alias("_old"))
+    after = new.select(id_col, F.struct(*fields).alias("_new"))
+    both = before.join(after, id_col, "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+    change = F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete").otherwise("update")
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.lit(c)) for c in fields)))
+    return both.withColumn("change", change).select(
+        id_col, "change", F.when(F.col("change") == "update", differing).alias("changed"), *(F.col(f"_new.{c}").alias(c) for c in fields)
+    )
+
+
+def apply_changes(old: DataFrame, changes: DataFrame, id_col: str = "_id") -> DataFrame:
+    """The version of a collection that ``changes_between`` led to from ``old``."""
+    kept = old.join(changes.select(id_col), id_col, "left_anti")
+    return kept.unionByName(changes.where("change <> 'delete'").select(*old.columns))
+
+
 def unwind(df: DataFrame, array_col: str, keep: list[str], pos: str = "pos", element: str = "element") -> DataFrame:
     """One row per array element with its 0-based position; NULL and empty arrays give no rows."""
     return df.select(*keep, F.posexplode(array_col).alias(pos, element))

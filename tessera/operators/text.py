@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalars import lenient_long
 from tessera.functions.tokenizers import is_stop_word, tokens
+from tessera.operators.windows import rank_in_group
 
 
 def explode_tokens(df: DataFrame, col: str, mode: str, keep: list[str] | None = None, name: str = "word") -> DataFrame:
@@ -79,6 +80,21 @@ def term_index(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def distinctive_terms(df: DataFrame, group: str, text_col: str, k: int = 10) -> DataFrame:
+    """The ``k`` normalized terms of every ``group`` with the highest ``score``: occurrences
+    there (``tf``) times the logarithm of all groups over those that have the term (``groups``).
+
+    Terms are counted per group first. One that every group has scores 0 and is left out
+    before the join, so the most frequent words never meet in one task."""
+    counts = explode_tokens(df, text_col, "normalized", [group], "term").groupBy(group, "term").agg(F.count("*").alias("tf"))
+    spread = counts.groupBy("term").agg(F.count("*").alias("groups"))
+    rarer = spread.withColumn("_all", df.agg(F.count_distinct(group)).scalar()).where("groups < _all")
+    score = F.round(F.col("tf") * F.log(F.col("_all") / F.col("groups")), 6)
+    scored = counts.join(rarer, "term").select(group, "term", "tf", "groups", score.alias("score")).where("score > 0")
+    ranked = rank_in_group(scored, group, [F.col("score").desc(), F.col("term").asc()])
+    return ranked.where(F.col("rank") <= k).select(group, "rank", "term", "tf", "groups", "score")
+
+
 def lookup_terms(index: DataFrame, terms: DataFrame, term_col: str = "term") -> DataFrame:
     """Index rows for the given terms (a left-semi join, never a scan per term)."""
     return index.join(terms.select(F.col(term_col).alias("term")), "term", "left_semi")

@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 
 def _cols(names: str | Iterable[str]) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -82,6 +84,32 @@ def longest_run(
     return runs.groupBy(*keys).agg(F.max("__len").alias(name))
 
 
+def ranked_with_sum(df: DataFrame, order: list[Column], value: str) -> DataFrame:
+    """``df`` with ``rank`` (from 1, in ``order``), ``before`` (the sum of ``value`` over the
+    ranks before) and ``total`` (over all rows). ``order`` must not leave ties.
+
+    Rows are cut into slices by range and stored; a slice adds the count and sum of those
+    before it to its own. So no task sorts the table, and only one row a slice is scanned
+    in order."""
+    checkpoint_root(df.sparkSession)
+    sliced = df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()).checkpoint()
+    slices = sliced.groupBy("_slice").agg(F.count("*").alias("_n"), F.sum(value).alias("_sum"))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = slices.select(
+        "_slice",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_rank"),
+        F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_sum").over(Window.partitionBy()).alias("total"),
+    )
+    within = Window.partitionBy("_slice").orderBy(*order)
+    inside = F.coalesce(F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = sliced.withColumns({"_at": F.row_number().over(within), "_inside": inside})
+    # As many rows as the shuffle has partitions.
+    return placed.join(F.broadcast(starts), "_slice").select(
+        *df.columns, (F.col("_rank") + F.col("_at")).alias("rank"), (F.col("_before") + F.col("_inside")).alias("before"), "total"
+    )
+
+
 def one_per_key(df: DataFrame, keys: str | Iterable[str], order: list[Column] | None = None) -> DataFrame:
     """One row per key: the first in ``order``, or any row when no order is
     given (for exact copies). Planned as a group limit of 1 both before and

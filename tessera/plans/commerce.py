@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.scalars import exact_avg, exact_sum
 from tessera.operators.relational import group_collect
+from tessera.operators.windows import one_per_key, ranked_with_sum
 
 
 def category_product_names(products: DataFrame) -> DataFrame:
@@ -73,6 +74,19 @@ def sales_by_category_region(sales: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
+def product_abc_classes(sales: DataFrame) -> DataFrame:
+    """Products by revenue, with their share of all revenue up to and including them, and
+    their class: A while the products before have less than 80 % of it, B below 95 %, else C.
+    Repeated deliveries of a sale count once; sales without a positive amount don't count."""
+    once = one_per_key(sales.where("amount > 0").select("sale_id", "product_id", "amount"), "sale_id")
+    totals = once.groupBy("product_id").agg(F.sum("amount").alias("revenue"))
+    ranked = ranked_with_sum(totals, [F.col("revenue").desc(), F.col("product_id").asc()], "revenue")
+    # Whole numbers, so that a product exactly at a limit is on the right side of it.
+    kind = F.when(F.expr("before * 5 < total * 4"), "A").when(F.expr("before * 20 < total * 19"), "B").otherwise("C")
+    share = (F.col("before") + F.col("revenue")) / F.col("total")
+    return ranked.select("product_id", "revenue", F.col("rank").cast("bigint"), share.alias("cumulative_share"), kind.alias("class"))
+
+
 CATEGORY_PRODUCT_NAMES_SQL = """
 SELECT category, list(name ORDER BY _id) AS names FROM products GROUP BY category
 """
@@ -108,3 +122,14 @@ SELECT p.category, s.region, CAST(sum(s.amount) AS BIGINT) AS total, count(*) AS
 FROM product_sales s JOIN products p ON s.product_id = p._id
 GROUP BY p.category, s.region
 """
+
+PRODUCT_ABC_CLASSES_SQL = """
+WITH s AS (SELECT DISTINCT sale_id, product_id, amount FROM product_sales WHERE amount > 0),
+p AS (SELECT product_id, CAST(sum(amount) AS BIGINT) revenue FROM s GROUP BY product_id),
+r AS (
+  SELECT *, row_number() OVER w AS rank, sum(revenue) OVER w AS upto, sum(revenue) OVER () AS total
+  FROM p WINDOW w AS (ORDER BY revenue DESC, product_id))
+SELECT product_id, revenue, rank, CAST(upto AS DOUBLE) / CAST(total AS DOUBLE) AS cumulative_share,
+       CASE WHEN (upto - revenue) * 5 < total * 4 THEN 'A' WHEN (upto - revenue) * 20 < total * 19 THEN 'B' ELSE 'C' END AS class
+FROM r
+"""

@@ -43,6 +43,11 @@ def term_index(lines: DataFrame) -> DataFrame:
     return ops.term_index(lines, "line_id", "value")
 
 
+def file_keywords(lines: DataFrame) -> DataFrame:
+    """The ten terms that best set each text file apart from the others."""
+    return ops.distinctive_terms(lines, "file", "value").withColumnRenamed("groups", "files")
+
+
 # Reference SQL (DuckDB dialect). DuckDB's regular expressions are RE2, so the
 # separator classes are spelled out with explicit code points.
 
@@ -93,3 +98,13 @@ SELECT term, line_id, count(*) AS tf
 FROM (SELECT line_id, unnest(regexp_extract_all(lower(value), '[a-z0-9_]+')) AS term FROM text_lines)
 GROUP BY term, line_id
 """
+
+FILE_KEYWORDS_SQL = """
+WITH t AS (SELECT file, unnest(regexp_extract_all(lower(value), '[a-z0-9_]+')) AS term FROM text_lines),
+c AS (SELECT file, term, count(*) AS tf FROM t GROUP BY file, term),
+s AS (
+  SELECT file, term, tf, count(*) OVER (PARTITION BY term) AS files,
+         round(tf * ln((SELECT count(DISTINCT file) FROM text_lines) / count(*) OVER (PARTITION BY term)), 6) AS score FROM c),
+r AS (SELECT file, CAST(row_number() OVER (PARTITION BY file ORDER BY score DESC, term) AS INT) AS rank, term, tf, files, score FROM s WHERE score > 0)
+SELECT * FROM r WHERE rank <= 10
+"""

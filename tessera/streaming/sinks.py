@@ -5,8 +5,7 @@
 * ``write_changelog`` / ``current_rows``: a stateful aggregation in ``update``
   mode writes each batch's changed rows to ``changes/batch=<id>``; the current
   table is the latest row per key. Re-running a batch id overwrites its folder,
-  so replays after a failure are idempotent. ``compact_changelog`` folds the
-  batches so far into a snapshot that later reads start from.
+  so replays after a failure are idempotent.
 * ``write_batch_partials`` / ``merged_partials``: stateless per-batch partial
   aggregates, one folder per batch id, merged by key on read.
 * ``write_snapshots`` / ``latest_snapshot``: ``complete`` mode, for
@@ -88,40 +87,13 @@ def write_changelog(
     return _run(writer, trigger, wait, spark, partitions)
 
 
-def _latest_per_key(rows: DataFrame, keys: list[str], ordered: list[str]) -> DataFrame:
-    values = [c for c in ordered if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
-    return latest.select(*[F.col(c) if c in keys else F.col(f"__v.{c}").alias(c) for c in ordered])
-
-
-def current_rows(spark: SparkSession, path: str, keys: list[str], snapshots: str | None = None) -> DataFrame:
-    """The latest emitted row per key across the batch folders of a changelog.
-    With ``snapshots`` (written by ``compact_changelog``), reading starts from
-    the newest snapshot and scans only the batches after it."""
+def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The latest emitted row per key across the batch folders of a changelog."""
     log = spark.read.parquet(path)
     ordered = [c for c in log.columns if c != "batch"]
-    if snapshots is None or not path_exists(spark, snapshots):
-        return _latest_per_key(log, keys, ordered)
-    snaps = spark.read.parquet(snapshots)
-    through = snaps.agg(F.max("through")).scalar()
-    newest = snaps.where(F.col("through") == through).select(*ordered, F.col("through").alias("batch"))
-    later = log.where(F.col("batch") > through).select(*ordered, "batch")
-    return _latest_per_key(newest.unionByName(later), keys, ordered)
-
-
-def compact_changelog(spark: SparkSession, path: str, keys: list[str], snapshots: str) -> str | None:
-    """Write the current rows of a changelog to ``snapshots/through=<id>``, <id>
-    being the last batch folded in, so later reads skip the older batches.
-    Returns the new snapshot folder, or None when there is nothing to compact
-    or the newest snapshot is already current."""
-    last = spark.read.parquet(path).agg(F.max("batch")).first()[0]
-    if last is None:
-        return None
-    target = f"{snapshots}/through={last}"
-    if path_exists(spark, target):
-        return None
-    current_rows(spark, path, keys, snapshots).drop("through").write.mode("errorifexists").parquet(target)
-    return target
+    values = [c for c in ordered if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"__v.{c}").alias(c) for c in ordered])
 
 
 def write_batch_partials(
@@ -157,36 +129,13 @@ def read_partials(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def merged_partials(
-    spark: SparkSession, path: str, keys: list[str], sums: list[str], snapshots: str | None = None, schema: StructType | None = None
-) -> DataFrame:
+def merged_partials(spark: SparkSession, path: str, keys: list[str], sums: list[str], schema: StructType | None = None) -> DataFrame:
     """Sum the ``sums`` columns of every batch folder per key. With ``schema``, that
-    of the partial results, a stream that wrote nothing gives no rows. With
-    ``snapshots`` (written by ``compact_partials``), reading starts from the
-    newest snapshot and adds only the batches after it."""
+    of the partial results, a stream that wrote nothing gives no rows."""
     parts = spark.read.parquet(path) if schema is None else read_partials(spark, path, schema)
-    if snapshots is not None and path_exists(spark, snapshots):
-        snaps = spark.read.parquet(snapshots)
-        through = snaps.agg(F.max("through")).scalar()
-        newest = snaps.where(F.col("through") == through).select(*keys, *sums)
-        parts = newest.unionByName(parts.where(F.col("batch") > through).select(*keys, *sums))
     return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
-def compact_partials(spark: SparkSession, path: str, keys: list[str], sums: list[str], snapshots: str) -> str | None:
-    """Fold the per-batch partial sums so far into ``snapshots/through=<id>``;
-    returns the new snapshot folder, or None when nothing is new."""
-    last = spark.read.parquet(path).agg(F.max("batch")).first()[0]
-    if last is None:
-        return None
-    target = f"{snapshots}/through={last}"
-    if path_exists(spark, target):
-        return None
-    merged = merged_partials(spark, path, keys, sums, snapshots)
-    merged.write.mode("errorifexists").parquet(target)
-    return target
-
-
 def write_snapshots(
     agg: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, wait: bool = True, partitions: int | None = None
 ) -> StreamingQuery:

@@ -211,8 +211,7 @@ def test_user_functions_see_exact_values(spark):
     assert {(r.k, r.v) for r in summed.collect()} == {(None, 3), (big, 3), (big - 1, 4)}
 
 
-def test_combiner_of_bounded_size_gives_the_same_sums(spark, monkeypatch):
-    monkeypatch.setattr(custom, "COMBINED_KEYS", 3)
+def test_reducer_sums_many_values_of_few_keys(spark):
     df = spark.range(200).selectExpr("id % 10 AS k", "id AS v")
     summed = custom.reduce_by_key(df, "k", "v", lambda a, b: a + b, "k bigint, v bigint")
     assert {r.k: r.v for r in summed.collect()} == {k: sum(range(k, 200, 10)) for k in range(10)}

@@ -254,30 +254,3 @@ def test_changelog_values_never_exceed_final_counts(spark, root_odd, scratch_dir
     assert published.select("batch").distinct().count() == 3
     joined = published.join(final.withColumnRenamed("value", "final"), "key")
     assert joined.where(F.col("value").cast("long") > F.col("final").cast("long")).count() == 0
-
-
-def test_compacted_changelog_reads_the_same(spark, staged, root_odd):
-    from tessera.streaming import sinks
-
-    src, _, base = staged
-    jobs.running_word_counts_to(_source(spark, src), base + "/out")
-    snapshot = sinks.compact_changelog(spark, base + "/out/changes", ["word"], base + "/out/snapshots")
-    assert snapshot is not None and snapshot.endswith("through=1")
-    assert sinks.compact_changelog(spark, base + "/out/changes", ["word"], base + "/out/snapshots") is None
-    _release(staged)
-    jobs.running_word_counts_to(_source(spark, src), base + "/out")
-    result = sinks.current_rows(spark, base + "/out/changes", ["word"], base + "/out/snapshots")
-    assert_same(result, root_odd, jobs.STREAM_RUNNING_WORDCOUNT_SQL)
-
-
-def test_compacted_partials_read_the_same(spark, staged, root_odd):
-    from tessera.streaming import sinks
-
-    src, _, base = staged
-    jobs.batch_word_counts_to(_source(spark, src), base + "/out")
-    keys, sums = ["batch_start", "word"], ["count"]
-    assert sinks.compact_partials(spark, base + "/out/batches", keys, sums, base + "/out/snapshots") is not None
-    _release(staged)
-    jobs.batch_word_counts_to(_source(spark, src), base + "/out")
-    result = sinks.merged_partials(spark, base + "/out/batches", keys, sums, base + "/out/snapshots")
-    assert_same(result, root_odd, jobs.STREAM_BATCH_WORDCOUNT_SQL)
