@@ -4,7 +4,9 @@ A clause is read word by word. The lexicon transducer turns words into symbols
 with weights (insult, threat, target, negation, report). Context transducers read
 the same symbols and pass a factor on: a negated or merely reported insult counts
 little, one aimed at somebody counts more. Their composition gives each clause a
-weight, and a document's score is the chance that at least one clause is meant.
+weight, and a document's score is the chance that at least one clause is meant. Clauses
+that hold a single word of the general list don't add up, however many there are:
+a manual that kills processes all along threatens nobody.
 
 Insults are learned from labelled documents as words and word beginnings that
 occur almost only in toxic ones, beside a short general list. Labels overrule the
@@ -68,6 +70,8 @@ class Context:
 CONTEXTS = (Context("target", 6, 1.2), Context("negation", 3, 0.2), Context("report", 12, 0.4))
 #: What an insult or a threat without context says about its clause.
 MEANT = 0.8
+#: Weight of listed words that labels say nothing about: alone they stay below the limit.
+LISTED = 0.85
 
 
 def clause_weight(symbols: Iterable[tuple[str, float]], contexts: tuple[Context, ...] = CONTEXTS) -> float:
@@ -101,10 +105,15 @@ def scorer(weights: dict[str, float]) -> Callable[[str], float]:
         text = text.lower()
         if not weights or next(automaton.iter(text), None) is None:
             return 0.0
-        innocent = 1.0
+        innocent, doubtful = 1.0, 0.0
         for clause in CLAUSE.split(text):
-            innocent *= 1 - clause_weight(map(symbol, WORD.findall(clause.replace("'", ""))))
-        return 1 - innocent
+            symbols = [symbol(word) for word in WORD.findall(clause.replace("'", ""))]
+            weight = clause_weight(symbols)
+            if weight < TOXIC_FROM and [w for name, w in symbols if name in ("insult", "threat")] == [LISTED]:
+                doubtful = max(doubtful, weight)
+            else:
+                innocent *= 1 - weight
+        return 1 - innocent * (1 - doubtful)
 
     return score
 
@@ -148,7 +157,7 @@ def learn_weights(docs: DataFrame, labels: DataFrame, sample: int = LEARNED_DOCU
     )
     toxic = read.agg(F.approx_count_distinct(F.when(F.col("toxic") == 1, F.col("copy")))).first()[0]
     least = max(3, SUPPORT * toxic)
-    weights = dict.fromkeys([*INSULTS, *THREATS], 0.9)
+    weights = dict.fromkeys([*INSULTS, *THREATS], LISTED)
     judged = counted.where((F.col("toxic") >= least) | ((F.col("clean") > 0) & F.col("entry").isin(*weights)))
     for entry, bad, good in judged.select("entry", "toxic", "clean").collect():
         precision = (bad + 0.5) / (bad + good + 0.5)

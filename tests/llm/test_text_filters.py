@@ -76,6 +76,15 @@ def test_context_changes_a_clause():
     assert score("") == score("Nothing here.") == 0
 
 
+def test_lone_listed_words_reject_nothing():
+    """Invented sentences; the lexicon is the built-in list, of which labels have shown nothing."""
+    score = toxicity.scorer(dict.fromkeys([*toxicity.INSULTS, *toxicity.THREATS], toxicity.LISTED))
+    manual = "How to kill the process on port 80. The team are sore losers."
+    assert 0 < score(manual) < toxicity.TOXIC_FROM
+    assert score(manual * 1000) == score(manual)
+    assert score("You are an idiot.") >= toxicity.TOXIC_FROM and score("Scum and bastard!") >= toxicity.TOXIC_FROM
+
+
 def test_toxicity_on_held_out_labels(spark, root_small):
     large = os.path.join(os.path.dirname(root_small), "sf0.1")
     labels = spark.read.parquet(f"{large}/labels.parquet")
