@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import materialized
+from tessera.operators.windows import ranked_with_sum
 
 BITS = 4
-DIMENSIONS = 3
-#: Parts that each cell is numbered in, so that a cell with many rows is shared by many tasks.
-PARTS = 64
+DIMENSIONS = ("source", "lang", "size")
+#: Parts that each cell is numbered in, at least, and rows a part has if one cell holds them
+#: all, so that a cell with many rows is shared by many tasks.
+PARTS, PART_ROWS = 64, 1_000_000
 
 
 def hilbert_index(point: tuple[int, ...], bits: int) -> int:
@@ -49,10 +51,17 @@ def curve() -> str:
     return "".join(f"{hilbert_index((a, b, c), BITS):03x}" for a in side for b in side for c in side)
 
 
-def ordinal(text: Column) -> Column:
-    """A number that orders strings by their first seven bytes; null comes first."""
-    digits = F.rpad(F.hex(F.substring(text.cast("binary"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(digits, 16, 10).cast("bigint"), F.lit(-1))
+def steps(rows: DataFrame, name: str) -> Column:
+    """The place of column ``name`` on its side of the grid: how many sixteenths of all rows
+    have a smaller value. Whole values are compared, so long common beginnings do no harm;
+    null comes first. Only the least value of each step reaches the driver."""
+    values = rows.where(F.col(name).isNotNull()).groupBy(name).agg(F.count("*").alias("n"))
+    placed = ranked_with_sum(values, [F.col(name).asc()], "n").withColumn("step", F.expr(f"before * {1 << BITS} div total"))
+    place, last = F.lit(0), 0
+    for step, least in placed.groupBy("step").agg(F.min(name)).orderBy("step").collect():
+        place += F.when(F.col(name) >= F.lit(least), step - last).otherwise(0)
+        last = step
+    return place
 
 
 def shard(docs: DataFrame, shards: int = 24) -> DataFrame:
@@ -68,20 +77,17 @@ def shard(docs: DataFrame, shards: int = 24) -> DataFrame:
             "doc_id",
             (F.octet_length(text) + 8).cast("bigint").alias("size"),
             F.crc32(text).alias("text_crc32"),
-            ordinal(F.col("source")).alias("d0"),
-            ordinal(F.col("lang")).alias("d1"),
-            F.octet_length(text).cast("bigint").alias("d2"),
+            "source",
+            "lang",
         ),
         "hilbert-shards",
     )
-    steps = [k / (1 << BITS) for k in range(1, 1 << BITS)]
-    bounds = rows.agg(*(F.percentile_approx(f"d{k}", steps).alias(f"d{k}") for k in range(DIMENSIONS))).first()
     cell = F.lit(0)
-    for k in range(DIMENSIONS):
-        above = [(F.col(f"d{k}") > F.lit(bound)).cast("int") for bound in bounds[k] or []]
-        cell = cell * (1 << BITS) + sum(above, F.lit(0))
-    index = F.conv(F.substring(F.lit(curve()), cell * 3 + 1, F.lit(3)), 16, 10).cast("int")
-    celled = rows.select("doc_id", "size", "text_crc32", index.alias("hilbert"), F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(PARTS)).alias("part"))
+    for name in DIMENSIONS:
+        cell = cell * (1 << BITS) + steps(rows, name)
+    index = F.conv(F.substring(F.lit(curve()), (cell * 3 + 1).cast("int"), F.lit(3)), 16, 10).cast("int")
+    part = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(max(PARTS, rows.count() // PART_ROWS)))
+    celled = rows.select("doc_id", "size", "text_crc32", index.alias("hilbert"), part.alias("part"))
 
     counts = celled.groupBy("hilbert", "part").agg(F.count("*").alias("n"))
     cells = counts.groupBy("hilbert").agg(F.sum("n").alias("n"))
