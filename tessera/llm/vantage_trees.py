@@ -89,8 +89,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, factor: float =
     ``vec_id, score`` (Euclidean distance in double precision), ties to the smaller id.
 
     Rows without an id and vectors that are null, empty, zero or hold null, NaN or
-    infinite components take no part. All vectors need one length. With fewer than
-    ``k`` candidates all are returned; an empty table gives no rows."""
+    infinite components take no part, nor do those of another length than most. Repeated
+    rows count once; of queries that share an id, the smallest vector counts. With fewer
+    than ``k`` candidates all are returned; an empty table gives no rows."""
 
     def usable(df: DataFrame) -> DataFrame:
         finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
@@ -99,10 +100,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, factor: float =
         return kept.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("embedding"))
 
     # Of equal vectors only the first k and the query itself can be among the nearest.
-    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    index = usable(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    index = materialized(index.drop("copy"), "vantage-trees")
-    asked = materialized(usable(queries), "vantage-trees")
+    equal = Window.partitionBy("embedding").orderBy("vec_id")
+    index = usable(vectors).withColumn("copy", F.dense_rank().over(equal)).where(F.col("copy") <= k + 1)
+    index = index.withColumn("again", F.row_number().over(Window.partitionBy("embedding", "copy").orderBy("vec_id"))).where("again = 1")
+    index = materialized(index.select("vec_id", "embedding"), "vantage-trees")
+    length = index.agg(F.mode(F.size("embedding"), True)).first()[0] or 0
+    index = index.where(F.size("embedding") == length)
+    asked = usable(queries).where(F.size("embedding") == length).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    asked = materialized(asked, "vantage-trees")
     shards = -(-index.count() // SHARD_VECTORS)
     blocks = -(-asked.count() // BLOCK_QUERIES)
 
@@ -120,9 +125,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, factor: float =
         return keyed.groupBy("part").applyInPandas(packed(name, name == "shard"), f"{name} bigint, {name}_data binary")
 
     def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        loaded, (names, values, tree) = None, (None, None, None)
         for batch in batches:
-            for tree_data, block_data in zip(batch["shard_data"], batch["block_data"], strict=True):
-                names, values, tree = pickle.loads(tree_data)
+            for shard, tree_data, block_data in zip(batch["shard"], batch["shard_data"], batch["block_data"], strict=True):
+                if shard != loaded:
+                    loaded, (names, values, tree) = shard, pickle.loads(tree_data)
                 ids, points, _ = pickle.loads(block_data)
                 task = Search(ids, points, k, factor)
                 task.visit(tree, names, values, np.arange(len(ids)))
@@ -133,7 +140,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, factor: float =
 
     sent = dealt(asked, "block", blocks).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(shards - 1, 0)))))
     met = sent.withColumn("shard", F.col("shard").cast("bigint")).join(dealt(index, "shard", shards), "shard")
-    found = met.select("shard_data", "block_data").mapInPandas(search, "query_id bigint, vec_id bigint, score double")
+    found = met.select("shard", "shard_data", "block_data").mapInPandas(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
