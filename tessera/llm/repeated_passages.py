@@ -39,8 +39,9 @@ WINDOW = 16
 GAP_COST = 0.1
 LONGEST_GAP = 40
 WORD = re.compile(r"[^ \t-\r]+")
+#: ``text_hash`` tells rows that share an id apart.
 PASSAGES = (
-    "doc_id bigint, start bigint, length bigint, source_doc_id bigint, source_start bigint, source_length bigint, similarity double"
+    "doc_id bigint, text_hash bigint, start bigint, length bigint, source_doc_id bigint, source_start bigint, source_length bigint, similarity double"
 )
 
 
@@ -302,8 +303,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     source_length`` and ``similarity``, the equal words as a share of the longer side.
     Passages have at least ``min_words`` words on both sides; those of one document can
     overlap, but none lies wholly in words of those before it. Null and empty texts and
-    rows without an id take no part; of rows that share an id, one text counts; an empty
-    table gives no rows."""
+    rows without an id take no part; rows that share an id are compared with earlier ids one
+    by one, not with each other; an empty table gives no rows."""
+    return hashed_passages(docs, min_words, similarity).drop("text_hash")
+
+
+def hashed_passages(docs: DataFrame, min_words: int, similarity: float) -> DataFrame:
+    """The rows of ``repeated_passages`` with the ``xxhash64`` of the text they stand in."""
     texts = in_small_batches(docs).where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("bigint"), "text")
     keys = materialized(key_table(texts), "repeated-passages")
     by_key = with_first(keys).where("doc_id > source_doc_id").select("doc_id", "source_doc_id")
@@ -311,7 +317,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, others = (batch.column(c).to_numpy() for c in ("doc_id", "source_doc_id"))
+            ids, hashes, others = (batch.column(c).to_numpy() for c in ("doc_id", "text_hash", "source_doc_id"))
             texts, sources = plain(batch.column("text")), plain(batch.column("source_text"))
             rows = []
             for k in range(len(ids)):
@@ -328,26 +334,29 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
                         enough = min(end - start, source_end - source_start) >= min_words and share >= similarity
                         if enough and not covered[start:end].all():
                             covered[start:end] = True
-                            rows.append((ids[k], start, end - start, others[k], source_start, source_end - source_start, share))
+                            rows.append((ids[k], hashes[k], start, end - start, others[k], source_start, source_end - source_start, share))
                 for start, source_start, length in equal_stretches(a, b, min_words, covered):
-                    rows.append((ids[k], start, length, others[k], source_start, length, 1.0))
+                    rows.append((ids[k], hashes[k], start, length, others[k], source_start, length, 1.0))
             names = [x.split()[0] for x in PASSAGES.split(", ")]
             columns = list(zip(*rows, strict=True)) or [[]] * len(names)
-            kinds = [pa.int64()] * 6 + [pa.float64()]
+            kinds = [pa.int64()] * 7 + [pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names=names)
 
     sources = texts.select(F.col("doc_id").alias("source_doc_id"), F.col("text").alias("source_text"))
     later = texts.join(broadcast_if_small(pairs), "doc_id")
     earlier = sources.join(broadcast_if_small(pairs.select("source_doc_id").distinct()), "source_doc_id")
-    both = later.join(earlier, "source_doc_id").select("doc_id", "source_doc_id", "text", "source_text")
+    both = later.join(earlier, "source_doc_id").select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), "source_doc_id", "text", "source_text"
+    )
     return both.mapInArrow(read, PASSAGES)
 
 
 def without_repeats(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """``docs`` with repeated passages cut out of all documents but the earliest.
     ``n_chars`` follows the new text. Documents without a word left are dropped; those
-    that had none before stay."""
-    found = repeated_passages(docs, min_words, similarity).groupBy("doc_id")
+    that had none before stay. A row loses only words of its own text that repeat, even if
+    others share its id."""
+    found = hashed_passages(docs, min_words, similarity).groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
     spans = materialized(found.agg(F.collect_list(F.struct("start", "length")).alias("_spans")), "repeated-passages")
 
     @F.pandas_udf("string")
@@ -356,7 +365,8 @@ def without_repeats(docs: DataFrame, min_words: int = 50, similarity: float = 0.
 
     # Spark would repeat a deterministic function in the filter and in n_chars, each with workers of its own.
     cut_once = cut.asNondeterministic()
-    joined = docs.join(broadcast_if_small(spans), "doc_id", "left")
+    own = (F.col("doc_id").cast("bigint") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    joined = docs.join(broadcast_if_small(spans), own, "left")
     touched = joined.where("_spans IS NOT NULL").withColumn("text", cut_once("text", "_spans")).where(F.col("text") != "")
     if "n_chars" in docs.columns:
         touched = touched.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

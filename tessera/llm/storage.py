@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tessera.session import run_folder
 
@@ -28,7 +29,10 @@ def in_small_batches(df: DataFrame, size: str = "4m") -> DataFrame:
     return df
 
 
-def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
-    """``df``, a narrow table, marked for broadcast if it has at most ``rows`` rows, so
-    that texts joined to it stay where they are. Beyond that both sides are shuffled."""
-    return F.broadcast(df) if df.count() <= rows else df
+def broadcast_if_small(df: DataFrame, rows: int = 500_000, elements: int = 4_000_000) -> DataFrame:
+    """``df``, a table of numbers, marked for broadcast if it has at most ``rows`` rows and
+    ``elements`` elements in its arrays, some 64 MB, so that texts joined to it stay where
+    they are. Beyond that both sides are shuffled."""
+    arrays = [F.size(f.name).cast("bigint") for f in df.schema if isinstance(f.dataType, ArrayType)]
+    n, held = df.agg(F.count("*"), F.coalesce(F.sum(sum(arrays, F.lit(0))), F.lit(0))).first()
+    return F.broadcast(df) if n <= rows and held <= elements else df

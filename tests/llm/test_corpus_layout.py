@@ -70,6 +70,14 @@ def test_one_copy_of_a_passage_stays(spark):
     assert all(len(r.text.split()) == 200 and r.n_chars == len(r.text) for i, r in kept.items() if 0 < i < 30)
 
 
+def test_rows_that_share_an_id_keep_their_own_words(spark):
+    rng = random.Random(6)
+    passage, first, second = words(rng, 60), words(rng, 90), words(rng, 150)
+    rows = [(1, " ".join(passage + words(rng, 20))), (2, " ".join(first + passage)), (2, " ".join(second)), (2, None)]
+    kept = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, (r.text or "").split()) for r in kept) == sorted([(1, rows[0][1].split()), (2, first), (2, second), (2, [])])
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(words(rng, rng.randrange(1, 60))), rng.choice(["a", "b", "c", "c", "c", None])) for i in range(3000)]
@@ -101,6 +109,21 @@ def test_shards_have_equal_counts(spark, rows):
     assert sorted((r.shard, r.slot) for r in found) == [(s, k) for s in sorted(sizes) for k in range(sizes[s])]
 
 
+def test_readers_can_skip_shards(spark):
+    """Sources that differ only after a long common beginning; odd rows and a column of a result's name."""
+    docs = spark.range(4800).selectExpr(
+        "IF(id % 97 = 0, NULL, id) AS doc_id", "IF(id % 89 = 0, NULL, repeat('x', id % 60)) AS text", "IF(id % 2 = 0, 'de', 'en') AS lang",
+        "IF(id % 83 = 0, NULL, concat('https://www.example.org/', id % 12)) AS source", "id AS shard",
+    )
+    docs = docs.union(docs.where("shard < 48"))
+    assert hilbert_shards.shard(docs).count() == docs.count()
+    placed = hilbert_shards.shard(docs).where("doc_id IS NOT NULL").select("doc_id", F.col("shard").alias("at"))
+    held = docs.join(placed, "doc_id").where("source IS NOT NULL").groupBy("at").agg(F.min("source").alias("low"), F.max("source").alias("high")).collect()
+    sources = [r.source for r in docs.select("source").distinct().collect() if r.source]
+    read = [sum(r.low <= s <= r.high for r in held) for s in sources]
+    assert len(sources) == 12 and sum(read) / len(read) <= 12
+
+
 def test_neighbouring_cells_follow_each_other():
     cells = sorted((hilbert_shards.hilbert_index((a, b, c), 2), (a, b, c)) for a in range(4) for b in range(4) for c in range(4))
     assert [k for k, _ in cells] == list(range(64))
@@ -113,7 +136,8 @@ def test_neighbours_match_brute_force(spark, monkeypatch):
     vectors = rng.normal(size=(1000, 8)).round(2)
     vectors[100:140] = vectors[0]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(2000, None), (2001, [0.0] * 8), (2002, [float("nan")] * 8), (None, [1.0] * 8), (2003, [None] * 8)]
+    odd = [(2000, None), (2001, [0.0] * 8), (2002, [float("nan")] * 8), (None, [1.0] * 8), (2003, [None] * 8), (2100, [1.0] * 3), (2004, [])]
+    odd += [rows[1], rows[1], rows[200]]
     df = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>")
     found = vantage_trees.nearest(df, df.where("vec_id % 100 = 0"), factor=1.0).orderBy("query_id", "rank").collect()
     expected = []
@@ -124,6 +148,18 @@ def test_neighbours_match_brute_force(spark, monkeypatch):
     assert [(r.query_id, r.rank, r.vec_id) for r in found] == expected
 
 
+def test_default_factor_finds_nearly_all(spark, monkeypatch):
+    monkeypatch.setattr(vantage_trees, "SHARD_VECTORS", 1000)
+    vectors = np.random.default_rng(3).normal(size=(3000, 4))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in vantage_trees.nearest(df, df.where("vec_id % 100 = 0")).collect()}
+    exact = set()
+    for q in range(0, 3000, 100):
+        away = ((vectors - vectors[q]) ** 2).sum(axis=1)
+        exact |= {(q, int(i)) for i in np.argsort(away)[1:11]}
+    assert len(found & exact) >= 0.9 * len(exact)
+
+
 def test_pipeline_keeps_columns_and_packs(spark, root_small):
     docs = spark.read.parquet(f"{root_small}/documents.parquet")
     packed = corpus_pipeline.run(spark, root_small)
