@@ -68,6 +68,15 @@ furnished to do so, subject to the following conditions:"""
     assert passages[0, "MIT"].rstrip(":") == grant.rstrip(":") and passages[2, "Apache-2.0"].rstrip(".") == notice
 
 
+def test_every_notice_is_told_apart(spark):
+    """Each template inside other words, wrapped over lines, gives its own licence and no other."""
+    texts = [f"Some words before. {text.replace(' the ', chr(10) + 'the ')}\n\nOther words after it." for _, text in licenses.TEMPLATES]
+    found = {}
+    for r in licenses.license_notices(documents(spark, texts)).collect():
+        found.setdefault(r.doc_id, []).append(r.license)
+    assert found == {i: [name] for i, (name, _) in enumerate(licenses.TEMPLATES)}
+
+
 def test_context_changes_a_clause():
     """Invented sentences; the lexicon holds one insult."""
     score = toxicity.scorer({"idiot": 1.0})
