@@ -21,8 +21,10 @@ passes ``{"processingTime": "5 seconds"}`` and manages the returned query.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -168,13 +170,19 @@ def fan_out(
 
 def console_sink(rows: int | None = None) -> Callable[[DataFrame, int], None]:
     """Print every row of each micro-batch, or its first ``rows``, one JSON object a line.
-    Rows reach the console partition by partition."""
+    Rows reach the console partition by partition, in compressed blocks of lines."""
+
+    def packed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                yield pd.DataFrame({"lines": [zlib.compress("\n".join(batch["line"]).encode())]})
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-------------------------------------------\nBatch: {batch_id}\n-------------------------------------------")
         shown = batch if rows is None else batch.limit(rows)
-        for row in shown.select(F.to_json(F.struct("*"))).toLocalIterator():
-            print(row[0])
+        lines = shown.select(F.to_json(F.struct("*")).alias("line"))
+        for block in lines.mapInPandas(packed, "lines binary").toLocalIterator():
+            print(zlib.decompress(block[0]).decode())
 
     return show
 

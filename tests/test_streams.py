@@ -1,6 +1,6 @@
 import pytest
 
-from tessera.streaming import jobs
+from tessera.streaming import jobs, sinks
 from tests.oracle import assert_same
 
 CASES = {
@@ -32,3 +32,20 @@ CASES = {
 def test_stream_final_result_equals_sql(spark, request, name, scale):
     root = request.getfixturevalue(scale)
     assert_same(getattr(jobs, name)(spark, root), root, CASES[name])
+
+
+def test_console_prints_every_row_from_compressed_lines(spark, capsys, monkeypatch):
+    batch = spark.range(3000).selectExpr("id", "concat('line\n é ', id % 7) AS value")
+    expected = [f'{{"id":{i},"value":"line\\n é {i % 7}"}}' for i in range(3000)]
+    received, iterate = [], type(batch).toLocalIterator
+
+    def counted(df, *args):
+        for row in iterate(df, *args):
+            received.append(len(row[0]))
+            yield row
+
+    monkeypatch.setattr(type(batch), "toLocalIterator", counted)
+    sinks.console_sink()(batch, 5)
+    printed = capsys.readouterr().out
+    assert printed.splitlines()[3:] == expected and "Batch: 5" in printed
+    assert sum(received) < len(printed) / 3
