@@ -44,11 +44,16 @@ def ingest_lines(lines: DataFrame, base: str, trigger: dict | None = None) -> st
     return f"{base}/data"
 
 
+#: Bytes of new files that one micro-batch takes.
+BATCH_BYTES = 256 * 1024**2
+
+
 def ingest_csv_lines(spark: SparkSession, path: str, base: str) -> DataFrame:
     """Append the lines of new CSV files under ``path`` to ``base/data`` and return all lines
-    there. Files have a header, times with microseconds, and doubled quotes inside values."""
+    there. Files have a header, times with microseconds, and doubled quotes inside values.
+    Waiting files are taken together, oldest first, up to ``BATCH_BYTES`` a micro-batch."""
     options = {"header": True, "multiLine": True, "escape": '"', "nullValue": ABSENT, "emptyValue": "", "timestampFormat": JSON_TIMESTAMP_FORMAT}
-    data = ingest_lines(stream_files(spark, path, STREAM_LINES, "csv", 1, **options), base)
+    data = ingest_lines(stream_files(spark, path, STREAM_LINES, "csv", maxBytesPerTrigger=BATCH_BYTES, **options), base)
     return spark.read.schema(STREAM_LINES).parquet(data)
 
 

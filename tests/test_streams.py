@@ -1,5 +1,8 @@
+import os
+
 import pytest
 
+from tessera.sources.sinks import JSON_TIMESTAMP_FORMAT
 from tessera.streaming import jobs, sinks
 from tests.oracle import assert_same
 
@@ -49,3 +52,12 @@ def test_console_prints_every_row_from_compressed_lines(spark, capsys, monkeypat
     printed = capsys.readouterr().out
     assert printed.splitlines()[3:] == expected and "Batch: 5" in printed
     assert sum(received) < len(printed) / 3
+
+
+def test_waiting_csv_files_are_ingested_together(spark, scratch_dir):
+    lines = spark.range(60).selectExpr("timestamp_seconds(id) AS arrived_at", "timestamp_seconds(id) AS event_time", "string(id) AS value")
+    lines.repartition(6).write.option("header", True).option("timestampFormat", JSON_TIMESTAMP_FORMAT).csv(f"{scratch_dir}/in")
+    for _ in range(2):
+        rows = jobs.ingest_csv_lines(spark, f"{scratch_dir}/in", scratch_dir)
+        assert sorted(rows.collect()) == lines.collect()
+    assert len([f for f in os.listdir(f"{scratch_dir}/checkpoint/commits") if f.isdigit()]) == 1
