@@ -14,10 +14,10 @@ Jaccard similarity of at least the threshold; links connect them into components
 
 In a bucket of many copies nearly everything is linked to its first member, so that pairs
 with it come first, one for each member. Only buckets that these links do not connect are
-compared pair by pair, on sketches alone, in blocks of bounded size, and only across
-components. Each member offers its most similar partners, a few at first; as long as
-a member has more than it offered and is still apart from them, it offers more. So no link
-between components is lost, and a bucket never writes out all its pairs.
+compared pair by pair, and only across components. Their texts meet in one task, in blocks of
+bounded size where there are many. There sketches sift the pairs and full sets verify those left
+at once, so that no link between components is lost and pairs are never written out.
+Only texts that share a bucket with others are moved between tasks.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import in_small_batches, materialized
+from tessera.llm.storage import broadcast_if_small, in_small_batches, materialized
 from tessera.llm.word_arrays import SMALL_LETTERS, mixed, plain, shingle_hashes, slices, translated, word_hashes
 from tessera.operators.graph import connected_components
 from tessera.operators.relational import lookup
@@ -40,8 +40,10 @@ RUN = 2
 BANDS, ROWS = 30, 5
 #: Samples of an odd sketch and its bits.
 BINS, BITS = 4096, 4096
-#: Members of a bucket that one task compares with each other, and partners each offers at first.
-BLOCK, OFFERS = 2_000, 32
+#: Members of a block and bytes of their texts, on average; one task compares at most two blocks with each other.
+BLOCK, BLOCK_BYTES = 2_000, 8_000_000
+#: With so many partners a member's full set is compared at first, and with so many times more after each look.
+OFFERS = 4
 
 SKETCHED = "doc_id bigint, n_shingles bigint, digest bigint, digest2 bigint, bands array<bigint>, samples int, sketch array<bigint>"
 
@@ -123,7 +125,12 @@ def most_bits(sizes: Any, samples: Any, threshold: float, exp: Callable, sqrt: C
     return (1 - exp((differ + sqrt(variance) * 4) * (-2 / BITS))) * (BITS / 2) + 2
 
 
-def linked(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+def similar(common: Any, sizes: Any, threshold: float) -> Any:
+    """Whether sets that share ``common`` runs and have ``sizes`` runs together are similar enough."""
+    return (common > 0) & (common >= threshold * (sizes - common) - 1e-9)
+
+
+def linked(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The rows of ``pairs`` (``doc_id, other``) whose full sets are similar enough."""
 
     def verified(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,46 +142,57 @@ def linked(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
                 if others[k] != last:
                     other, last = shingle_sets(plain(batch.column("other_text").slice(k, 1)))[0], others[k]
                 common = len(own) + len(other) - len(np.union1d(own, other))
-                kept.append(common >= threshold * (len(own) + len(other) - common) - 1e-9)
+                kept.append(similar(common, len(own) + len(other), threshold))
             yield batch.select(["doc_id", "other"]).filter(pa.array(kept, pa.bool_()))
 
-    texts = in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text")
     own = materialized(pairs.join(texts, "doc_id"), "odd-sketches")
     both = lookup(own, texts.toDF("other", "other_text"), "other", spread="doc_id", how="inner")
     return materialized(both.select("doc_id", "other", "text", "other_text").mapInArrow(verified, "doc_id bigint, other bigint"), "odd-sketches")
 
 
-def offers(members: pd.DataFrame, threshold: float, most: int) -> pd.DataFrame:
-    """For each of a task's ``members`` of buckets, its ``most`` most similar partners of smaller id
-    and another component: ``doc_id, other``, and ``more`` where there were further ones."""
-    members = members.sort_values(["bucket", "doc_id"])
-    ids, sizes, samples, component, block, bucket = (
-        members[c].to_numpy() for c in ("doc_id", "n_shingles", "samples", "component", "block", "bucket")
-    )
-    sketches = np.stack(members["sketch"].to_numpy()).view(np.uint64)
+def joining_links(members: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links (``doc_id, other``) that join the components of a task's ``members`` wherever two
+    members of a bucket are similar enough. Pairs that are joined already are left out."""
+    members = members.sort_values("doc_id")
+    ids, block = members["doc_id"].to_numpy(), members["block"].to_numpy()
+    component = members["component"].to_numpy().copy()
     across = members["low"].iloc[0] != members["high"].iloc[0]
-    first, found = 0, [np.zeros((3, 0), np.int64)]
-    for k in range(1, len(ids)):
-        if bucket[k] != bucket[k - 1]:
-            first = k
-        apart = component[first:k] != component[k]
+    sets, sizes, samples, sketches = [], [], [], []
+    for _, n, texts in slices(pa.array(members["text"], pa.large_string())):
+        runs, offsets = shingle_sets(texts)
+        sampled, sketch = odd_sketches(runs, np.repeat(np.arange(n), np.diff(offsets)), n)
+        sets += np.split(runs, offsets[1:-1])
+        sizes.append(np.diff(offsets))
+        samples.append(sampled)
+        sketches.append(sketch.view(np.uint64))
+    sizes, samples, sketches = map(np.concatenate, (sizes, samples, sketches))
+    member = np.repeat(np.arange(len(ids)), members["buckets"].str.len())
+    positions = pd.Series(member).groupby(np.concatenate(members["buckets"].to_numpy())).indices
+    sharing = {bucket: member[at] for bucket, at in positions.items()}
+    links = []
+    for k in np.flatnonzero(sizes):
+        own, met = sets[k], np.zeros(len(ids), bool)
+        for bucket in members["buckets"].iat[k]:
+            met[sharing[bucket]] = True
+        met[k:] = False
         if across:
-            apart &= block[first:k] != block[k]
-        partners = first + np.flatnonzero(apart)
-        if len(partners):
-            bits = np.bitwise_count(sketches[partners] ^ sketches[k]).sum(axis=1, dtype=np.int64)
-            limit = most_bits(sizes[partners] + sizes[k], samples[partners] + samples[k], threshold, np.exp, np.sqrt)
-            close = np.flatnonzero(bits <= limit)
-            chosen = close[np.argsort(bits[close], kind="stable")[:most]]
-            found.append(np.stack([np.full(len(chosen), ids[k]), ids[partners[chosen]], np.full(len(chosen), len(close) > most)]))
-    doc_id, other, more = np.concatenate(found, axis=1)
-    return pd.DataFrame({"doc_id": doc_id, "other": other, "more": more > 0})
-
-
-def compared(members: DataFrame, threshold: float, most: int) -> DataFrame:
-    """``offers`` of all tasks."""
-    groups = members.groupBy("task", "low", "high")
-    return groups.applyInPandas(lambda group: offers(group, threshold, most), "doc_id bigint, other bigint, more boolean")
+            met &= block != block[k]
+        partners = np.flatnonzero(met & (component != component[k]))
+        bits = np.bitwise_count(sketches[partners] ^ sketches[k]).sum(axis=1, dtype=np.int64)
+        close = bits <= most_bits(sizes[partners] + sizes[k], samples[partners] + samples[k], threshold, np.exp, np.sqrt)
+        partners, some = partners[close][np.argsort(bits[close], kind="stable")], OFFERS
+        while len(partners):
+            # The most similar first: once they are joined, most others need no look.
+            tried, partners = partners[:some], partners[some:]
+            runs = np.concatenate([sets[p] for p in tried])
+            held = np.append(0, np.cumsum(own[np.minimum(np.searchsorted(own, runs), len(own) - 1)] == runs))
+            ends = np.cumsum(sizes[tried])
+            for p in tried[similar(held[ends] - held[ends - sizes[tried]], sizes[tried] + sizes[k], threshold)]:
+                if component[p] != component[k]:
+                    links.append((ids[k], ids[p]))
+                    component[component == component[p]] = component[k]
+            partners, some = partners[component[partners] != component[k]], some * OFFERS
+    return pd.DataFrame(links, columns=["doc_id", "other"], dtype="int64")
 
 
 def bucket_table(classes: DataFrame) -> DataFrame:
@@ -185,53 +203,50 @@ def bucket_table(classes: DataFrame) -> DataFrame:
         F.min("doc_id").alias("head"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.bit_xor(mark).alias("members")
     )
     distinct = buckets.where("head < last").groupBy("head", "last", "n", "members").agg(F.min("bucket").alias("bucket"))
-    return banded.join(distinct.select("bucket", "head"), "bucket").select("doc_id", "bucket", "head")
+    shared = materialized(distinct.select("bucket", "head"), "odd-sketches")
+    return banded.join(broadcast_if_small(shared), "bucket").select("doc_id", "bucket", "head")
 
 
 def unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """The members, with their ``component``, of buckets that have more than one component and
-    pairs without the head."""
+    """The members of buckets that have more than one component and pairs without the head: for each
+    ``head, doc_id`` its ``component`` and the ``buckets`` with that head."""
     known = buckets.join(components.toDF("doc_id", "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     apart = known.groupBy("bucket").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b"))
-    return known.join(apart.where("n > 2 AND a < b").select("bucket", "n"), "bucket")
+    members = known.join(apart.where("n > 2 AND a < b").select("bucket"), "bucket")
+    return members.groupBy("head", "doc_id").agg(F.first("component").alias("component"), F.collect_list("bucket").alias("buckets"))
 
 
 def dealt(members: DataFrame) -> DataFrame:
-    """Deals buckets to tasks: small ones share a task, a large one is cut into blocks that
-    meet pairwise. Adds ``task, low, high, block``."""
-    blocks = F.ceil(F.col("n") / BLOCK)
-    tasks = members.count() // (50 * BLOCK) + 1
-    cut = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    met = cut.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
-    task = F.when(F.col("blocks") == 1, F.pmod("bucket", F.lit(tasks))).otherwise(F.col("bucket"))
+    """Deals the buckets of each head to tasks: small ones share a task, large ones are cut into
+    blocks that meet pairwise. Adds ``task, low, high, block``."""
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("text")) / BLOCK_BYTES))
+    tasks = members.agg(blocks).first()[0] * 4 + 1
+    # At most one row for each block of texts.
+    large = F.broadcast(members.groupBy("head").agg(blocks.alias("blocks")).where("blocks > 1"))
+    cut = members.join(large, "head", "left").withColumn("block", F.coalesce(F.pmod(F.xxhash64("doc_id"), "blocks"), F.lit(0)))
+    met = cut.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("blocks", F.lit(1)) - 1)))
+    task = F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("head"), F.lit(tasks))).otherwise(F.col("head"))
     return met.select("*", task.alias("task"), F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
 
 
 def near_duplicate_links(docs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     """``vertex, component`` of all classes that are linked with another one."""
     buckets = materialized(bucket_table(classes), "odd-sketches")
-    sketches = classes.select("doc_id", "n_shingles", "samples", "sketch")
+    sharing = broadcast_if_small(materialized(buckets.select("doc_id").distinct(), "odd-sketches"))
+    texts = materialized(in_small_batches(docs).select(F.col("doc_id").cast("bigint"), "text").join(sharing, "doc_id", "left_semi"), "odd-sketches")
+    sketches = classes.select("doc_id", "n_shingles", "samples", "sketch").join(sharing, "doc_id", "left_semi")
     heads = sketches.toDF("head", "head_size", "head_samples", "head_sketch")
     own = materialized(buckets.where("doc_id <> head").select("doc_id", "head").distinct().join(sketches, "doc_id"), "odd-sketches")
     with_head = lookup(own, heads, "head", spread="doc_id", how="inner")
     bits = F.expr("aggregate(zip_with(sketch, head_sketch, (a, b) -> bit_count(a ^ b)), 0, (sum, n) -> sum + n)")
     limit = most_bits(F.col("n_shingles") + F.col("head_size"), F.col("samples") + F.col("head_samples"), threshold, F.exp, F.sqrt)
     tried = materialized(with_head.where(bits <= limit).select("doc_id", F.col("head").alias("other")), "odd-sketches")
-    links = linked(tried, docs, threshold)
+    links = linked(tried, texts, threshold)
     components = connected_components(links, "doc_id", "other")
-    most = OFFERS
-    while True:
-        members = materialized(dealt(materialized(unsettled(buckets, components), "odd-sketches")).join(sketches, "doc_id"), "odd-sketches")
-        offered = materialized(compared(members, threshold, most), "odd-sketches")
-        pairs = offered.select("doc_id", "other").distinct()
-        found = linked(pairs.join(tried, ["doc_id", "other"], "left_anti"), docs, threshold)
-        if not found.isEmpty():
-            links = links.union(found)
-            components = connected_components(links, "doc_id", "other")
-        if offered.where("more").isEmpty():
-            return components
-        tried = tried.union(pairs)
-        most *= OFFERS
+    members = materialized(unsettled(buckets, components).join(texts, "doc_id"), "odd-sketches")
+    groups = dealt(members).groupBy("task", "low", "high")
+    found = materialized(groups.applyInPandas(lambda group: joining_links(group, threshold), "doc_id bigint, other bigint"), "odd-sketches")
+    return components if found.isEmpty() else connected_components(links.union(found), "doc_id", "other")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tessera.llm import odd_sketches
@@ -59,6 +60,26 @@ def test_matches_brute_force(spark, monkeypatch, block, offers):
     assert set(got) == brute_force(rows)
 
 
+def test_no_pairs_are_written_for_texts_below_the_threshold(spark, monkeypatch):
+    """Invented texts that are all almost similar enough, and others that are like no text: pairs are
+    compared where the texts meet, and the other texts stay where they are."""
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(5000)]
+    shared = rng.choices(words, k=88)
+    rows = list(enumerate([" ".join(shared + rng.choices(words, k=12)) for _ in range(60)] + [" ".join(rng.choices(words, k=100)) for _ in range(200)]))
+    written, store = [], odd_sketches.materialized
+
+    def counted(df, name):
+        stored = store(df, name)
+        if {"other", "text"} & set(stored.columns):
+            written.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(odd_sketches, "materialized", counted)
+    assert set(found(spark, rows)) == brute_force(rows)
+    assert max(written) < 60 * 59 / 2 / 4
+
+
 def test_missing_and_repeated_ids(spark):
     text = "a b c d"
     rows = found(spark, [(4, text), (4, text), (None, text), (None, None), (7, text), (8, "z")])
@@ -68,6 +89,14 @@ def test_missing_and_repeated_ids(spark):
     assert found(spark, []) == []
 
 
+def test_versions_without_words_join_nothing():
+    """Rows made up for the test: id 2 has two versions, one of them blank."""
+    rows = [(1, "a b c", 1), (2, " ", 2), (2, "A b c", 2), (3, "x", 3), (4, None, 4), (5, "a b c", 1)]
+    members = pd.DataFrame(rows, columns=["doc_id", "text", "component"]).assign(block=0, low=0, high=0, buckets=[[7, 8]] * len(rows))
+    links = odd_sketches.joining_links(members, 0.8)
+    assert links.to_numpy().tolist() == [[2, 1]]
+
+
 @pytest.mark.parametrize("size", [20, 300, 5000])
 def test_sketches_tell_similar_sets(size):
     """Sets at the threshold stay within the bound; large sets far below it do not."""
